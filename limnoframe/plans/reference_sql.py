@@ -21,5 +21,10 @@ def available() -> list[str]:
 
 
 def reference_sql(name: str) -> str:
-    """Complete SQL text of query ``name``: shared tables, then its SELECT."""
-    return "WITH " + _read("base") + "\n" + _read(name)
+    """Complete SQL text of query ``name``: shared tables, then its SELECT.
+
+    A query that starts with its own WITH list continues the shared one."""
+    body = _read(name).lstrip()
+    if body[:5].upper() == "WITH ":
+        body = ",\n" + body[5:]
+    return "WITH " + _read("base") + "\n" + body
