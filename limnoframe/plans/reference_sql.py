@@ -25,6 +25,9 @@ def reference_sql(name: str) -> str:
 
     A query that starts with its own WITH list continues the shared one."""
     body = _read(name).lstrip()
-    if body[:5].upper() == "WITH ":
+    head = "WITH "
+    if body[:15].upper() == "WITH RECURSIVE ":
+        head, body = "WITH RECURSIVE ", ",\n" + body[15:]
+    elif body[:5].upper() == "WITH ":
         body = ",\n" + body[5:]
-    return "WITH " + _read("base") + "\n" + body
+    return head + _read("base") + "\n" + body

@@ -46,3 +46,51 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     """
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by Python workers of the session.
+
+    Jobs with pandas UDFs call this once; it zips the installed package and
+    hands it to ``addPyFile`` (the programmatic form of ``--py-files``), unless
+    the workers can already import it.
+    """
+    sc = spark.sparkContext
+    key = sc.applicationId
+    if key in _SHIPPED:
+        return
+    import zipfile
+
+    pkg_dir = os.path.dirname(os.path.abspath(__file__))
+    out = os.path.join(tempfile.mkdtemp(prefix="limnoframe-py-"), "limnoframe.zip")
+    with zipfile.ZipFile(out, "w", zipfile.ZIP_DEFLATED) as zf:
+        for root, _, files in os.walk(pkg_dir):
+            for f in files:
+                if f.endswith((".py", ".sql")):
+                    full = os.path.join(root, f)
+                    zf.write(full, os.path.join("limnoframe", os.path.relpath(full, pkg_dir)))
+    sc.addPyFile(out)
+    _SHIPPED.add(key)
+
+
+def materialize(df: DataFrame, round_no: int, previous: DataFrame | None = None,
+                checkpoint_every: int = 4) -> DataFrame:
+    """Materialise one round of an iterative job.
+
+    Every ``checkpoint_every`` rounds the result is checkpointed to the shared
+    folder (lineage cut, survives executor loss); in between it is persisted
+    and counted, so each round costs one job. The previous round is released.
+    """
+    from pyspark import StorageLevel
+
+    if round_no % checkpoint_every == 0:
+        out = cut_lineage(df)
+    else:
+        out = df.persist(StorageLevel.MEMORY_AND_DISK)
+        out.count()
+    if previous is not None:
+        previous.unpersist()
+    return out

@@ -8,7 +8,9 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
+from pyspark.sql.types import StringType
 
+from ..session import ship_package
 from .sinks import write_table
 
 NUMBER_RE = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
@@ -16,7 +18,7 @@ NUM = r"\s*([+-]?[0-9]+(?:\.[0-9]*)?(?:[eE][+-]?[0-9]+)?)\s*"
 BOX_RE = rf"^\s*BOX\({NUM}\s{NUM},{NUM}\s{NUM}\)\s*$"
 
 
-@pandas_udf("string")
+@pandas_udf(StringType())
 def nfc(s: pd.Series) -> pd.Series:
     """Unicode NFC form (Spark has no built-in normaliser)."""
     return s.map(lambda v: unicodedata.normalize("NFC", v) if isinstance(v, str) else v)
@@ -40,6 +42,7 @@ def parse_box(c) -> list[F.Column]:
 def normalize_stations(stations: DataFrame) -> DataFrame:
     """Clean every station row: NFC names with single spaces, numeric buffer,
     and the limits box used only when the buffer is not a number."""
+    ship_package(stations.sparkSession)
     name = F.regexp_replace(F.trim(nfc(F.col("station_name"))), r"\s+", " ")
     buffer_m = parse_number(F.col("buffer"))
     box = parse_box(F.col("limits"))

@@ -6,6 +6,7 @@ import math
 import os
 
 import duckdb
+import numpy as np
 import pandas as pd
 
 TABLES = ["monitoring_stations", "series_info", "daily_values", "lake_samples", "grid_values",
@@ -33,12 +34,14 @@ def _when(v):
 
 def _norm(v):
     import datetime as dt
-    if v is None or v is pd.NaT:
+    if v is None or v is pd.NaT or v is pd.NA:
         return None
+    if isinstance(v, np.generic):
+        v = v.item()
     if isinstance(v, (pd.Timestamp, dt.datetime, dt.date)):
         return _when(v)
-    if isinstance(v, float):
-        return None if math.isnan(v) else round(v, 6)
+    if isinstance(v, (int, float)) and not isinstance(v, bool):
+        return None if math.isnan(v) else round(float(v), 6)
     if hasattr(v, "tolist") and not isinstance(v, (str, bytes)):
         return tuple(_norm(x) for x in v.tolist())
     if isinstance(v, (list, tuple)):
