@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators.forecast import (TrendSpec, active_changepoints, fit_trend_model, lowess,
                                   month_ends_after, predict_components)
-from ..session import ship_package
+from ..session import ship_package, spread_groups
 from . import common
 
 INITIAL_DAYS = 3650
@@ -376,7 +376,7 @@ def backtest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     s = chla_series(spark, data_dir).select("lake_id", "ds", "y")
     cuts = rolling_origin_cutoffs(spark, data_dir).select("lake_id", "cutoff")
     rows = s.join(cuts, "lake_id").filter(F.col("ds") <= F.date_add("cutoff", HORIZON_DAYS))
-    return rows.groupBy("lake_id", "cutoff").applyInPandas(
+    return spread_groups(rows, "lake_id", "cutoff").groupBy("lake_id", "cutoff").applyInPandas(
         _backtest_group, "lake_id long, cutoff date, ds date, y double, yhat double")
 
 

@@ -94,3 +94,15 @@ def materialize(df: DataFrame, round_no: int, previous: DataFrame | None = None,
     if previous is not None:
         previous.unpersist()
     return out
+
+
+def spread_groups(df: DataFrame, *keys: str, per_core: int = 2) -> DataFrame:
+    """Hash-partition ``df`` by group keys over all cores.
+
+    Grouped pandas jobs whose input is small but whose work per group is heavy
+    (model fits) would otherwise be coalesced by adaptive execution into one
+    task. An explicit partition count is kept, and the following grouping on
+    the same keys reuses this partitioning without another shuffle.
+    """
+    n = max(1, df.sparkSession.sparkContext.defaultParallelism * per_core)
+    return df.repartition(n, *keys)
