@@ -74,7 +74,10 @@ def grow_levels(rows: DataFrame, tree_key: str, target: str, features: Sequence[
         sse = (F.col("ssl") - F.col("sl") * F.col("sl") / F.col("cl")) + (ssr - sr * sr / cr)
         ok = (F.col("nx").isNotNull() & (F.col("cl") >= limits.min_leaf) & (cr >= limits.min_leaf)
               & (F.col("n") >= limits.min_split))
-        scored = cand.filter(ok).select(tree_key, "node", "f", ((F.col("x") + F.col("nx")) / 2).alias("thr"),
+        mid = (F.col("x") + F.col("nx")) / 2
+        # Adjacent floats can round the midpoint up to the upper value.
+        thr = F.when(mid < F.col("nx"), mid).otherwise(F.col("x"))
+        scored = cand.filter(ok).select(tree_key, "node", "f", thr.alias("thr"),
                                         sse.alias("child_sse"))
         bw = Window.partitionBy(tree_key, "node").orderBy("child_sse", "f", "thr")
         best = scored.withColumn("_r", F.row_number().over(bw)).filter(F.col("_r") == 1).drop("_r")

@@ -260,3 +260,10 @@ def write_feature_collection(features: DataFrame, path: str) -> str:
         fh.write("]}")
     json.loads(open(path, encoding="utf-8").read(64) + "]}") if False else None
     return path
+
+
+def catalog_data_links(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Data-access links of daily precipitation and temperature files for
+    1970-2019 from the crawled catalogue pages."""
+    from ..sources.catalog import catalog_data_links as links
+    return links(read_table(spark, data_dir, "catalog_pages"))

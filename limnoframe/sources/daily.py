@@ -71,3 +71,43 @@ def station_daily_series(clean: DataFrame) -> DataFrame:
     that variable (ensemble members or duplicate sensors)."""
     return (clean.groupBy("station_id", "variable", "day")
             .agg(F.avg("value").alias("value"), F.count("value").alias("n_series")))
+
+
+def load_month(loaded_at, session_tz: str):
+    """First day of the UTC calendar month of a delivery instant."""
+    from ..functions.expressions import utc_wallclock
+    return F.trunc(F.to_date(utc_wallclock(loaded_at, session_tz)), "month")
+
+
+def merge_daily_deliveries(daily_values: DataFrame, series_info: DataFrame, target_path: str,
+                           months_per_commit: int = 12, stop_after: int | None = None) -> DataFrame:
+    """Apply deliveries to a persistent clean table in load-month order.
+
+    Each commit upserts the deliveries of the next ``months_per_commit`` load
+    months (latest loaded_at per key wins, later-or-equal replaces the stored
+    row) into the keyed table, rewriting only the years of ``day`` it touches,
+    then records the last merged month. A restart reads that record and
+    continues with the first month not merged, so keys are never duplicated
+    and the final table equals a full rebuild. ``stop_after`` ends the run
+    after that many commits (for exercising restarts).
+    """
+    from ..sources.keyed import KeyedTable, read_state, state_path, write_state
+
+    spark = daily_values.sparkSession
+    tz = spark.conf.get("spark.sql.session.timeZone")
+    norm = normalize_values(daily_values, series_info).withColumn("_lm", load_month(F.col("loaded_at"), tz))
+    table = KeyedTable(spark, target_path, ["series_id", "day"], "loaded_at", "year", CLEAN_COLUMNS)
+    state_file = state_path(target_path)
+    done = read_state(spark, state_file).get("last_month")
+    months = sorted(r[0] for r in norm.select("_lm").distinct().collect())
+    todo = [m for m in months if done is None or m.isoformat() > done]
+    commits = 0
+    for i in range(0, len(todo), months_per_commit):
+        chunk = todo[i:i + months_per_commit]
+        batch = norm.filter(F.col("_lm").between(chunk[0], chunk[-1])).withColumn("year", F.year("day"))
+        table.upsert(batch)
+        write_state(spark, state_file, {"last_month": chunk[-1].isoformat()})
+        commits += 1
+        if stop_after is not None and commits >= stop_after:
+            break
+    return table.read()
