@@ -93,19 +93,20 @@ def grid_frame(spark, nodes_parents: dict[str, Sequence[str]], levels) -> DataFr
 
 
 def counts_on_grid(df: DataFrame, nodes_parents: dict[str, Sequence[str]], levels) -> DataFrame:
-    """(node, parent_states, state, n, N, r, q) with zero counts included."""
+    """(node, parent_states, state, n, n_ij, r, q) with zero counts included;
+    n_ij is the count of the parent combination over all states."""
     fams = {n: (n, p) for n, p in nodes_parents.items()}
     c = family_counts(df, fams).withColumnRenamed("family", "node")
     g = grid_frame(df.sparkSession, nodes_parents, levels)
     j = g.join(c, ["node", "parent_states", "state"], "left").withColumn("n", F.coalesce("n", F.lit(0)))
     from pyspark.sql import Window
     w = Window.partitionBy("node", "parent_states")
-    return j.withColumn("N", F.sum("n").over(w))
+    return j.withColumn("n_ij", F.sum("n").over(w))
 
 
 def bayes_prob(iss: float = 1.0) -> Column:
-    """(n + iss/(r q)) / (N + iss/q): uniform Dirichlet prior (BDeu)."""
-    return (F.col("n") + F.lit(iss) / (F.col("r") * F.col("q"))) / (F.col("N") + F.lit(iss) / F.col("q"))
+    """(n + iss/(r q)) / (n_ij + iss/q): uniform Dirichlet prior (BDeu)."""
+    return (F.col("n") + F.lit(iss) / (F.col("r") * F.col("q"))) / (F.col("n_ij") + F.lit(iss) / F.col("q"))
 
 
 def family_score(counts: dict[tuple[str, str], int], r: int, q: int, n_rows: int, kind: str,

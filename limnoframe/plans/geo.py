@@ -267,3 +267,19 @@ def catalog_data_links(spark: SparkSession, data_dir: str) -> DataFrame:
     1970-2019 from the crawled catalogue pages."""
     from ..sources.catalog import catalog_data_links as links
     return links(read_table(spark, data_dir, "catalog_pages"))
+
+
+def grid_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
+    """20-bin equal-width histograms of grid values per variable and calendar month."""
+    from ..operators.profile import histogram
+    g = ingest_grid_values(spark, data_dir).withColumn("month", F.month("day").cast("int"))
+    return histogram(g, ["variable", "month"], "value", 20)
+
+
+def grid_quantiles_approx(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Approximate deciles of grid values per variable and calendar month
+    (mergeable sketch, rank error well under 0.5%)."""
+    from ..operators.profile import quantiles_long
+    g = ingest_grid_values(spark, data_dir).withColumn("month", F.month("day").cast("int"))
+    return quantiles_long(g, ["variable", "month"], "value", [k / 10 for k in range(1, 10)],
+                          approx_accuracy=10000)

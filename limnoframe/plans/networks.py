@@ -53,7 +53,7 @@ def fit_cpt_mle(spark: SparkSession, data_dir: str) -> DataFrame:
     """Maximum-likelihood conditional probability tables; NULL where a parent
     combination was never seen."""
     c = counts_on_grid(_labels(spark, data_dir), parents_of(LAKE_NODES, LAKE_ARCS), LEVELS)
-    return c.select("node", "parent_states", "state", F.try_divide(F.col("n"), F.col("N")).alias("prob"))
+    return c.select("node", "parent_states", "state", F.try_divide(F.col("n"), F.col("n_ij")).alias("prob"))
 
 
 def fit_cpt_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -258,7 +258,7 @@ def network_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
              .join(per_fold, ["fold", "node", "parent_states", "state"], "left")
              .withColumn("n", F.col("n") - F.coalesce("nf", F.lit(0))))
     tw = Window.partitionBy("fold", "node", "parent_states")
-    probs = train.withColumn("N", F.sum("n").over(tw)).select(
+    probs = train.withColumn("n_ij", F.sum("n").over(tw)).select(
         "fold", "node", "parent_states", "state", bayes_prob(IMAGINARY_SAMPLE_SIZE).alias("prob"))
     test = folded.select("fold", "lake_id", "year", fam.alias("_f")).select(
         "fold", "lake_id", "year", "_f.node", "_f.parent_states", "_f.state")
