@@ -56,12 +56,13 @@ def stream_monthly_precip(spark: SparkSession, landing: str, series_info: DataFr
     table = KeyedTable(spark, os.path.join(work_dir, "pptn_counted"), ["series_id", "day"], "loaded_at",
                        "month", ["series_id", "station_id", "day", "value", "loaded_at"])
     late_dir = os.path.join(work_dir, "late_rows")
-    tz = spark.conf.get("spark.sql.session.timeZone")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.filter(F.lower(F.trim("variable")) == "pptn").join(gauges, "series_id", "left_semi"))
-        closes = F.to_utc_timestamp(F.date_add(F.last_day("day"), LATE_DAYS).cast("timestamp"), "UTC")
-        closes = F.to_utc_timestamp(F.date_add(F.last_day("day"), LATE_DAYS).cast("timestamp"), tz)
+        close_day = F.date_add(F.last_day("day"), LATE_DAYS)
+        # Midnight UTC of the closing day, whatever the session time zone.
+        closes = F.make_timestamp(F.year(close_day), F.month(close_day), F.dayofmonth(close_day),
+                                  F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
         on_time = F.col("loaded_at") < closes
         rows.filter(~on_time).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(late_dir)
         v = F.col("value")
