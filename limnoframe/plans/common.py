@@ -16,13 +16,19 @@ WEATHER = ["pptn", "temp", "wind", "pet"]
 RIVER = ["q", "tp"]
 
 
-def clean_daily(spark: SparkSession, data_dir: str) -> DataFrame:
+SERIES_COLUMNS = ["series_id", "station_id", "variable", "day", "value", "loaded_at"]
+
+
+def clean_daily(spark: SparkSession, data_dir: str, variables=None, stations=None,
+                columns=None) -> DataFrame:
     return clean_daily_values(read_table(spark, data_dir, "daily_values"),
-                              read_table(spark, data_dir, "series_info"))
+                              read_table(spark, data_dir, "series_info"), variables, stations, columns)
 
 
-def station_series(spark: SparkSession, data_dir: str) -> DataFrame:
-    return station_daily_series(clean_daily(spark, data_dir))
+def station_series(spark: SparkSession, data_dir: str, variables=None, stations=None) -> DataFrame:
+    """Station daily series, optionally only for some variables and stations
+    (restricted before the latest-delivery aggregation)."""
+    return station_daily_series(clean_daily(spark, data_dir, variables, stations, SERIES_COLUMNS))
 
 
 def stations_raw(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,8 +39,7 @@ def station_series_of_kind(spark: SparkSession, data_dir: str, kind: str,
                            variables: list[str]) -> DataFrame:
     """Station daily series of stations of one kind, for some variables."""
     st = stations_raw(spark, data_dir).filter(F.col("kind") == kind).select("station_id")
-    return (station_series(spark, data_dir).filter(F.col("variable").isin(variables))
-            .join(st, "station_id", "left_semi"))
+    return station_series(spark, data_dir, variables, st)
 
 
 def samples(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -56,8 +61,7 @@ def lake_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     st = (stations_raw(spark, data_dir)
           .filter(F.col("kind").isin("met", "river") & F.col("lake_id").isNotNull())
           .select("station_id", "kind", "lake_id"))
-    ser = (station_series(spark, data_dir).filter(F.col("variable").isin(WEATHER + RIVER))
-           .join(st, "station_id"))
+    ser = station_series(spark, data_dir, WEATHER + RIVER, st).join(st, "station_id")
     def pooled(kind, var):
         v = F.col("value")
         if var == "pptn":

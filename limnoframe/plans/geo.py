@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-import json
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, LongType, StructField, StructType)
@@ -258,7 +256,6 @@ def write_feature_collection(features: DataFrame, path: str) -> str:
             fh.write(("" if first else ",") + row["feature"])
             first = False
         fh.write("]}")
-    json.loads(open(path, encoding="utf-8").read(64) + "]}") if False else None
     return path
 
 

@@ -40,10 +40,23 @@ def latest_per_key(df: DataFrame, keys: list[str], order: str, cols: list[str])
     return out.select(*keys, *[F.col(f"_m.{c}").alias(c) for c in [order] + rest]).select(*cols)
 
 
-def clean_daily_values(daily_values: DataFrame, series_info: DataFrame) -> DataFrame:
-    """One row per (series_id, day): the latest delivery, normalised."""
+def clean_daily_values(daily_values: DataFrame, series_info: DataFrame,
+                       variables: list[str] | None = None, stations: DataFrame | None = None,
+                       columns: list[str] | None = None) -> DataFrame:
+    """One row per (series_id, day): the latest delivery, normalised.
+
+    ``variables`` (clean names) and ``stations`` (a station_id table) restrict
+    the series before the per-key aggregation; a series has one station and
+    one variable, so this is the same as filtering afterwards but shuffles
+    less. ``columns`` drops columns the caller does not need from the shuffle.
+    """
     norm = normalize_values(daily_values, series_info)
-    return latest_per_key(norm, ["series_id", "day"], "loaded_at", CLEAN_COLUMNS)
+    if variables is not None:
+        norm = norm.filter(F.col("variable").isin(list(variables)))
+    if stations is not None:
+        norm = norm.join(stations.select("station_id").distinct(), "station_id", "left_semi")
+    cols = list(columns) if columns is not None else CLEAN_COLUMNS
+    return latest_per_key(norm.select(*cols), ["series_id", "day"], "loaded_at", cols)
 
 
 def delivery_report(daily_values: DataFrame, clean: DataFrame) -> DataFrame:
