@@ -2,7 +2,7 @@
 
 import pytest
 
-from limnoframe.plans import forecast, geo, lake, matrix, samples, stations
+from limnoframe.plans import forecast, geo, incremental, lake, matrix, networks, samples, stations
 from limnoframe.plans.reference_sql import available, reference_sql
 from oracle import mismatches
 
@@ -51,11 +51,23 @@ QUERIES = {
     "backtest_log_ols": forecast.backtest_log_ols,
     "mape_by_month": forecast.mape_by_month,
     "residual_autocorrelation": forecast.residual_autocorrelation,
+    "kernel_density": forecast.kernel_density,
+    "grid_histogram": geo.grid_histogram,
+    "catchment_area_report": geo.catchment_area_report,
+    "network_family_counts": networks.network_family_counts,
+    "fit_cpt_mle": networks.fit_cpt_mle,
+    "fit_cpt_bayes": networks.fit_cpt_bayes,
+    "merge_daily_deliveries": incremental.merge_daily_deliveries,
 }
 
+# Queries whose inputs are first laid out as stream files or an interrupted
+# output folder; their SQL is checked together with that preparation.
+PREPARED_INPUT = {"stream_daily_upsert", "stream_monthly_precip", "stream_lake_status_alerts",
+                  "resume_grid_ingest"}
+
 
 def test_every_reference_sql_has_a_query():
-    assert set(available()) <= set(QUERIES)
+    assert set(available()) <= set(QUERIES) | PREPARED_INPUT
 
 
 @pytest.mark.parametrize("name", sorted(QUERIES))
@@ -67,10 +79,8 @@ def test_query_matches_reference_sql(spark, small_dir, name):
 @pytest.mark.parametrize("name", ["ingest_daily_values", "ingest_lake_samples", "lake_monthly_features",
                                   "phosphorus_status_by_season", "resample_monthly", "ingest_stations"])
 def test_query_matches_reference_sql_on_odd_rows(spark, data_root, name):
-    odd = f"{data_root}/../odd" if not data_root.endswith("/") else f"{data_root}../odd"
     import os
-    odd = os.path.join(os.path.dirname(os.path.abspath(data_root.rstrip("/"))), "odd") \
-        if not os.path.isdir(os.path.join(data_root, "odd")) else os.path.join(data_root, "odd")
+    odd = os.path.join(data_root, "odd")
     if not os.path.isdir(odd):
         pytest.skip("no odd-rows tables beside the scale folders")
     problems = mismatches(QUERIES[name](spark, odd), reference_sql(name), odd)
