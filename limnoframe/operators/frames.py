@@ -1,0 +1,134 @@
+"""Frame-shaping operators: projection and renaming, slices, alignment joins,
+annual attachments, target subsets and simple transforms."""
+
+from __future__ import annotations
+
+import datetime as dt
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def tidy_columns(df: DataFrame, keep: Sequence[str] | None = None, drop: Sequence[str] = (),
+                 rename: Mapping[str, str] | None = None, suffix: str = "",
+                 exclude_from_suffix: Sequence[str] = ()) -> DataFrame:
+    """Select, drop, rename, suffix and lower-case columns in one projection.
+    Dots and dashes become underscores so names never read as struct access."""
+    rename = dict(rename or {})
+    cols = [c for c in (keep or df.columns) if c not in set(drop)]
+
+    def clean(c):
+        n = rename.get(c, c)
+        n = n.replace(".", "").replace("-", "_").replace(" ", "_").lower()
+        return n if c in exclude_from_suffix else n + suffix
+    return df.select(*[F.col(f"`{c}`").alias(clean(c)) for c in cols])
+
+
+def time_slice(df: DataFrame, col: str, start: dt.date | None = None, end: dt.date | None = None) -> DataFrame:
+    """Rows with ``col`` between ``start`` and ``end``, both ends inclusive."""
+    cond = F.lit(True)
+    if start is not None:
+        cond = cond & (F.col(col) >= F.lit(start))
+    if end is not None:
+        cond = cond & (F.col(col) <= F.lit(end))
+    return df.filter(cond)
+
+
+def season_slice(df: DataFrame, season_col: str, seasons: Sequence[str] | None) -> DataFrame:
+    """Rows of the given seasons, or all rows for ``None``."""
+    return df if not seasons else df.filter(F.col(season_col).isin(list(seasons)))
+
+
+def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
+    """Rows with no NULL in ``subset`` (all columns by default)."""
+    return df.dropna(how="any", subset=list(subset) if subset else None)
+
+
+def null_unsupported(c: str, sentinel: float | None = 0.0, requires: Sequence[str] = ()) -> F.Column:
+    """NULL where a sum equals the sentinel for lack of data or where any of
+    the required inputs is missing."""
+    out = F.col(c)
+    if sentinel is not None:
+        out = F.nullif(out, F.lit(sentinel))
+    for r in requires:
+        out = F.when(F.col(r).isNotNull(), out)
+    return out
+
+
+def target_matrix(df: DataFrame, target: str, exclude_prefixes: Sequence[str] = ()) -> DataFrame:
+    """Per-response matrix: drops columns of excluded variable families and
+    the rows with no target value."""
+    cols = [c for c in df.columns if c == target or not any(c.startswith(p) for p in exclude_prefixes)]
+    return df.select(*cols).filter(F.col(target).isNotNull())
+
+
+def outer_align(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
+    """Full outer join of several series on their keys (e.g. site and date)."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.join(f, list(keys), "full")
+    return out
+
+
+def spine_join(spine: DataFrame, keys: Sequence[str], *frames: DataFrame) -> DataFrame:
+    """Left-join each source to a calendar spine; rows off the spine are lost."""
+    out = spine
+    for f in frames:
+        out = out.join(f, list(keys), "left")
+    return out
+
+
+def calendar(bounds: DataFrame, keys: Sequence[str], start: str, end: str, out: str = "date") -> DataFrame:
+    """Every day from ``start`` to ``end`` per key row, generated per row."""
+    return bounds.select(*keys, F.explode(F.sequence(F.col(start), F.col(end))).alias(out))
+
+
+def attach_annual(df: DataFrame, annual: DataFrame, keys: Sequence[str], date_col: str,
+                  year_col: str = "year", year_offset: int = 0) -> DataFrame:
+    """Copy yearly values to every row of the calendar year (``year_offset`` 1
+    attaches last year's value)."""
+    a = annual.withColumn("_yr", F.col(year_col) + year_offset).drop(year_col)
+    return (df.withColumn("_yr", F.year(date_col)).join(a, [*keys, "_yr"], "left").drop("_yr"))
+
+
+def append_slices(*frames: DataFrame) -> DataFrame:
+    """Stack frames by column name, keeping duplicates."""
+    out = frames[0]
+    for f in frames[1:]:
+        out = out.unionByName(f, allowMissingColumns=True)
+    return out
+
+
+def log_exp_features(df: DataFrame, log_cols: Sequence[str] = (), exp_cols: Sequence[str] = ()) -> DataFrame:
+    """``ln_{c}`` (NULL for values <= 0) and ``exp_{c}`` columns."""
+    return df.select("*", *[F.when(F.col(c) > 0, F.ln(c)).alias(f"ln_{c}") for c in log_cols],
+                     *[F.exp(c).alias(f"exp_{c}") for c in exp_cols])
+
+
+def order_periods(df: DataFrame, keys: Sequence[str], order: str, n: int | None = None,
+                  from_end: bool = False) -> DataFrame:
+    """Chronological order within each key; optionally the first or last n periods."""
+    from pyspark.sql import Window
+    if n is None:
+        return df.repartition(*keys).sortWithinPartitions(*keys, order)
+    w = Window.partitionBy(*keys).orderBy(F.col(order).desc() if from_end else F.col(order))
+    return df.withColumn("_rn", F.row_number().over(w)).filter(F.col("_rn") <= n).drop("_rn")
+
+
+NUM = r"([+-]?[0-9]+(?:\.[0-9]*)?(?:[eE][+-]?[0-9]+)?)"
+
+
+def parse_extents(lines: DataFrame, col: str = "value") -> DataFrame:
+    """``name;BOX(w s,e n)`` and ``name;lon;lat;area`` text lines to columns."""
+    box = rf"^([^;]*);\s*BOX\(\s*{NUM}\s+{NUM}\s*,\s*{NUM}\s+{NUM}\s*\)\s*$"
+    point = rf"^([^;]*);\s*{NUM}\s*;\s*{NUM}\s*;\s*{NUM}\s*$"
+    c = F.col(col)
+    is_box, is_pt = c.rlike(box), c.rlike(point)
+    g = lambda p, i: F.regexp_extract(c, p, i)
+    return lines.select(
+        F.when(is_box, g(box, 1)).when(is_pt, g(point, 1)).alias("name"),
+        *[F.when(is_box, g(box, i).try_cast("double")).alias(n)
+          for i, n in ((2, "west"), (3, "south"), (4, "east"), (5, "north"))],
+        *[F.when(is_pt, g(point, i).try_cast("double")).alias(n)
+          for i, n in ((2, "longitude"), (3, "latitude"), (4, "area"))])

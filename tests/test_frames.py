@@ -1,0 +1,39 @@
+"""Frame-shaping operators and the CSV series reader."""
+
+import datetime as dt
+import os
+import tempfile
+
+from limnoframe.operators.frames import (attach_annual, parse_extents, target_matrix, tidy_columns,
+                                         time_slice)
+from limnoframe.sources.csv import read_series_csv
+
+
+def test_csv_reader_mixed_date_formats(spark):
+    d = tempfile.mkdtemp(prefix="csv-")
+    with open(os.path.join(d, "lake_a.csv"), "w") as fh:
+        fh.write("Date,TP,chl-a\n1996-06-13,27.6,\n13/07/1996,30.3,4.0\n31/02/2009,1.0,1.0\n")
+    rows = sorted(read_series_csv(spark, d).collect(), key=lambda r: (r["date"] is not None, str(r["date"])))
+    assert [r["site"] for r in rows] == ["lake_a"] * 3
+    assert rows[1]["date"] == dt.date(1996, 6, 13) and rows[1]["chl-a"] is None
+    assert rows[2]["date"] == dt.date(1996, 7, 13)
+    assert rows[0]["date"] is None  # impossible day
+
+
+def test_tidy_slice_target_attach(spark):
+    df = spark.createDataFrame([(dt.date(2000, 1, 1), 1.0, None), (dt.date(2000, 12, 31), 2.0, 3.0),
+                                (dt.date(2001, 1, 1), 3.0, 4.0)], "Date date, `chl-a` double, `Wind.x` double")
+    t = tidy_columns(df, rename={"Date": "date"}, suffix="_lake", exclude_from_suffix=["Date"])
+    assert t.columns == ["date", "chl_a_lake", "windx_lake"]
+    assert time_slice(t, "date", dt.date(2000, 1, 1), dt.date(2000, 12, 31)).count() == 2
+    assert target_matrix(t, "windx_lake", ["chl"]).columns == ["date", "windx_lake"]
+    annual = spark.createDataFrame([(2000, 10.0)], "year int, v double")
+    got = {r["date"]: r["v"] for r in attach_annual(t, annual, [], "date", year_offset=1).collect()}
+    assert got[dt.date(2001, 1, 1)] == 10.0 and got[dt.date(2000, 1, 1)] is None
+
+
+def test_parse_extents(spark):
+    df = spark.createDataFrame([("Van2;BOX(10.49 58.92,10.79 59.11)",), ("Van1;10.7;59.0;123.4",), ("junk",)], "value string")
+    out = parse_extents(df).collect()
+    assert out[0]["west"] == 10.49 and out[0]["north"] == 59.11 and out[0]["name"] == "Van2"
+    assert out[1]["area"] == 123.4 and out[2]["name"] is None
