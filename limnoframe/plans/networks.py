@@ -243,10 +243,15 @@ def network_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-fold held-out log-likelihood loss of the fixed network; training
     counts are the total counts minus the held-out fold's."""
     rows = _complete(_labels(spark, data_dir))
-    w = Window.orderBy("lake_id", "year")
-    # The complete rows are one row per lake-year of the labelled table; the
-    # global ordering numbers them for fold assignment.
-    folded = cut_lineage(rows.withColumn("fold", ((F.row_number().over(w) - 1) % CV_FOLDS).cast("int")))
+    # Position in (lake_id, year) order without a global sort of the rows:
+    # rows before each lake come from a prefix sum over per-lake counts (one
+    # row per lake), then the position within the lake is added.
+    per_lake = rows.groupBy("lake_id").agg(F.count(F.lit(1)).alias("_n"))
+    offsets = per_lake.select("lake_id", (F.sum("_n").over(Window.orderBy("lake_id")) - F.col("_n")).alias("_off"))
+    within = F.row_number().over(Window.partitionBy("lake_id").orderBy("year")) - 1
+    folded = cut_lineage(rows.join(offsets, "lake_id")
+                         .withColumn("fold", ((F.col("_off") + within) % CV_FOLDS).cast("int"))
+                         .drop("_off"))
     par = parents_of(LAKE_NODES, LAKE_ARCS)
     total = counts_on_grid(folded, par, LEVELS).select("node", "parent_states", "state", "n", "r", "q")
     fam = F.explode(F.array(*[F.struct(F.lit(n).alias("node"), parent_states_expr(p).alias("parent_states"),
