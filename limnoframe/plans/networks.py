@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 import math
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -30,6 +31,7 @@ SCORE_GRAPHS = {
 IMAGINARY_SAMPLE_SIZE = 1.0
 CV_FOLDS = 10
 IAMB_ALPHA = 0.05
+LOG = logging.getLogger(__name__)
 
 
 def _labels(spark, data_dir) -> DataFrame:
@@ -84,7 +86,12 @@ def network_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "graph string, loglik double, aic double, bic double, bde double")
 
 
-def _hill_climb(spark, rows: DataFrame, nodes, score_kind="bic", log=None):
+def hill_climb(rows: DataFrame, nodes, levels, score_kind="bic", log=None):
+    """Greedy arc additions, deletions and reversals from the empty graph,
+    taking the best score gain each step (ties: add, delete, reverse, then by
+    node names) until no change gains more than 1e-9. One counting job per
+    step covers every family not scored before; ``log`` receives the score
+    after each step."""
     n_rows = rows.count()
     cache: dict[str, float] = {}
 
@@ -121,7 +128,7 @@ def _hill_climb(spark, rows: DataFrame, nodes, score_kind="bic", log=None):
         # One counting job per round for every family not scored yet.
         for k, t in collect_family_tables(rows, need).items():
             node, p = need[k]
-            cache[k] = family_score(t, len(LEVELS[node]), math.prod(len(LEVELS[x]) for x in p),
+            cache[k] = family_score(t, len(levels[node]), math.prod(len(levels[x]) for x in p),
                                     n_rows, score_kind)
         current = sum(score_of(n, p) for n, p in par.items())
         order = {"add": 0, "delete": 1, "reverse": 2}
@@ -141,7 +148,10 @@ def _hill_climb(spark, rows: DataFrame, nodes, score_kind="bic", log=None):
 def learn_hill_climb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Greedy hill climbing on BIC from the empty graph over the nine nodes."""
     rows = _complete(_labels(spark, data_dir))
-    arcs = _hill_climb(spark, rows, LAKE_NODES)
+    steps: list[float] = []
+    arcs = hill_climb(rows, LAKE_NODES, LEVELS, log=steps)
+    for i, score in enumerate(steps, start=1):
+        LOG.info("hill climbing step %d: BIC %.6f", i, score)
     return spark.createDataFrame(sorted(arcs), "from_node string, to_node string")
 
 

@@ -39,3 +39,19 @@ def test_chi2_survival_known_values():
     assert abs(chi2_sf(3.841458820694124, 1) - 0.05) < 1e-9
     assert abs(chi2_sf(5.991464547107979, 2) - 0.05) < 1e-9
     assert abs(chi2_sf(18.307038053275146, 10) - 0.05) < 1e-9
+
+
+def test_hill_climb_recovers_planted_dependency(spark):
+    from limnoframe.plans.networks import hill_climb
+    data = []
+    for i in range(200):
+        a = ["L", "M", "H"][i % 3]
+        b = a if i % 10 else "L"          # b copies a, with a little noise
+        c = "H" if (i * 7) % 11 < 5 else "L"  # unrelated to a and b
+        data.append((a, b, c))
+    rows = spark.createDataFrame(data, "a string, b string, c string")
+    levels = {"a": ["L", "M", "H"], "b": ["L", "M", "H"], "c": ["L", "H"]}
+    steps = []
+    arcs = hill_climb(rows, ["a", "b", "c"], levels, log=steps)
+    assert arcs == {("a", "b")}
+    assert steps == sorted(steps)
