@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..operators.forecast import (TrendSpec, active_changepoints, fit_trend_model, lowess,
                                   month_ends_after, predict_components)
-from ..session import ship_package, spread_groups
+from ..session import cut_lineage, ship_package, spread_groups
 from . import common
 
 INITIAL_DAYS = 3650
@@ -22,9 +22,13 @@ KDE_POINTS = 101
 ACF_MAX_LAG = 12
 
 
-def chla_series(spark: SparkSession, data_dir: str) -> DataFrame:
+def _monthly(spark: SparkSession, data_dir: str, monthly: DataFrame | None = None) -> DataFrame:
+    return monthly if monthly is not None else common.lake_monthly(spark, data_dir)
+
+
+def chla_series(spark: SparkSession, data_dir: str, monthly: DataFrame | None = None) -> DataFrame:
     """(lake_id, ds, y, temp): monthly chlorophyll rows with a value."""
-    m = common.lake_monthly(spark, data_dir)
+    m = _monthly(spark, data_dir, monthly)
     return m.filter(F.col("chla").isNotNull()).select(
         "lake_id", F.col("month_end").alias("ds"), F.col("chla").alias("y"), "temp")
 
@@ -39,10 +43,10 @@ def future_frame(spark: SparkSession, data_dir: str) -> DataFrame:
     return hist.unionByName(fut)
 
 
-def cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+def cutoffs(spark: SparkSession, data_dir: str, monthly: DataFrame | None = None) -> DataFrame:
     """All cutoffs per lake before dropping empty test windows:
     (lake_id, k, cutoff, start, c1)."""
-    s = chla_series(spark, data_dir)
+    s = chla_series(spark, data_dir, monthly)
     b = s.groupBy("lake_id").agg(F.min("ds").alias("start"), F.max("ds").alias("end"))
     c1 = F.date_sub("end", HORIZON_DAYS)
     limit = F.date_add("start", INITIAL_DAYS)
@@ -74,11 +78,11 @@ def _sweep(rows: DataFrame, cuts: DataFrame, sums: dict) -> DataFrame:
     return at_c.join(at_h, ["lake_id", "k"])
 
 
-def rolling_origin_cutoffs(spark: SparkSession, data_dir: str) -> DataFrame:
+def rolling_origin_cutoffs(spark: SparkSession, data_dir: str, monthly: DataFrame | None = None) -> DataFrame:
     """Backtest cutoffs per lake (10-year initial window, 180-day horizon,
     90-day step) with training and test row counts."""
-    s = chla_series(spark, data_dir)
-    cuts = cutoffs(spark, data_dir)
+    s = chla_series(spark, data_dir, monthly)
+    cuts = cutoffs(spark, data_dir, monthly)
     sw = _sweep(s, cuts, {"n": F.lit(1)})
     out = (cuts.join(sw, ["lake_id", "k"])
            .select("lake_id", "cutoff", F.col("n").cast("bigint").alias("n_train"),
@@ -95,10 +99,10 @@ def _ols_from_sums(n, sx, sy, sxx, sxy, syy):
     return cxx, cxy, cyy, slope, intercept
 
 
-def log_ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
+def log_ols_fit(spark: SparkSession, data_dir: str, monthly: DataFrame | None = None) -> DataFrame:
     """ln(chla) ~ temp by least squares per lake, with standard errors, R2,
     fitted values and residuals."""
-    m = common.lake_monthly(spark, data_dir)
+    m = _monthly(spark, data_dir, monthly)
     rows = m.filter((F.col("chla") > 0) & F.col("temp").isNotNull()).select(
         "lake_id", "month_end", "chla", "temp", F.ln("chla").alias("_ly"))
     x, y = F.col("temp"), F.col("_ly")
@@ -121,12 +125,13 @@ def log_ols_fit(spark: SparkSession, data_dir: str) -> DataFrame:
                     "se_intercept", "r2"))
 
 
-def backtest_log_ols(spark: SparkSession, data_dir: str) -> DataFrame:
+def backtest_log_ols(spark: SparkSession, data_dir: str, monthly: DataFrame | None = None) -> DataFrame:
     """The log-linear fit refitted at every cutoff from running sums and scored
-    on the following 180 days."""
-    m = common.lake_monthly(spark, data_dir)
-    cuts = cutoffs(spark, data_dir)
-    valid = rolling_origin_cutoffs(spark, data_dir).select("lake_id", "cutoff")
+    on the following 180 days. The monthly lake table is materialised once and
+    shared by the cutoff, training and test branches."""
+    m = cut_lineage(_monthly(spark, data_dir, monthly))
+    cuts = cutoffs(spark, data_dir, m)
+    valid = rolling_origin_cutoffs(spark, data_dir, m).select("lake_id", "cutoff")
     cuts = cuts.join(valid, ["lake_id", "cutoff"], "left_semi")
     train = (m.filter((F.col("chla") > 0) & F.col("temp").isNotNull())
              .select("lake_id", F.col("month_end").alias("ds"), F.col("temp").alias("x"),
@@ -373,8 +378,9 @@ def backtest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
     """The additive model refitted at every cutoff on its training rows and
     scored on the following 180 days; one group per (lake, cutoff)."""
     ship_package(spark)
-    s = chla_series(spark, data_dir).select("lake_id", "ds", "y")
-    cuts = rolling_origin_cutoffs(spark, data_dir).select("lake_id", "cutoff")
+    m = cut_lineage(common.lake_monthly(spark, data_dir))
+    s = chla_series(spark, data_dir, m).select("lake_id", "ds", "y")
+    cuts = rolling_origin_cutoffs(spark, data_dir, m).select("lake_id", "cutoff")
     rows = s.join(cuts, "lake_id").filter(F.col("ds") <= F.date_add("cutoff", HORIZON_DAYS))
     return spread_groups(rows, "lake_id", "cutoff").groupBy("lake_id", "cutoff").applyInPandas(
         _backtest_group, "lake_id long, cutoff date, ds date, y double, yhat double")
