@@ -24,7 +24,10 @@ def reference_sql(name: str) -> str:
     """Complete SQL text of query ``name``: shared tables, then its SELECT.
 
     A query that starts with its own WITH list continues the shared one."""
-    body = _read(name).lstrip()
+    lines = _read(name).lstrip().splitlines()
+    while lines and lines[0].lstrip().startswith("--"):
+        lines.pop(0)
+    body = "\n".join(lines).lstrip()
     head = "WITH "
     if body[:15].upper() == "WITH RECURSIVE ":
         head, body = "WITH RECURSIVE ", ",\n" + body[15:]
