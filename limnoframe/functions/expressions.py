@@ -32,6 +32,9 @@ SEASON_OF_MONTH = ("wint", "spr", "spr", "spr", "summ", "summ", "summ",
 SEASON_OF_END_MONTH = {1: "wint", 4: "spr", 7: "summ", 10: "aut"}
 
 KELVIN_OFFSET = 273.15
+# Derived means carry summation-order noise (6.199999999999999 for 6.2);
+# values are rounded to this many decimals before they meet a class bound.
+BOUND_DECIMALS = 9
 # Flux in kg/day from discharge in m3/s and concentration in ug/l: 86400 s * 1e-6.
 FLUX_FACTOR = 0.0864
 
@@ -70,7 +73,7 @@ def mask_above(c: str | Column, above: float) -> Column:
 
 def classify_status(c: str | Column, bounds: Sequence[float]) -> Column:
     """HG below the first bound, M below the second, else PB; NULL stays NULL."""
-    c = col_(c)
+    c = F.round(col_(c), BOUND_DECIMALS)
     lo, hi = bounds
     return (F.when(c.isNull(), F.lit(None).cast("string"))
             .when(c < lo, F.lit("HG"))
@@ -86,7 +89,7 @@ def labels_for(bounds: Sequence[float]) -> tuple[str, ...]:
 def discretize(c: str | Column, bounds: Sequence[float],
                labels: Sequence[str] | None = None) -> Column:
     """Ordered class label; a value on a bound goes to the upper class."""
-    c = col_(c)
+    c = F.round(col_(c), BOUND_DECIMALS)
     labels = list(labels or labels_for(bounds))
     expr = F.lit(labels[0])
     for b, lab in zip(bounds, labels[1:]):
@@ -104,7 +107,7 @@ def ordinal_rank(c: str | Column, levels: Sequence[str]) -> Column:
 
 def two_class(c: str | Column, limit: float = 11.0, labels=("cold", "warm")) -> Column:
     """``warm`` strictly above ``limit``, otherwise ``cold`` (NULL included)."""
-    c = col_(c)
+    c = F.round(col_(c), BOUND_DECIMALS)
     return F.when(c > limit, F.lit(labels[1])).otherwise(F.lit(labels[0]))
 
 

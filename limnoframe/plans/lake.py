@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.expressions import (STATUS_BOUNDS, classify_status, discretize,
+from ..functions.expressions import (BOUND_DECIMALS, STATUS_BOUNDS, classify_status, discretize,
                                      growing_season, labels_for, ordinal_rank, two_class)
 from ..operators.periods import winter_total
 from ..operators.windows import lag_lead, ordered, trailing
@@ -142,7 +142,8 @@ def discretize_terciles(spark: SparkSession, data_dir: str) -> DataFrame:
     measures = ["tp", "chla", "colour", "cyano"]
     pooled = ys.select(F.explode(F.array(*[
         F.struct(F.lit(m).alias("m"), F.col(f"{m}_{s}").alias("v"))
-        for m in measures for s in ("es", "ls")])).alias("_p")).select("_p.m", "_p.v")
+        for m in measures for s in ("es", "ls")])).alias("_p")).select(
+        "_p.m", F.round("_p.v", BOUND_DECIMALS).alias("v"))
     qs = (pooled.filter(F.col("v").isNotNull()).groupBy("m")
           .agg(F.percentile("v", F.array(F.lit(0.333), F.lit(0.667))).alias("b")))
     # One row per measure pivoted to a single row of bounds: a size-bounded
@@ -151,9 +152,9 @@ def discretize_terciles(spark: SparkSession, data_dir: str) -> DataFrame:
     joined = ys.withColumn("_k", F.lit(0)).join(F.broadcast(bounds), "_k")
     out = []
     for m in measures:
-        b1, b2 = F.col(m)[0], F.col(m)[1]
+        b1, b2 = F.round(F.col(m)[0], BOUND_DECIMALS), F.round(F.col(m)[1], BOUND_DECIMALS)
         for s in ("es", "ls"):
-            v = F.col(f"{m}_{s}")
+            v = F.round(F.col(f"{m}_{s}"), BOUND_DECIMALS)
             lab = (F.when(v.isNull(), F.lit(None).cast("string")).when(v < b1, "L")
                    .when(v < b2, "M").otherwise("H"))
             out.append(lab.alias(f"{m}_{s}"))
