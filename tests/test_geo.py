@@ -75,3 +75,23 @@ def test_projection_round_trip(spark):
         assert abs(r["lo"] - r["lon"]) < 1e-7 and abs(r["la"] - r["lat"]) < 1e-7
     north = df.filter("lon = 15.0").select(y).collect()[0][0]
     assert abs(north - 6651411.19) < 0.01
+
+
+def test_geojson_features_in_degrees_with_clockwise_shells(spark, data_root):
+    import json
+    import os
+    import tempfile
+
+    from limnoframe.plans.geo import catchments_geojson, write_feature_collection
+    feats = catchments_geojson(spark, os.path.join(data_root, "sf0.01"))
+    path = write_feature_collection(feats, os.path.join(tempfile.mkdtemp(prefix="geojson-"), "c.geojson"))
+    doc = json.load(open(path))
+    assert doc["type"] == "FeatureCollection" and doc["features"]
+    for f in doc["features"]:
+        for part in f["geometry"]["coordinates"]:
+            for k, ring in enumerate(part):
+                a = np.array(ring)
+                assert (np.abs(a[:, 0]) <= 180).all() and (np.abs(a[:, 1]) <= 90).all()
+                signed = 0.5 * np.sum(a[:-1, 0] * a[1:, 1] - a[1:, 0] * a[:-1, 1])
+                assert (signed < 0) if k == 0 else (signed > 0)
+        assert "catchment_name" in f["properties"]
