@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import STATUS_BOUNDS, classify_status, growing_season, threshold_flag
 from ..operators.periods import period_end
-from ..operators.windows import lag_lead, ordered, trailing
+from ..operators.windows import lag_lead, trailing
 from . import common
 from .lake import lake_winter_pptn
 

@@ -7,7 +7,6 @@ restart from the checkpoint neither loses nor double counts rows.
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -17,12 +16,12 @@ from ..functions.expressions import STATUS_BOUNDS, classify_status
 from ..sources.daily import CLEAN_COLUMNS, normalize_values
 from ..sources.keyed import KeyedTable
 from ..sources.samples import CLEAN_COLUMNS as SAMPLE_COLUMNS
-from ..sources.samples import MEASURES, clean_lake_samples
+from ..sources.samples import clean_lake_samples
 
 LATE_DAYS = 90
 
 
-def _run(stream_df: DataFrame, handler, checkpoint: str, max_files: int | None = None) -> None:
+def _run(stream_df: DataFrame, handler, checkpoint: str) -> None:
     q = (stream_df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
