@@ -1,4 +1,4 @@
-"""Best-first regression trees against a brute-force reference."""
+"""Best-first regression trees against a brute-force implementation."""
 
 import random
 
