@@ -204,32 +204,61 @@ def assemble_polygons(pdf: pd.DataFrame) -> list:
     return parts, len(shells), len(holes)
 
 
-def clip_area(ring: np.ndarray, xmin: float, ymin: float, xmax: float, ymax: float) -> float:
-    """Area of a closed ring clipped to a rectangle (Sutherland-Hodgman).
-
-    Clipping a concave ring against a convex window may leave zero-width
-    bridges, which carry no area, so the clipped area is exact."""
-    pts = ring[:-1] if len(ring) > 1 and np.all(ring[0] == ring[-1]) else ring
-    for axis, bound, keep_ge in ((0, xmin, True), (0, xmax, False), (1, ymin, True), (1, ymax, False)):
+def clip_band(pts: np.ndarray, axis: int, lo: float, hi: float) -> np.ndarray:
+    """Open ring (no repeated last vertex) clipped to lo <= coordinate <= hi
+    along one axis (two Sutherland-Hodgman passes, vectorised over edges)."""
+    for bound, keep_ge in ((lo, True), (hi, False)):
         if len(pts) == 0:
-            return 0.0
+            return pts
         nxt = np.roll(pts, -1, axis=0)
         cur_in = pts[:, axis] >= bound if keep_ge else pts[:, axis] <= bound
         nxt_in = nxt[:, axis] >= bound if keep_ge else nxt[:, axis] <= bound
-        out = []
-        for p, q, pi, qi in zip(pts, nxt, cur_in, nxt_in):
-            if pi:
-                out.append(p)
-            if pi != qi:
-                t = (bound - p[axis]) / (q[axis] - p[axis])
-                out.append(p + t * (q - p))
-        pts = np.asarray(out) if out else np.zeros((0, 2))
+        cross = cur_in != nxt_in
+        denom = np.where(cross, nxt[:, axis] - pts[:, axis], 1.0)
+        t = np.where(cross, (bound - pts[:, axis]) / denom, 0.0)
+        inter = pts + t[:, None] * (nxt - pts)
+        both = np.stack([pts, inter], axis=1).reshape(-1, 2)
+        keep = np.stack([cur_in, cross], axis=1).reshape(-1)
+        pts = both[keep]
+    return pts
+
+
+def _area(pts: np.ndarray) -> float:
     if len(pts) < 3:
         return 0.0
     x, y = pts[:, 0], pts[:, 1]
     return 0.5 * abs(float(np.sum(x * np.roll(y, -1) - np.roll(x, -1) * y)))
 
 
+def _open(ring: np.ndarray) -> np.ndarray:
+    return ring[:-1] if len(ring) > 1 and np.all(ring[0] == ring[-1]) else ring
+
+
+def clip_area(ring: np.ndarray, xmin: float, ymin: float, xmax: float, ymax: float) -> float:
+    """Area of a closed ring clipped to a rectangle. Clipping a concave ring
+    against a convex window may leave zero-width bridges, which carry no
+    area, so the clipped area is exact."""
+    return _area(clip_band(clip_band(_open(ring), 0, xmin, xmax), 1, ymin, ymax))
+
+
+def ring_grid_areas(ring: np.ndarray, x0: float, y0: float, size: float):
+    """(i, j, area) of a ring's overlap with every grid square it touches:
+    the ring is cut into column strips once, then each strip into cells."""
+    pts = _open(ring)
+    i0 = int(math.floor((pts[:, 0].min() - x0) / size))
+    i1 = int(math.floor((pts[:, 0].max() - x0) / size))
+    for i in range(i0, i1 + 1):
+        strip = clip_band(pts, 0, x0 + i * size, x0 + (i + 1) * size)
+        if len(strip) < 3:
+            continue
+        j0 = int(math.floor((strip[:, 1].min() - y0) / size))
+        j1 = int(math.floor((strip[:, 1].max() - y0) / size))
+        for j in range(j0, j1 + 1):
+            a = _area(clip_band(strip, 1, y0 + j * size, y0 + (j + 1) * size))
+            if a > 0:
+                yield i, j, a
+
+
 OVERLAP_SCHEMA = "catchment_id long, ix int, iy int, area_m2 double"
 
 
@@ -246,16 +275,8 @@ def ring_cell_areas(batches: Iterator[pd.DataFrame], x0: float, y0: float, size:
             if not np.all(a[0] == a[-1]):
                 a = np.vstack([a, a[:1]])
             sign = 1.0 if ring_idx == 0 else -1.0
-            i0 = int(math.floor((a[:, 0].min() - x0) / size))
-            i1 = int(math.floor((a[:, 0].max() - x0) / size))
-            j0 = int(math.floor((a[:, 1].min() - y0) / size))
-            j1 = int(math.floor((a[:, 1].max() - y0) / size))
-            for i in range(i0, i1 + 1):
-                for j in range(j0, j1 + 1):
-                    ar = clip_area(a, x0 + i * size, y0 + j * size, x0 + (i + 1) * size,
-                                   y0 + (j + 1) * size)
-                    if ar > 0:
-                        out.append((cid, i, j, sign * ar))
+            for i, j, ar in ring_grid_areas(a, x0, y0, size):
+                out.append((cid, i, j, sign * ar))
         yield pd.DataFrame(out, columns=["catchment_id", "ix", "iy", "area_m2"]).astype(
             {"catchment_id": "int64", "ix": "int32", "iy": "int32", "area_m2": "float64"})
 
