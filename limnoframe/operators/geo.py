@@ -3,6 +3,7 @@ table, cell dissolving, polygon-cell overlay and area weights."""
 
 from __future__ import annotations
 
+import logging
 import math
 from collections.abc import Iterator
 
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from ..session import cut_lineage, materialize, ship_package
 
+LOG = logging.getLogger(__name__)
+
 
 def nearest_outlet(flow: DataFrame, outlet_cells: DataFrame, max_rounds: int | None = None
                    ) -> DataFrame:
@@ -92,6 +95,9 @@ def upstream_membership(flow: DataFrame, outlets: DataFrame) -> DataFrame:
     outlet cell, nested catchments included. ``outlets``: (station_id, cell_id)."""
     oc = outlets.select(F.col("cell_id"))
     near = nearest_outlet(flow, oc)
+    n_loop = near.filter("in_loop").count()
+    if n_loop:
+        LOG.warning("%d flow cells drain into a loop without an outlet; they belong to no catchment", n_loop)
     closure = outlet_closure(flow, near)
     cell_outlets = (near.filter(F.col("outlet").isNotNull())
                     .select("cell_id", F.col("outlet").alias("o"))
