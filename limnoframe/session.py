@@ -44,8 +44,15 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     Used by iterative jobs so that plans do not grow with the number of rounds
     and lost executors do not force recomputation from the start.
     """
+    from pyspark import StorageLevel
+
     checkpoint_root(df.sparkSession)
-    return df.checkpoint(eager=True)
+    # Persisted first, so the checkpoint write reads the computed rows instead
+    # of evaluating the plan a second time.
+    cached = df.persist(StorageLevel.MEMORY_AND_DISK)
+    out = cached.checkpoint(eager=True)
+    cached.unpersist()
+    return out
 
 
 _SHIPPED: set[str] = set()
