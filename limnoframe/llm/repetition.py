@@ -8,7 +8,6 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from limnoframe.llm.blocks import Rolling, slices
 from limnoframe.session import read_table, ship_package
@@ -114,16 +113,23 @@ def _measure(texts: list[str]) -> dict[str, np.ndarray]:
     windows = np.where(length >= 8, 8, 0)
     lines = [[x for x in t.split("\n") if x.strip(_SPACES)] if "\n" in t else [] for t in texts]
     raw = [t.encode("utf-8", "surrogatepass") for t in texts]
-    return {"n_words": n_words, "word_chars": count(chars),
+    found = {
+            "n_words": n_words, "word_chars": count(chars),
             "n_symbols": np.array([len(b) - len(b.translate(None, _SYMBOLS)) for b in raw], np.int64),
             "n_dup_lines": np.array([len(x) - len(set(x)) for x in lines], np.int64),
             "n_repeat_words": count(_covered(windows, 8)),
             "repeat_chars": count(_covered(length, MIN_REPEAT) * chars),
             "longest_repeat": longest}
+    found["base_failed"] = ((n_words < MIN_WORDS)
+                            | (100 * found["n_repeat_words"] > round(100 * MAX_REPEAT_WORDS) * n_words))
+    found["kept"] = (~found["base_failed"] & (found["repeat_chars"] <= MAX_COVERED * found["word_chars"])
+                     & (longest <= MAX_LONGEST * n_words))
+    return found
 
 
-_COLUMNS = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "repeat_chars",
-            "longest_repeat"]
+_COLUMNS = {**dict.fromkeys(["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                             "repeat_chars", "longest_repeat"], "long"),
+            "base_failed": "boolean", "kept": "boolean"}
 
 
 def _measure_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,13 +154,21 @@ def repetition_rules(docs: DataFrame, key: str = "doc_id") -> DataFrame:
     """
     ship_package(docs.sparkSession)
     kind = docs.schema[key].dataType.simpleString()
-    found = docs.select(key, "text").mapInArrow(
-        _measure_batches, f"`{key}` {kind}, " + ", ".join(f"{c} long" for c in _COLUMNS))
-    failed = ((F.col("n_words") < MIN_WORDS)
-              | (100 * F.col("n_repeat_words") > int(100 * MAX_REPEAT_WORDS) * F.col("n_words")))
-    good = ((F.col("repeat_chars") <= MAX_COVERED * F.col("word_chars"))
-            & (F.col("longest_repeat") <= MAX_LONGEST * F.col("n_words")))
-    return found.withColumn("base_failed", failed).withColumn("kept", ~F.col("base_failed") & good)
+    return docs.select(key, "text").mapInArrow(
+        _measure_batches, f"`{key}` {kind}, " + ", ".join(f"{c} {t}" for c, t in _COLUMNS.items()))
+
+
+def drop_repetitive(docs: DataFrame) -> DataFrame:
+    """Keep the rows, as they are, whose ``text`` passes :func:`repetition_rules`."""
+    ship_package(docs.sparkSession)
+
+    def passing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = [t or "" for t in batch.column("text").to_pylist()]
+            for low, high in slices(texts):
+                yield batch.slice(low, high - low).filter(pa.array(_measure(texts[low:high])["kept"]))
+
+    return docs.mapInArrow(passing, docs.schema)
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
