@@ -26,13 +26,13 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
     """Keep one document, the one with the smallest id, of each group of equal or
     similar texts. Repeated rows count as one; rows without an id stay."""
     surplus = similar_documents(docs).where("doc_id <> class_id").select("doc_id").distinct()
-    return docs.join(settle(surplus, "surplus"), "doc_id", "left_anti").distinct()
+    return docs.join(settle(surplus, "surplus").hint("merge"), "doc_id", "left_anti").distinct()
 
 
 def benchmark_decontamination(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that contain a passage of the benchmark."""
     leaks = find_passages(docs, read_table(spark, sf_dir, "benchmark")).select("doc_id").distinct()
-    return docs.join(settle(leaks, "leaks"), "doc_id", "left_anti")
+    return docs.join(settle(leaks, "leaks").hint("merge"), "doc_id", "left_anti")
 
 
 def secret_scan(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

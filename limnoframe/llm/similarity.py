@@ -160,7 +160,9 @@ def similar_documents(docs: DataFrame, ngram: int = NGRAM, threshold: float = TH
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
               .select("root", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
                       F.col("node").alias("doc_id"), "part"))
-    links = settle(groups.join(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
+    # The texts are always shuffled to their groups: the list of groups grows with
+    # the data, so sending it to all tasks would only suit small tables.
+    links = settle(groups.hint("merge").join(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                                .where("text is not null"), "doc_id")
                    .select("root", "low", "high", "doc_id", "part", "text")
                    .repartition("root", "low", "high").sortWithinPartitions("root", "low", "high", "doc_id")
