@@ -71,9 +71,12 @@ def mask_above(c: str | Column, above: float) -> Column:
     return F.when(c > above, F.lit(None).cast("double")).otherwise(c)
 
 
-def classify_status(c: str | Column, bounds: Sequence[float]) -> Column:
-    """HG below the first bound, M below the second, else PB; NULL stays NULL."""
-    c = F.round(col_(c), BOUND_DECIMALS)
+def classify_status(c: str | Column, bounds: Sequence[float], derived: bool = True) -> Column:
+    """HG below the first bound, M below the second, else PB; NULL stays NULL.
+
+    Derived means are rounded first, as their last digits depend on the order of
+    summation; measured values are taken as they are."""
+    c = F.round(col_(c), BOUND_DECIMALS) if derived else col_(c)
     lo, hi = bounds
     return (F.when(c.isNull(), F.lit(None).cast("string"))
             .when(c < lo, F.lit("HG"))

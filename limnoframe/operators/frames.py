@@ -35,16 +35,6 @@ def time_slice(df: DataFrame, col: str, start: dt.date | None = None, end: dt.da
     return df.filter(cond)
 
 
-def season_slice(df: DataFrame, season_col: str, seasons: Sequence[str] | None) -> DataFrame:
-    """Rows of the given seasons, or all rows for ``None``."""
-    return df if not seasons else df.filter(F.col(season_col).isin(list(seasons)))
-
-
-def drop_incomplete(df: DataFrame, subset: Sequence[str] | None = None) -> DataFrame:
-    """Rows with no NULL in ``subset`` (all columns by default)."""
-    return df.dropna(how="any", subset=list(subset) if subset else None)
-
-
 def null_unsupported(c: str, sentinel: float | None = 0.0, requires: Sequence[str] = ()) -> F.Column:
     """NULL where a sum equals the sentinel for lack of data or where any of
     the required inputs is missing."""
@@ -63,22 +53,6 @@ def target_matrix(df: DataFrame, target: str, exclude_prefixes: Sequence[str] =
     return df.select(*cols).filter(F.col(target).isNotNull())
 
 
-def outer_align(keys: Sequence[str], *frames: DataFrame) -> DataFrame:
-    """Full outer join of several series on their keys (e.g. site and date)."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.join(f, list(keys), "full")
-    return out
-
-
-def spine_join(spine: DataFrame, keys: Sequence[str], *frames: DataFrame) -> DataFrame:
-    """Left-join each source to a calendar spine; rows off the spine are lost."""
-    out = spine
-    for f in frames:
-        out = out.join(f, list(keys), "left")
-    return out
-
-
 def calendar(bounds: DataFrame, keys: Sequence[str], start: str, end: str, out: str = "date") -> DataFrame:
     """Every day from ``start`` to ``end`` per key row, generated per row."""
     return bounds.select(*keys, F.explode(F.sequence(F.col(start), F.col(end))).alias(out))
@@ -92,14 +66,6 @@ def attach_annual(df: DataFrame, annual: DataFrame, keys: Sequence[str], date_co
     return (df.withColumn("_yr", F.year(date_col)).join(a, [*keys, "_yr"], "left").drop("_yr"))
 
 
-def append_slices(*frames: DataFrame) -> DataFrame:
-    """Stack frames by column name, keeping duplicates."""
-    out = frames[0]
-    for f in frames[1:]:
-        out = out.unionByName(f, allowMissingColumns=True)
-    return out
-
-
 def log_exp_features(df: DataFrame, log_cols: Sequence[str] = (), exp_cols: Sequence[str] = ()) -> DataFrame:
     """``ln_{c}`` (NULL for values <= 0) and ``exp_{c}`` columns."""
     return df.select("*", *[F.when(F.col(c) > 0, F.ln(c)).alias(f"ln_{c}") for c in log_cols],

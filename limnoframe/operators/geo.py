@@ -299,5 +299,7 @@ def polygon_cell_overlap(shapes: DataFrame, x0: float, y0: float, size: float) -
              .select("catchment_id", F.posexplode("polygons").alias("part_idx", "part"))
              .select("catchment_id", "part_idx", F.posexplode("part").alias("ring_idx", "ring")))
     areas = rings.mapInPandas(lambda it: ring_cell_areas(it, x0, y0, size), OVERLAP_SCHEMA)
-    return (areas.groupBy("catchment_id", "ix", "iy").agg(F.sum("area_m2").alias("area_m2"))
-            .filter(F.col("area_m2") > 1e-6))
+    # A square inside a hole has equal shell and hole areas, up to rounding.
+    return (areas.groupBy("catchment_id", "ix", "iy")
+            .agg(F.sum("area_m2").alias("area_m2"), F.sum(F.abs("area_m2")).alias("_gross"))
+            .filter(F.col("area_m2") > 1e-9 * F.col("_gross")).drop("_gross"))

@@ -70,13 +70,14 @@ def resample(df: DataFrame, keys: Sequence[str], day: str, value: str, freq: str
 
 def winter_total(df: DataFrame, keys: Sequence[str], day: str, value: str,
                  start_month: int = 11, end_month: int = 4,
-                 first_day_col: str | None = None) -> DataFrame:
+                 first_day_col: str | None = None, with_begun: bool = False) -> DataFrame:
     """Sum over the winter from ``start_month`` of the previous year to
     ``end_month``, labelled by the year in which it ends.
 
     One row per key and winter year from the year after the key's first day to
     the year of its last day. The total is NULL for a partial first winter (the
     key's first day after the winter's start) or when no value is present.
+    ``with_begun`` adds the winter that had begun by the last day.
     """
     keys = list(keys)
     m = F.month(day)
@@ -88,6 +89,8 @@ def winter_total(df: DataFrame, keys: Sequence[str], day: str, value: str,
             .groupBy(*keys, "winter_year")
             .agg(F.sum(value).alias("_sum"), F.count(value).alias("n_days")))
     y0, y1 = F.year("_first") + 1, F.year("_last")
+    if with_begun:
+        y1 = y1 + F.when(F.month("_last") >= start_month, 1).otherwise(0)
     span = F.when(y0 <= y1, F.sequence(y0, y1)).otherwise(F.array().cast("array<int>"))
     years = bounds.select(*keys, "_first", F.explode(span).alias("winter_year"))
     winter_start = F.make_date(F.col("winter_year") - 1, F.lit(start_month), F.lit(1))

@@ -77,16 +77,22 @@ def grow_levels(rows: DataFrame, tree_key: str, target: str, features: Sequence[
         mid = (F.col("x") + F.col("nx")) / 2
         # Adjacent floats can round the midpoint up to the upper value.
         thr = F.when(mid < F.col("nx"), mid).otherwise(F.col("x"))
-        scored = cand.filter(ok).select(tree_key, "node", "f", thr.alias("thr"),
-                                        sse.alias("child_sse"))
-        bw = Window.partitionBy(tree_key, "node").orderBy("child_sse", "f", "thr")
-        best = scored.withColumn("_r", F.row_number().over(bw)).filter(F.col("_r") == 1).drop("_r")
+        scored = cand.filter(ok).select(tree_key, "node", "f", thr.alias("thr"), sse.alias("child_sse"),
+                                        (F.col("sst") * 1e-12).alias("_noise"))
+        # Equal splits differ in their last digits: within that noise the earlier
+        # feature wins, then the smaller threshold.
+        lowest = F.min("child_sse").over(Window.partitionBy(tree_key, "node"))
+        bw = Window.partitionBy(tree_key, "node").orderBy("f", "thr")
+        best = (scored.withColumn("_low", lowest).filter(F.col("child_sse") <= F.col("_low") + F.col("_noise"))
+                .withColumn("_r", F.row_number().over(bw)).filter(F.col("_r") == 1)
+                .select(tree_key, "node", "f", "thr", "child_sse"))
         level = best.collect()
         if not level:
             break
         splits.extend({"tree": r[tree_key], "node": r["node"], "f": r["f"], "thr": r["thr"],
                        "child_sse": r["child_sse"]} for r in level)
-        bdf = best.select(tree_key, "node", "f", "thr")
+        # One row per node: the splits just found, not the search again.
+        bdf = rows.sparkSession.createDataFrame(level, best.schema).drop("child_sse")
         x_of = long.select(tree_key, "row_id", "f", "x")
         assign = materialize(
             assign.join(bdf, [tree_key, "node"])

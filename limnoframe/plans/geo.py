@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, LongType, StructField, StructType)
 
 from ..functions.expressions import KELVIN_OFFSET
-from ..functions.geometry import lonlat_to_utm33, polygons_area, signed_ring_area_sql, utm33_to_lonlat
+from ..functions.geometry import lonlat_to_utm33, polygons_area, close_ring_sql, signed_ring_area_sql, utm33_to_lonlat
 from ..operators.geo import (assemble_polygons, cell_edges, polygon_cell_overlap,
                              upstream_membership)
 from ..session import read_table, ship_package
@@ -211,51 +211,31 @@ def catchments_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     """GeoJSON Feature per register catchment in degrees (EPSG:4326), shells
     clockwise and holes counter-clockwise, other columns as properties.
 
-    ``write_feature_collection`` streams these rows into one FeatureCollection."""
+    Rings are closed. A catchment without polygons has a null geometry."""
     shapes = read_table(spark, data_dir, "catchment_shapes")
     st = read_table(spark, data_dir, "monitoring_stations").select("station_id", "station_name")
     area = signed_ring_area_sql("r")
-    # Orient rings (shell clockwise = negative area), then project vertices.
+    # Orient rings: shells clockwise, so with a negative area.
     oriented = F.expr(
-        "transform(polygons, p -> transform(p, (r, k) -> "
-        f"IF((k = 0 AND {area} > 0) OR (k > 0 AND {area} < 0), reverse(r), r)))")
-    lon, lat = utm33_to_lonlat(F.col("v.x"), F.col("v.y"))
-    exploded = (shapes.filter(F.col("polygons").isNotNull())
-                .select("catchment_id", "station_id", "catchment_name", "updated_at",
-                        F.posexplode(oriented).alias("pi", "part"))
-                .select("*", F.posexplode("part").alias("ri", "ring"))
-                .select("*", F.posexplode("ring").alias("vi", "v")))
-    coords = (exploded.select("catchment_id", "pi", "ri", "vi", F.array(lon, lat).alias("c"))
-              .groupBy("catchment_id", "pi", "ri")
-              .agg(F.sort_array(F.collect_list(F.struct("vi", "c"))).alias("_v"))
-              .select("catchment_id", "pi", "ri", F.col("_v.c").alias("ring"))
-              .groupBy("catchment_id", "pi")
-              .agg(F.sort_array(F.collect_list(F.struct("ri", "ring"))).alias("_r"))
-              .select("catchment_id", "pi", F.col("_r.ring").alias("part"))
-              .groupBy("catchment_id")
-              .agg(F.sort_array(F.collect_list(F.struct("pi", "part"))).alias("_p"))
-              .select("catchment_id", F.col("_p.part").alias("coordinates")))
+        f"transform(polygons, p -> transform(p, (r, k) -> IF((k = 0 AND {area} > 0) OR (k > 0 AND {area} < 0), "
+        f"reverse({close_ring_sql('r')}), {close_ring_sql('r')})))")
+    degrees = lambda v: F.array(*utm33_to_lonlat(v["x"], v["y"]))
+    coords = F.transform(oriented, lambda p: F.transform(p, lambda r: F.transform(r, degrees)))
     props = shapes.join(st, "station_id", "left").select(
         "catchment_id", "station_id", "catchment_name", "station_name",
-        F.date_format("updated_at", "yyyy-MM-dd'T'HH:mm:ssXXX").alias("updated_at"))
+        F.date_format("updated_at", "yyyy-MM-dd'T'HH:mm:ssXXX").alias("updated_at"), coords.alias("coordinates"))
     feature = F.to_json(F.struct(
         F.lit("Feature").alias("type"),
-        F.struct(F.lit("MultiPolygon").alias("type"), F.col("coordinates")).alias("geometry"),
+        F.when(F.col("coordinates").isNotNull(),
+               F.struct(F.lit("MultiPolygon").alias("type"), F.col("coordinates"))).alias("geometry"),
         F.struct("catchment_id", "station_id", "catchment_name", "station_name", "updated_at")
-        .alias("properties")))
-    return props.join(coords, "catchment_id").select("catchment_id", feature.alias("feature"))
-
-
-def write_feature_collection(features: DataFrame, path: str) -> str:
-    """Stream Feature rows into one FeatureCollection file, partition by
-    partition, without holding the collection in memory."""
-    with open(path, "w", encoding="utf-8") as fh:
-        fh.write('{"type":"FeatureCollection","features":[')
-        first = True
-        for row in features.select("feature").toLocalIterator():
-            fh.write(("" if first else ",") + row["feature"])
-            first = False
-        fh.write("]}")
+        .alias("properties")), {"ignoreNullFields": "false"})
+    return props.select("catchment_id", feature.alias("feature"))
+
+
+def write_features(features: DataFrame, path: str) -> str:
+    """Write Feature rows as a folder of newline-delimited GeoJSON, in parallel."""
+    features.select("feature").write.text(path)
     return path
 
 

@@ -45,7 +45,7 @@ def lake_season_features(spark: SparkSession, data_dir: str) -> DataFrame:
 def lake_winter_pptn(spark: SparkSession, data_dir: str) -> DataFrame:
     """November-April pooled precipitation per lake and winter-end year."""
     panel = common.lake_daily_panel(spark, data_dir)
-    return (winter_total(panel, ["lake_id"], "day", "pptn", 11, 4)
+    return (winter_total(panel, ["lake_id"], "day", "pptn", 11, 4, with_begun=True)
             .select("lake_id", F.col("winter_year").alias("year"),
                     F.col("value").alias("winter_pptn")))
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import math
+from itertools import combinations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -135,9 +136,11 @@ def hill_climb(rows: DataFrame, nodes, levels, score_kind="bic", log=None):
         best = None
         for kind, a, b, new in moves:
             s = sum(score_of(n, p) for n, p in parents_of(nodes, new).items())
-            key = (-(s - current), order[kind], a, b)
-            if s - current > 1e-9 and (best is None or key < best[0]):
-                best = (key, new, s)
+            # Equal gains differ in their last digits; the order of moves decides.
+            if s - current > 1e-9:
+                key = (order[kind], a, b)
+                if best is None or s > best[2] + 1e-9 or (s > best[2] - 1e-9 and key < best[0]):
+                    best = (key, new, max(s, best[2]) if best and s > best[2] - 1e-9 else s)
         if best is None:
             return arcs
         arcs = best[1]
@@ -156,7 +159,8 @@ def learn_hill_climb(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _g2_tests(rows, tests):
-    """G2 statistic and p-value for many (x, y, Z) tests, counts from one job."""
+    """(p-value, negative G2) of many (x, y, Z) tests, counts from one job. The
+    statistic ranks strong links whose p-values all round to 0."""
     fams = {}
     for x, y, z in tests:
         zs = sorted(z)
@@ -178,14 +182,14 @@ def _g2_tests(rows, tests):
         g2 = 2 * sum(n * math.log(n * nz[zk] / (nxz[(xs, zk)] * nyz[(ys, zk)]))
                      for (xs, ys, zk), n in nxyz.items() if n > 0)
         dfree = (len(LEVELS[x]) - 1) * (len(LEVELS[y]) - 1) * math.prod(len(LEVELS[v]) for v in z)
-        out[(x, y, tuple(sorted(z)))] = chi2_sf(g2, max(dfree, 1))
+        out[(x, y, tuple(sorted(z)))] = (chi2_sf(g2, max(dfree, 1)), -g2)
     return out
 
 
 def learn_iamb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Markov blankets by incremental association (grow, then shrink) with G2
     conditional-independence tests at the 0.05 level; nodes in each other's
-    blanket are linked (arcs left undirected)."""
+    blanket are linked unless a subset of it separates them (arcs left undirected)."""
     rows = cut_lineage(_complete(_labels(spark, data_dir)))
     mb = {}
     for x in LAKE_NODES:
@@ -196,7 +200,7 @@ def learn_iamb(spark: SparkSession, data_dir: str) -> DataFrame:
                 break
             pv = _g2_tests(rows, [(x, y, blanket) for y in cands])
             y, p = min(((y, pv[(x, y, tuple(sorted(blanket)))]) for y in cands), key=lambda t: (t[1], t[0]))
-            if p >= IAMB_ALPHA:
+            if p[0] >= IAMB_ALPHA:
                 break
             blanket.append(y)
         changed = True
@@ -205,12 +209,18 @@ def learn_iamb(spark: SparkSession, data_dir: str) -> DataFrame:
             pv = _g2_tests(rows, [(x, y, [v for v in blanket if v != y]) for y in blanket])
             for y in sorted(blanket):
                 rest = tuple(sorted(v for v in blanket if v != y))
-                if pv[(x, y, rest)] >= IAMB_ALPHA:
+                if pv[(x, y, rest)][0] >= IAMB_ALPHA:
                     blanket.remove(y)
                     changed = True
                     break
         mb[x] = set(blanket)
-    edges = sorted({tuple(sorted((a, b))) for a in LAKE_NODES for b in mb[a] if a in mb[b]})
+    pairs = sorted({tuple(sorted((a, b))) for a in LAKE_NODES for b in mb[a] if a in mb[b]})
+    # Parents of a common child are in each other's blanket as well. Some subset
+    # of the smaller blanket makes them independent; no subset does for neighbours.
+    tests = [(a, b, list(z)) for a, b in pairs for rest in [min(mb[a] - {b}, mb[b] - {a}, key=len)]
+             for n in range(len(rest) + 1) for z in combinations(sorted(rest), n)]
+    apart = {(x, y) for (x, y, _), (p, _) in (_g2_tests(rows, tests) if tests else {}).items() if p >= IAMB_ALPHA}
+    edges = [pair for pair in pairs if pair not in apart]
     return spark.createDataFrame([(a, b, False) for a, b in edges],
                                  "from_node string, to_node string, directed boolean")
 

@@ -32,9 +32,9 @@ def lake_status_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Status class of each chem and cyanobacteria sample."""
     s = common.samples(spark, data_dir).filter(F.col("source").isin("chem", "cyano"))
     return s.select("station_id", "source", "sample_date",
-                    classify_status("tp", STATUS_BOUNDS["tp"]).alias("tp_status"),
-                    classify_status("chla", STATUS_BOUNDS["chla"]).alias("chla_status"),
-                    classify_status("cyano_mm3_l", STATUS_BOUNDS["cyano"]).alias("cyano_status"))
+                    classify_status("tp", STATUS_BOUNDS["tp"], derived=False).alias("tp_status"),
+                    classify_status("chla", STATUS_BOUNDS["chla"], derived=False).alias("chla_status"),
+                    classify_status("cyano_mm3_l", STATUS_BOUNDS["cyano"], derived=False).alias("cyano_status"))
 
 
 def splice_colour(spark: SparkSession, data_dir: str) -> DataFrame:

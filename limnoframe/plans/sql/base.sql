@@ -119,7 +119,7 @@ lake_first_weather AS (SELECT lake_id, min(day) AS first_day, max(day) AS last_d
 lake_winter AS (
   SELECT y.lake_id, y.yr AS year,
          CASE WHEN f.first_day <= make_date(y.yr - 1, 11, 1) THEN sum(p.pptn) END AS winter_pptn
-  FROM (SELECT lake_id, unnest(generate_series(year(first_day) + 1, year(last_day))) AS yr
+  FROM (SELECT lake_id, unnest(generate_series(year(first_day) + 1, year(last_day) + CASE WHEN month(last_day) >= 11 THEN 1 ELSE 0 END)) AS yr
         FROM lake_first_weather) y
   JOIN lake_first_weather f ON f.lake_id = y.lake_id
   LEFT JOIN panel p ON p.lake_id = y.lake_id

@@ -29,12 +29,14 @@ def resolve(base, href) -> F.Column:
     raw = (F.when(href.rlike(r"^[a-zA-Z][a-zA-Z0-9+.-]*://"), href)
            .when(href.startswith("/"), F.concat(origin, href))
            .otherwise(F.concat(base_dir, href)))
-    path_start = F.length(origin) + 1
-    # Remove ./ segments and collapse dir/../ pairs (a few passes cover real depths).
-    out = F.regexp_replace(raw, r"/\./", "/")
-    for _ in range(4):
-        out = F.regexp_replace(out, r"/(?!\.\./)[^/]+/\.\./", "/")
-    return out
+    root = F.regexp_extract(raw, r"^([a-zA-Z][a-zA-Z0-9+.-]*://[^/?#]*)", 1)
+    path = F.regexp_extract(F.substr(raw, F.length(root) + 1), r"^/?([^?#]*)", 1)
+    query = F.regexp_extract(raw, r"([?#].*)$", 1)
+    # Walk the segments: ".." takes back the one before, "." nothing.
+    kept = F.aggregate(F.split(path, "/"), F.array().cast("array<string>"), lambda done, part: (
+        F.when(part == "..", F.slice(done, 1, F.greatest(F.size(done) - 1, F.lit(0))))
+        .when(part == ".", done).otherwise(F.array_append(done, part))))
+    return F.concat(root, F.lit("/"), F.array_join(kept, "/"), query)
 
 
 def extract_links(pages: DataFrame) -> DataFrame:

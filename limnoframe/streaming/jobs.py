@@ -82,35 +82,26 @@ def stream_lake_status_alerts(spark: SparkSession, landing: str, work_dir: str,
     """Alerts when a lake's phosphorus status class changes between
     consecutive samples, from a stream of lab result files.
 
-    Each batch upserts clean chem samples into a table partitioned by lake and
-    recomputes the alerts of the lakes it touched, so late or revised samples
-    revise earlier alerts."""
+    Each batch upserts clean chem samples into a table partitioned by lake. The
+    alerts are derived from that table, so a late or revised sample also changes
+    or clears the alerts that earlier samples had raised."""
     schema = spark.read.parquet(landing).schema
     src = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
     samples = KeyedTable(spark, os.path.join(work_dir, "chem_samples"),
                          ["station_id", "source", "sample_date"], "loaded_at", "lake", SAMPLE_COLUMNS)
-    alerts_dir = os.path.join(work_dir, "alerts")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         clean = clean_lake_samples(batch.drop(*[c for c in batch.columns if c.startswith("load_")]))
-        chem = clean.filter(F.col("source") == "chem").withColumn("lake", F.col("station_id"))
-        samples.upsert(chem)
-        touched = chem.select("lake").distinct()
-        stored = spark.read.parquet(samples.path).join(touched, "lake", "left_semi")
-        alerts = status_changes(stored).withColumn("lake", F.col("lake_id"))
-        from ..session import cut_lineage
-        alerts = cut_lineage(alerts)
-        (alerts.repartition("lake").write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("lake").parquet(alerts_dir))
+        samples.upsert(clean.filter(F.col("source") == "chem").withColumn("lake", F.col("station_id")))
     _run(src, handle, os.path.join(work_dir, "checkpoint_alerts"))
-    return spark.read.parquet(alerts_dir).select("lake_id", "sample_date", "prev_status", "status", "tp")
+    return status_changes(samples.read())
 
 
 def status_changes(chem: DataFrame) -> DataFrame:
     """Samples whose phosphorus status differs from the lake's previous one."""
     s = chem.filter(F.col("tp").isNotNull()).select(
         F.col("station_id").alias("lake_id"), "sample_date", "tp",
-        classify_status("tp", STATUS_BOUNDS["tp"]).alias("status"))
+        classify_status("tp", STATUS_BOUNDS["tp"], derived=False).alias("status"))
     w = Window.partitionBy("lake_id").orderBy("sample_date")
     s = s.withColumn("prev_status", F.lag("status").over(w))
     return (s.filter(F.col("prev_status").isNotNull() & (F.col("prev_status") != F.col("status")))

@@ -82,15 +82,18 @@ def test_geojson_features_in_degrees_with_clockwise_shells(spark, data_root):
     import os
     import tempfile
 
-    from limnoframe.plans.geo import catchments_geojson, write_feature_collection
+    from limnoframe.plans.geo import catchments_geojson, write_features
     feats = catchments_geojson(spark, os.path.join(data_root, "sf0.01"))
-    path = write_feature_collection(feats, os.path.join(tempfile.mkdtemp(prefix="geojson-"), "c.geojson"))
-    doc = json.load(open(path))
-    assert doc["type"] == "FeatureCollection" and doc["features"]
-    for f in doc["features"]:
+    path = write_features(feats, os.path.join(tempfile.mkdtemp(prefix="geojson-"), "features"))
+    docs = [json.loads(r["value"]) for r in spark.read.text(path).collect()]
+    assert len(docs) == spark.read.parquet(os.path.join(data_root, "sf0.01", "catchment_shapes.parquet")).count()
+    for f in docs:
+        if f["geometry"] is None:
+            continue
         for part in f["geometry"]["coordinates"]:
             for k, ring in enumerate(part):
                 a = np.array(ring)
+                assert ring[0] == ring[-1]
                 assert (np.abs(a[:, 0]) <= 180).all() and (np.abs(a[:, 1]) <= 90).all()
                 signed = 0.5 * np.sum(a[:-1, 0] * a[1:, 1] - a[1:, 0] * a[:-1, 1])
                 assert (signed < 0) if k == 0 else (signed > 0)
