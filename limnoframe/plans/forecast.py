@@ -257,10 +257,11 @@ def _forecast_group(spec: TrendSpec, future: int = FUTURE_MONTHS, with_cap: bool
         ds = pdf["ds"].to_numpy().astype("datetime64[D]")
         y = pdf["y"].to_numpy(float)
         cols = ["lake_id", "ds", "y", "yhat"] + (["cap"] if with_cap else [])
-        if len(y) < 2:
+        known = ~np.isnan(y)
+        if known.sum() < 2:
             return pd.DataFrame(columns=cols)
-        cap = float(y.max())
-        fit = fit_trend_model(ds, y, spec, cap=cap)
+        cap = float(y[known].max())
+        fit = fit_trend_model(ds[known], y[known], spec, cap=cap)
         fut = month_ends_after(ds.max().astype("datetime64[M]").astype("datetime64[D]"), future) if future else []
         all_ds = np.concatenate([ds, np.asarray(fut, dtype="datetime64[D]")])
         yhat = predict_components(fit, all_ds)["yhat"]
@@ -275,7 +276,8 @@ def _forecast_group(spec: TrendSpec, future: int = FUTURE_MONTHS, with_cap: bool
 
 def _fit_series(spark, data_dir, spec, with_cap=False):
     ship_package(spark)
-    s = chla_series(spark, data_dir).select("lake_id", "ds", "y")
+    # Months without chlorophyll are not fitted but predicted like the others.
+    s = _monthly(spark, data_dir).select("lake_id", F.col("month_end").alias("ds"), F.col("chla").alias("y"))
     schema = FORECAST_SCHEMA + (", cap double" if with_cap else "")
     return s.groupBy("lake_id").applyInPandas(_forecast_group(spec, with_cap=with_cap), schema)
 

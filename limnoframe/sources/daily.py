@@ -70,13 +70,12 @@ def delivery_report(daily_values: DataFrame, clean: DataFrame) -> DataFrame:
 
 
 def ingest_daily_values(daily_values: DataFrame, series_info: DataFrame, out_dir: str):
-    """Write the clean daily table partitioned by variable and return the report."""
+    """Write the clean daily table by variable; return it as stored, and the report."""
     clean = clean_daily_values(daily_values, series_info)
     path = write_table(clean, f"{out_dir}/daily_clean", partition_by=["variable"])
     spark = daily_values.sparkSession
-    written = spark.read.parquet(path)
-    report = delivery_report(daily_values, written)
-    return path, report
+    written = spark.read.schema(clean.schema).parquet(path).select(*clean.columns)
+    return written, delivery_report(daily_values, written)
 
 
 def station_daily_series(clean: DataFrame) -> DataFrame:
