@@ -3,7 +3,7 @@ tables that feed the forests, trees and networks."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import STATUS_BOUNDS, classify_status, growing_season, threshold_flag
@@ -11,9 +11,12 @@ from ..operators.periods import period_end
 from ..operators.windows import lag_lead, trailing
 from . import common
 from .lake import lake_winter_pptn
+from .samples import previous_summer
 
 MONTHLY_SUMS = ["pptn", "rain_days", "intense_days", "subzero_days"]
 MONTHLY_MEANS = ["chla", "tp", "colour", "cyano_mm3_l", "temp", "wind", "q"]
+#: Measures that must not explain a target, as they follow from it.
+EXCLUDED = {"tp": ("chla", "colour", "cyano"), "chla": ("cyano",), "colour": ("chla", "cyano"), "cyano": ()}
 TARGETS = {"chla": "chla", "tp": "tp", "cyano": "cyano_mm3_l", "colour": "colour"}
 
 
@@ -75,3 +78,30 @@ def seasonal_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
             .agg(*[F.avg(F.when(grow, F.col(c))).alias(f"{c}_prev_growing")
                    for c in ("tp", "chla", "colour", "cyano_mm3_l")]))
     return wide.join(prev, ["lake_id", "_y"], "left").drop("_y")
+
+
+def monthly_target_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One monthly modelling matrix per target: measures, their month before, last
+    summer's means and trailing weather. What must not explain the target, and its
+    own current value, is NULL. Rows without the target are left out."""
+    m = common.lake_monthly(spark, data_dir).withColumnRenamed("cyano_mm3_l", "cyano")
+    measures = ["tp", "chla", "colour", "cyano", "temp", "wind", "pptn", "q"]
+    k, before = ["lake_id"], Window.partitionBy("lake_id").orderBy("month_end")
+    wide = m.select(
+        "lake_id", "month_end", *measures, *(F.lag(c).over(before).alias(f"{c}_lag1") for c in measures),
+        *(trailing(k, "month_end", "pptn", n, "sum").alias(f"pptn_prev_{n}") for n in range(2, 7)),
+        *(trailing(k, "month_end", "temp", n, "mean").alias(f"temp_prev_{n}") for n in (2, 3)))
+    summer = previous_summer(spark, data_dir).select(
+        "lake_id", F.col("year").alias("_year"), *(F.col(f"{c}_prev").alias(f"{c}_summer") for c in ("tp", "chla", "colour")))
+    wide = wide.withColumn("_year", F.year("month_end")).join(summer, ["lake_id", "_year"], "left")
+    rows = wide.withColumn("_t", F.explode(F.array(*(
+        F.struct(F.lit(t).alias("target"), F.col(t).alias("y")) for t in EXCLUDED)))).where("_t.y is not null")
+
+    def feature(name: str) -> F.Column:
+        family = name.removesuffix("_lag1").removesuffix("_summer")
+        hidden = [t for t, out in EXCLUDED.items() if family in out or t == name]
+        return F.when(~F.col("_t.target").isin(hidden), F.col(name)).alias(name) if hidden else F.col(name)
+
+    names = [*measures, *(f"{c}_lag1" for c in measures), *(f"{c}_summer" for c in ("tp", "chla", "colour")),
+             *(f"pptn_prev_{n}" for n in range(2, 7)), "temp_prev_2", "temp_prev_3"]
+    return rows.select("_t.target", "lake_id", "month_end", "_t.y", *map(feature, names))

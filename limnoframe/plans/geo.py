@@ -207,6 +207,24 @@ def catchment_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("_covered") / F.col("_total")).alias("coverage")))
 
 
+def catchment_weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Share of each catchment's area with grid data, for every variable and day of
+    the grid's time span; ``poor`` marks shares under 90 %."""
+    grid = read_table(spark, data_dir, "grid_values")
+    span = grid.agg(F.min("day").alias("first"), F.max("day").alias("last"))
+    areas = (read_table(spark, data_dir, "catchment_shapes")
+             .select("catchment_id", polygons_area("polygons").alias("area")).where("area > 0"))
+    days = (areas.join(F.broadcast(span), F.lit(True))
+            .select("catchment_id", "area", F.explode(F.sequence("first", "last")).alias("day"))
+            .withColumn("variable", F.explode(F.array(F.lit("RR"), F.lit("TG")))))
+    covered = (ingest_grid_values(spark, data_dir).where("value is not null")
+               .join(catchment_cell_weights(spark, data_dir), ["ix", "iy"])
+               .groupBy("catchment_id", "variable", "day").agg(F.sum("area_m2").alias("covered")))
+    share = F.least(F.coalesce(F.col("covered") / F.col("area"), F.lit(0.0)), F.lit(1.0))
+    return (days.join(covered, ["catchment_id", "variable", "day"], "left")
+            .select("catchment_id", "variable", "day", share.alias("coverage"), (share < 0.9 - 1e-9).alias("poor")))
+
+
 def catchments_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     """GeoJSON Feature per register catchment in degrees (EPSG:4326), shells
     clockwise and holes counter-clockwise, other columns as properties.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import new_work_dir, read_table
 from ..sources import daily, samples as sample_source, stations as station_source
 from ..sources.sinks import write_table
-from . import forecast, geo, lake, models
+from . import features, forecast, geo, lake, models
 
 
 def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -90,3 +90,8 @@ def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     found = publish(models.forest_importance(spark, data_dir), os.path.join(out, "all"))
     write_table(models.top_features(found), os.path.join(out, "top"))
     return found
+
+
+def monthly_target_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly modelling matrices, stored by target."""
+    return publish(features.monthly_target_matrices(spark, data_dir), new_work_dir(spark, "targets"), ["target"])
