@@ -113,6 +113,36 @@ def flow_loops(flow: DataFrame) -> DataFrame:
     return near.filter("in_loop").select("cell_id")
 
 
+def loop_report(flow: DataFrame) -> DataFrame:
+    """For every cell whose water never reaches an end: ``loop_id``, the smallest
+    cell of the loop it runs into, ``loop_cells`` and ``steps_to_loop``.
+
+    Pointers double their reach each round. Once they reach as far as there are
+    such cells, all of them point into loops and have passed every cell of theirs.
+    """
+    stuck = cut_lineage(flow.select("cell_id", "downstream_id").join(flow_loops(flow), "cell_id", "left_semi"))
+    rounds = math.ceil(math.log2(max(stuck.count(), 2))) + 1
+
+    def follow(state: DataFrame, merge: F.Column) -> DataFrame:
+        for r in range(1, rounds + 1):
+            ahead = state.select(F.col("cell_id").alias("ptr"), F.col("ptr").alias("_ptr"), F.col("v").alias("_v"))
+            state = materialize(state.join(ahead, "ptr").select("cell_id", F.col("_ptr").alias("ptr"), merge.alias("v")),
+                                r, state)
+        return state
+
+    passed = follow(stuck.select("cell_id", F.col("downstream_id").alias("ptr"), F.col("cell_id").alias("v")),
+                    F.least("v", "_v"))
+    loops = cut_lineage(passed.join(passed.select(F.col("ptr").alias("cell_id")).distinct(), "cell_id", "left_semi")
+                        .select("cell_id", F.col("v").alias("loop_id")))
+    inside = loops.select("cell_id", F.lit(True).alias("_in"))
+    steps = follow(stuck.join(inside, "cell_id", "left").select(
+        "cell_id", F.when(F.col("_in"), F.col("cell_id")).otherwise(F.col("downstream_id")).alias("ptr"),
+        F.when(F.col("_in"), 0).otherwise(1).cast("long").alias("v")), F.col("v") + F.col("_v"))
+    sizes = loops.groupBy("loop_id").agg(F.count(F.lit(1)).alias("loop_cells"))
+    return (steps.join(loops.select(F.col("cell_id").alias("ptr"), "loop_id"), "ptr").join(sizes, "loop_id")
+            .select("cell_id", "loop_id", "loop_cells", F.col("v").alias("steps_to_loop")))
+
+
 def cell_edges(cells: DataFrame, keys: list[str], size: float) -> DataFrame:
     """Boundary edges of the union of square cells per key.
 

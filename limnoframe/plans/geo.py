@@ -8,7 +8,7 @@ from pyspark.sql.types import (ArrayType, DoubleType, LongType, StructField, Str
 
 from ..functions.expressions import KELVIN_OFFSET
 from ..functions.geometry import lonlat_to_utm33, polygons_area, close_ring_sql, signed_ring_area_sql, utm33_to_lonlat
-from ..operators.geo import (assemble_polygons, cell_edges, polygon_cell_overlap,
+from ..operators.geo import (assemble_polygons, cell_edges, loop_report, polygon_cell_overlap,
                              upstream_membership)
 from ..session import read_table, ship_package
 from ..sources.grid import clean_grid_values
@@ -207,6 +207,11 @@ def catchment_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
                     (F.col("_covered") / F.col("_total")).alias("coverage")))
 
 
+def flow_loop_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Flow cells that drain into a loop instead of an end, to repair the flow table."""
+    return loop_report(read_table(spark, data_dir, "flow_links"))
+
+
 def catchment_weather_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of each catchment's area with grid data, for every variable and day of
     the grid's time span; ``poor`` marks shares under 90 %."""
