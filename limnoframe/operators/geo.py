@@ -168,7 +168,7 @@ def cell_edges(cells: DataFrame, keys: list[str], size: float) -> DataFrame:
 def chain_rings(edges: pd.DataFrame) -> list[list[tuple[float, float]]]:
     """Chain directed boundary edges into closed rings, turning left first at
     vertices where several edges leave (so parts touching at a corner stay
-    separate)."""
+    separate); a ring that touches itself is split there."""
     out_edges: dict[tuple, list[int]] = {}
     x0, y0, x1, y1 = (edges[c].to_numpy() for c in ("x0", "y0", "x1", "y1"))
     for i in range(len(edges)):
@@ -196,8 +196,25 @@ def chain_rings(edges: pd.DataFrame) -> list[list[tuple[float, float]]]:
                 return -math.atan2(cross, dot)
             i = min(cands, key=turn)
             ring.append((vx, vy))
-        ring.append(ring[0])
-        rings.append(ring)
+        rings += split_ring(ring)
+    return rings
+
+
+def split_ring(ring: list[tuple[float, float]]) -> list[list[tuple[float, float]]]:
+    """Closed rings without repeated corners from an open one that may touch
+    itself: holes that meet each other or the outside at a corner are holes of
+    their own."""
+    rings, path, at = [], [], {}
+    for corner in [*ring, ring[0]]:
+        if corner in at:
+            loop = path[at[corner]:]
+            rings.append([*loop, corner])
+            for c in loop[1:]:
+                del at[c]
+            path = path[:at[corner] + 1]
+        else:
+            at[corner] = len(path)
+            path.append(corner)
     return rings
 
 
@@ -217,7 +234,8 @@ def point_in_ring(px: float, py: float, ring) -> bool:
 
 
 def assemble_polygons(pdf: pd.DataFrame) -> list:
-    """Rings of one key to polygons (shell, then holes inside it)."""
+    """Rings of one key to polygons (shell, then holes inside it), with the number of
+    parts and of bounded regions outside them."""
     rings = chain_rings(pdf)
     shells = [r for r in rings if ring_signed_area(r) > 0]
     holes = [r for r in rings if ring_signed_area(r) < 0]
@@ -237,7 +255,27 @@ def assemble_polygons(pdf: pd.DataFrame) -> list:
                 best = k
         if best is not None:
             parts[best].append(h)
-    return parts, len(shells), len(holes)
+    return parts, len(shells), count_gaps(rings, len(shells))
+
+
+def count_gaps(rings: list, n_shells: int) -> int:
+    """Bounded regions outside the cells. Several parts that touch at corners can
+    enclose one together, which is a hole of none of them, so they are counted by
+    Euler's formula: the boundary's faces are the parts, these regions and the
+    outside."""
+    group = list(range(len(rings)))
+
+    def root(i: int) -> int:
+        while group[i] != i:
+            group[i] = i = group[group[i]]
+        return i
+
+    owner: dict[tuple[float, float], int] = {}
+    for i, ring in enumerate(rings):
+        for corner in ring:
+            group[root(i)] = root(owner.setdefault(corner, i))
+    n_groups = sum(root(i) == i for i in range(len(rings)))
+    return sum(len(r) - 1 for r in rings) - len(owner) + n_groups - n_shells
 
 
 def clip_band(pts: np.ndarray, axis: int, lo: float, hi: float) -> np.ndarray:

@@ -67,6 +67,37 @@ def test_dissolve_counts_parts_and_holes(spark):
     assert sorted(len(p) for p in parts) == [1, 2]
 
 
+def _groups(cells):
+    """Edge-connected groups of grid cells."""
+    left, groups = set(cells), []
+    while left:
+        todo, own = [left.pop()], []
+        while todo:
+            x, y = todo.pop()
+            own.append((x, y))
+            for c in ((x + 1, y), (x - 1, y), (x, y + 1), (x, y - 1)):
+                if c in left:
+                    left.remove(c)
+                    todo.append(c)
+        groups.append(own)
+    return groups
+
+
+def test_holes_that_touch_count_as_flood_fill_does(spark):
+    rng = np.random.default_rng(2)
+    rows, want = [], {}
+    for k in range(60):
+        cells = {(x, y) for x in range(6) for y in range(6) if rng.random() < 0.65}
+        rows += [(k, x * 100.0 + 50, y * 100.0 + 50) for x, y in cells]
+        around = {(x, y) for x in range(-1, 7) for y in range(-1, 7)} - cells
+        want[k] = (len(_groups(cells)), len(_groups(around)) - 1, len(cells) * 1e4)
+    edges = cell_edges(spark.createDataFrame(rows, "k long, x double, y double"), ["k"], 100.0).toPandas()
+    for k, own in edges.groupby("k"):
+        parts, n_shells, n_holes = assemble_polygons(own)
+        area = sum(shell_area(ring[:-1]) * (1 if i == 0 else -1) for p in parts for i, ring in enumerate(p))
+        assert (n_shells, n_holes, area) == want[k]
+
+
 def test_projection_round_trip(spark):
     df = spark.createDataFrame([(10.7, 59.0), (15.0, 60.0), (12.3, 58.1)], "lon double, lat double")
     x, y = lonlat_to_utm33(F.col("lon"), F.col("lat"))
