@@ -84,7 +84,8 @@ def fit_trend_model(ds: np.ndarray, y: np.ndarray, spec: TrendSpec,
     sd = np.where(sd > 0, sd, 1.0)
     zr = (regs - mu) / sd if regs.shape[1] else regs
     if regs.shape[1]:
-        zr[:, regs.std(axis=0) == 0] = 0.0
+        # A constant column can have a deviation just above 0.
+        zr[:, regs.max(axis=0) == regs.min(axis=0)] = 0.0
     cps = changepoints(t, spec.n_changepoints, spec.changepoint_range)
     trend, seas = _design(t, days, cps, spec)
     n_tr, n_se, n_rg = trend.shape[1], seas.shape[1], zr.shape[1]
