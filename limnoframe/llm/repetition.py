@@ -14,7 +14,7 @@ from limnoframe.session import read_table, ship_package
 
 #: Repeats of fewer words are ordinary phrases and do not count.
 MIN_REPEAT = 8
-#: Limits of the verdict: share of the words' characters inside repeats, and
+#: Limits for keeping a text: share of the words' characters inside repeats, and
 #: words of the longest repeat as a share of the text.
 MAX_COVERED, MAX_LONGEST = 0.3, 0.25
 MIN_WORDS, MAX_REPEAT_WORDS = 20, 0.3
