@@ -14,6 +14,7 @@ from dataclasses import dataclass
 import numpy as np
 
 YEAR_DAYS = 365.25
+WEEK_DAYS = 7
 
 
 @dataclass
@@ -26,6 +27,7 @@ class TrendSpec:
     growth: str = "linear"          # "linear" or "logistic"
     mode: str = "additive"          # "additive" or "multiplicative"
     yearly: bool = True
+    weekly_order: int = 0
 
 
 def fourier(days: np.ndarray, order: int, period: float = YEAR_DAYS) -> np.ndarray:
@@ -63,11 +65,16 @@ class TrendFit:
     cap: float | None = None
 
 
+def _seasons(days: np.ndarray, spec: TrendSpec) -> np.ndarray:
+    """Yearly, then weekly Fourier terms."""
+    return np.hstack([fourier(days, spec.yearly_order if spec.yearly else 0),
+                      fourier(days, spec.weekly_order, WEEK_DAYS)])
+
+
 def _design(t, days, cps, spec):
     A = (t[:, None] > cps[None, :]) * (t[:, None] - cps[None, :]) if len(cps) else np.zeros((len(t), 0))
     trend = np.column_stack([np.ones_like(t), t, A])
-    seas = fourier(days, spec.yearly_order) if spec.yearly else np.zeros((len(t), 0))
-    return trend, seas
+    return trend, _seasons(days, spec)
 
 
 def fit_trend_model(ds: np.ndarray, y: np.ndarray, spec: TrendSpec,
@@ -181,15 +188,16 @@ def _fit_logistic(t, y, cap, trend, seas, zr, spec, sigma):
 
 def predict_components(fit: TrendFit, ds: np.ndarray, regressors: np.ndarray | None = None
                        ) -> dict[str, np.ndarray]:
-    """Trend, yearly and regressor parts and the prediction, in data units."""
+    """Trend, yearly, weekly and regressor parts and the prediction, in data units."""
     spec = fit.spec
     days = ds.astype("datetime64[D]").astype(float)
     t = (days - fit.t0) / fit.t_scale
     cps = fit.cps
     A = (t[:, None] > cps[None, :]) * (t[:, None] - cps[None, :]) if len(cps) else np.zeros((len(t), 0))
     n_tr = 2 + len(cps)
-    seas = fourier(days, spec.yearly_order) if spec.yearly else np.zeros((len(t), 0))
+    seas = _seasons(days, spec)
     n_se = seas.shape[1]
+    n_year = n_se - 2 * spec.weekly_order
     regs = np.zeros((len(t), 0)) if regressors is None else np.asarray(regressors, float).reshape(len(t), -1)
     zr = (regs - fit.reg_mean) / fit.reg_std if regs.shape[1] else regs
     b = fit.beta
@@ -197,16 +205,13 @@ def predict_components(fit: TrendFit, ds: np.ndarray, regressors: np.ndarray | N
         trend = _logistic_trend(t, cps, b[:n_tr], (fit.cap or fit.y_scale) / fit.y_scale)
     else:
         trend = np.column_stack([np.ones_like(t), t, A]) @ b[:n_tr]
-    yearly = seas @ b[n_tr:n_tr + n_se] if n_se else np.zeros(len(t))
+    yearly = seas[:, :n_year] @ b[n_tr:n_tr + n_year]
+    weekly = seas[:, n_year:] @ b[n_tr + n_year:n_tr + n_se]
     reg = zr @ b[n_tr + n_se:] if zr.shape[1] else np.zeros(len(t))
     if spec.mode == "multiplicative":
-        yhat = trend * (1 + yearly + reg)
-        yearly_part, reg_part = trend * yearly, trend * reg
-    else:
-        yhat = trend + yearly + reg
-        yearly_part, reg_part = yearly, reg
-    s = fit.y_scale
-    return {"trend": trend * s, "yearly": yearly_part * s, "regressor": reg_part * s, "yhat": yhat * s}
+        yearly, weekly, reg = trend * yearly, trend * weekly, trend * reg
+    parts = {"trend": trend, "yearly": yearly, "weekly": weekly, "regressor": reg}
+    return {name: part * fit.y_scale for name, part in (parts | {"yhat": trend + yearly + weekly + reg}).items()}
 
 
 def active_changepoints(fit: TrendFit, threshold: float = 0.01) -> list:

@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .windows import ranked
+
 SERIES_PROBS = (0.1, 0.2, 0.25, 0.333, 0.4, 0.5, 0.6, 0.667, 0.75, 0.8, 0.9)
 
 
@@ -80,3 +82,16 @@ def box_stats(df: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
                  F.max(F.when(v <= hi_f, v)).alias("whisker_hi"),
                  F.count(F.when((v < lo_f) | (v > hi_f), 1)).alias("n_outliers"))
             .select(*keys, "n", "q1", "median", "q3", "whisker_lo", "whisker_hi", "n_outliers"))
+
+
+def pooled_quantiles(df: DataFrame, group: str, value: str, probs: Sequence[float], out: str) -> DataFrame:
+    """Exact quantiles with linear interpolation as an array per group, for groups too
+    large for one task. ``value`` has no nulls."""
+    rows = ranked(df.select(group, value), [group], [value], "_at", "_n")
+
+    def quantile(p: float) -> F.Column:
+        place = F.lit(p) * (F.col("_n") - 1) + 1
+        # The rows on both sides of the place share the weight.
+        weight = F.greatest(F.lit(0.0), 1 - F.abs(F.col("_at") - place))
+        return F.sum(F.when(weight > 0, weight * F.col(value)))
+    return rows.groupBy(group).agg(F.array(*map(quantile, probs)).alias(out))

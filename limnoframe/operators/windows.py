@@ -11,6 +11,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..session import cut_lineage
+
 
 def ordered(keys: Sequence[str], order: str):
     return Window.partitionBy(*keys).orderBy(order)
@@ -73,3 +75,26 @@ def fill_one_period(keys: Sequence[str], order: str, col: str, block: Column | N
     prev_v = F.when(same_prev, F.lag(col, 1).over(w))
     next_v = F.when(same_next, F.lead(col, 1).over(w))
     return F.coalesce(F.col(col), prev_v, next_v)
+
+
+def ranked(df: DataFrame, groups: Sequence[str], order: Sequence[str], position: str,
+           size: str | None = None) -> DataFrame:
+    """``df`` with the 1-based ``position`` of each row in its group by ``order``, and
+    the group's ``size``. Rows that tie take different positions.
+
+    Groups may be of any size: rows are split by range over many tasks, and each task
+    adds the number of its groups' rows in the tasks before it."""
+    placed = cut_lineage(df.repartitionByRange(*groups, *order).withColumn("_part", F.spark_partition_id()))
+    counts = placed.groupBy(*groups, "_part").agg(F.count(F.lit(1)).alias("_n"))
+    # One row per group and task.
+    tasks = Window.partitionBy(*groups)
+    before = F.sum("_n").over(tasks.orderBy("_part")) - F.col("_n")
+    offsets = counts.select(*[F.col(g).alias(f"_g_{g}") for g in groups], F.col("_part").alias("_p"),
+                            before.alias("_before"), F.sum("_n").over(tasks).alias("_size"))
+    same = F.col("_part") == F.col("_p")
+    for g in groups:
+        same = same & F.col(g).eqNullSafe(F.col(f"_g_{g}"))
+    within = F.row_number().over(Window.partitionBy(*groups, "_part").orderBy(*order))
+    extra = [F.col("_size").alias(size)] if size else []
+    return (placed.withColumn("_within", within).join(offsets, same)
+            .select(*df.columns, (F.col("_before") + F.col("_within")).alias(position), *extra))

@@ -14,6 +14,8 @@ from ..sources.samples import clean_lake_samples
 
 WEATHER = ["pptn", "temp", "wind", "pet"]
 RIVER = ["q", "tp"]
+# Daily precipitation in mm above which rain counts as intense.
+INTENSE_RAIN = 8.2
 
 
 SERIES_COLUMNS = ["series_id", "station_id", "variable", "day", "value", "loaded_at"]
@@ -50,13 +52,12 @@ def chem(spark: SparkSession, data_dir: str) -> DataFrame:
     return samples(spark, data_dir).filter(F.col("source") == "chem")
 
 
-def lake_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One clean daily row per lake on the calendar of its weather stations.
+def lake_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily weather and river values per lake on the calendar of its weather stations.
 
     Weather is the mean over the lake's met stations (rain clamped at 0 per
     station first), river q and tp the mean over its river stations; the
-    calendar is the days with pooled precipitation. Lake samples of the day are
-    attached; samples off the calendar are dropped.
+    calendar is the days with pooled precipitation.
     """
     st = (stations_raw(spark, data_dir)
           .filter(F.col("kind").isin("met", "river") & F.col("lake_id").isNotNull())
@@ -67,24 +68,43 @@ def lake_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
         if var == "pptn":
             v = clamp_floor(v, 0.0)
         return F.avg(F.when((F.col("kind") == kind) & (F.col("variable") == var), v))
-    weather = (ser.groupBy("lake_id", "day")
-               .agg(*[pooled("met", v).alias(v) for v in WEATHER],
-                    pooled("river", "q").alias("q"), pooled("river", "tp").alias("river_tp"))
-               .filter(F.col("pptn").isNotNull()))
+    return (ser.groupBy("lake_id", "day")
+            .agg(*[pooled("met", v).alias(v) for v in WEATHER],
+                 pooled("river", "q").alias("q"), pooled("river", "tp").alias("river_tp"))
+            .filter(F.col("pptn").isNotNull()))
+
+
+def weather_months(daily: DataFrame) -> DataFrame:
+    """Sums, counts and event days of the daily lake weather per month, from which
+    every longer period follows."""
+    return (daily.groupBy("lake_id", F.last_day("day").alias("month_end"))
+            .agg(F.min("day").alias("first_day"),
+                 *[F.sum(c).alias(f"{c}_sum") for c in WEATHER + ["q", "river_tp"]],
+                 *[F.count(c).alias(f"{c}_n") for c in WEATHER + ["q", "river_tp"]],
+                 F.count_if(F.col("pptn") > 0).alias("rain_days"),
+                 F.count_if(F.col("pptn") > INTENSE_RAIN).alias("intense_days"),
+                 F.count_if(F.col("temp") < 0).alias("subzero_days")))
+
+
+def lake_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One clean daily row per lake: its weather with the lake samples of the day.
+    Samples off the weather calendar are dropped."""
     s = samples(spark, data_dir).filter(F.col("source").isin("chem", "cyano"))
     day_samples = (s.groupBy(F.col("station_id").alias("lake_id"), F.col("sample_date").alias("day"))
                    .agg(*[F.max(F.when(F.col("source") == "chem", F.col(m))).alias(m)
                           for m in ["tp", "chla", "colour"]],
                         F.max(F.when(F.col("source") == "cyano", F.col("cyano_mm3_l")))
                         .alias("cyano_mm3_l")))
-    return (weather.join(day_samples, ["lake_id", "day"], "left")
+    return (lake_weather(spark, data_dir).join(day_samples, ["lake_id", "day"], "left")
             .select("lake_id", "day", *WEATHER, "q", "river_tp", "tp", "chla", "colour",
                     "cyano_mm3_l"))
 
 
-def lake_period_features(spark: SparkSession, data_dir: str, freq: str) -> DataFrame:
+def lake_period_features(spark: SparkSession, data_dir: str, freq: str,
+                         months: DataFrame | None = None) -> DataFrame:
     """Gap-free monthly or seasonal lake table, from the lake's first to its
-    last clean chem sample: sample means, pooled weather and sample counts."""
+    last clean chem sample: sample means, pooled weather and sample counts.
+    ``months`` takes a stored result of ``weather_months``."""
     out = "month_end" if freq == "month" else "season_end"
     s = (samples(spark, data_dir).filter(F.col("source").isin("chem", "cyano"))
          .select(F.col("station_id").alias("lake_id"), "source", "sample_date",
@@ -98,11 +118,11 @@ def lake_period_features(spark: SparkSession, data_dir: str, freq: str) -> DataF
     bounds = (s.filter(is_chem).groupBy("lake_id")
               .agg(F.min("sample_date").alias("_first"), F.max("sample_date").alias("_last")))
     cal = period_calendar(bounds, ["lake_id"], "_first", "_last", freq, out)
-    panel = lake_daily_panel(spark, data_dir)
-    weather = (panel.withColumn(out, period_end(F.col("day"), freq))
-               .groupBy("lake_id", out)
-               .agg(F.avg("temp").alias("temp"), F.avg("wind").alias("wind"),
-                    F.sum("pptn").alias("pptn"), F.avg("q").alias("q")))
+    if months is None:
+        months = weather_months(lake_weather(spark, data_dir))
+    mean = lambda c: F.try_divide(F.sum(f"{c}_sum"), F.sum(f"{c}_n")).alias(c)
+    weather = (months.groupBy("lake_id", period_end(F.col("month_end"), freq).alias(out))
+               .agg(mean("temp"), mean("wind"), F.sum("pptn_sum").alias("pptn"), mean("q")))
     res = (cal.join(per, ["lake_id", out], "left").join(weather, ["lake_id", out], "left")
            .withColumn("n_samples", F.coalesce("n_samples", F.lit(0)).cast("bigint")))
     cols = ["chla", "tp", "colour", "cyano_mm3_l", "temp", "wind", "pptn", "q", "n_samples"]
@@ -111,9 +131,9 @@ def lake_period_features(spark: SparkSession, data_dir: str, freq: str) -> DataF
     return res.select("lake_id", out, *cols)
 
 
-def lake_monthly(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lake_period_features(spark, data_dir, "month")
+def lake_monthly(spark: SparkSession, data_dir: str, months: DataFrame | None = None) -> DataFrame:
+    return lake_period_features(spark, data_dir, "month", months)
 
 
-def lake_seasons(spark: SparkSession, data_dir: str) -> DataFrame:
-    return lake_period_features(spark, data_dir, "season")
+def lake_seasons(spark: SparkSession, data_dir: str, months: DataFrame | None = None) -> DataFrame:
+    return lake_period_features(spark, data_dir, "season", months)

@@ -6,26 +6,28 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from ..functions.expressions import STATUS_BOUNDS, classify_status, growing_season, threshold_flag
+from ..functions.expressions import STATUS_BOUNDS, classify_status, growing_season
 from ..operators.periods import period_end
 from ..operators.windows import lag_lead, trailing
+from ..session import cut_lineage
 from . import common
-from .lake import lake_winter_pptn
+from .lake import lake_wind_days, lake_winter, stored_weather_months
 from .samples import previous_summer
 
-MONTHLY_SUMS = ["pptn", "rain_days", "intense_days", "subzero_days"]
-MONTHLY_MEANS = ["chla", "tp", "colour", "cyano_mm3_l", "temp", "wind", "q"]
+EVENT_DAYS = ["rain_days", "intense_days", "subzero_days"]
+WIND_DAYS = ["under_q20", "under_q40", "over_q60", "over_q80"]
+SUMS = ["pptn", "pet", *EVENT_DAYS]
+MEANS = ["chla", "tp", "colour", "cyano_mm3_l", "temp", "wind", "q", "river_tp"]
 #: Measures that must not explain a target, as they follow from it.
 EXCLUDED = {"tp": ("chla", "colour", "cyano"), "chla": ("cyano",), "colour": ("chla", "cyano"), "cyano": ()}
 TARGETS = {"chla": "chla", "tp": "tp", "cyano": "cyano_mm3_l", "colour": "colour"}
 
 
-def _event_days(spark, data_dir, freq, out):
-    panel = common.lake_daily_panel(spark, data_dir)
-    return (panel.withColumn(out, period_end(F.col("day"), freq)).groupBy("lake_id", out)
-            .agg(F.sum(threshold_flag("pptn", ">", 0.0)).alias("rain_days"),
-                 F.sum(threshold_flag("pptn", ">", 8.2)).alias("intense_days"),
-                 F.sum(threshold_flag("temp", "<", 0.0)).alias("subzero_days")))
+def _weather_extras(months: DataFrame, freq: str, out: str) -> DataFrame:
+    """Event days, evaporation and river phosphorus per lake and period."""
+    return (months.groupBy("lake_id", period_end(F.col("month_end"), freq).alias(out))
+            .agg(*[F.sum(c).alias(c) for c in EVENT_DAYS], F.sum("pet_sum").alias("pet"),
+                 F.try_divide(F.sum("river_tp_sum"), F.sum("river_tp_n")).alias("river_tp")))
 
 
 def _winter_sums(df: DataFrame, order: str, cols: list[str], start_month: int, min_periods: int) -> DataFrame:
@@ -43,10 +45,11 @@ def monthly_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     trailing windows, October-March winter sums, last summer's mean, status
     classes and the growing-season flag; the target lists mark the rows each
     response model can use."""
-    m = common.lake_monthly(spark, data_dir).join(_event_days(spark, data_dir, "month", "month_end"),
-                                                  ["lake_id", "month_end"], "left")
+    months = stored_weather_months(spark, data_dir)
+    m = common.lake_monthly(spark, data_dir, months).join(_weather_extras(months, "month", "month_end"),
+                                                          ["lake_id", "month_end"], "left")
     k = ["lake_id"]
-    cols = MONTHLY_SUMS + MONTHLY_MEANS
+    cols = SUMS + MEANS
     lags = lag_lead(m, k, "month_end", cols, leads=False)
     trail = ([trailing(k, "month_end", "pptn", n, "sum").alias(f"pptn_prev_{n}") for n in range(2, 7)]
              + [trailing(k, "month_end", "temp", n, "mean").alias(f"temp_prev_{n}") for n in (2, 3)])
@@ -64,20 +67,23 @@ def monthly_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def seasonal_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Seasonal matrix per lake: season sums and means, event days, previous
-    season values, November-April winter sums and last year's growing-season
-    means (mean of the May-July and August-October seasons)."""
-    s = common.lake_seasons(spark, data_dir).join(_event_days(spark, data_dir, "season", "season_end"),
-                                                  ["lake_id", "season_end"], "left")
-    cols = MONTHLY_SUMS + MONTHLY_MEANS
-    wide = s.select("*", *lag_lead(s, ["lake_id"], "season_end", cols, leads=False))
-    winter = lake_winter_pptn(spark, data_dir).withColumnRenamed("year", "_y")
-    wide = wide.withColumn("_y", F.year("season_end")).join(winter, ["lake_id", "_y"], "left")
+    """Seasonal matrix per lake: season sums and means, event days, calm and windy
+    days, previous season values, November-April winter sums and last year's
+    growing-season means (mean of the May-July and August-October seasons)."""
+    daily = cut_lineage(common.lake_weather(spark, data_dir))
+    months = cut_lineage(common.weather_months(daily))
+    s = (common.lake_seasons(spark, data_dir, months)
+         .join(_weather_extras(months, "season", "season_end"), ["lake_id", "season_end"], "left")
+         .join(lake_wind_days(daily), ["lake_id", "season_end"], "left"))
+    wide = s.select("*", *lag_lead(s, ["lake_id"], "season_end", SUMS + MEANS + WIND_DAYS, leads=False),
+                    F.year("season_end").alias("year"))
+    for value, name in (("pptn_sum", "winter_pptn"), ("pet_sum", "winter_pet"), *((c, f"winter_{c}") for c in EVENT_DAYS)):
+        wide = wide.join(lake_winter(months, value, name), ["lake_id", "year"], "left")
     grow = F.col("season").isin("summ", "aut")
-    prev = (s.groupBy("lake_id", (F.year("season_end") + 1).alias("_y"))
+    prev = (s.groupBy("lake_id", (F.year("season_end") + 1).alias("year"))
             .agg(*[F.avg(F.when(grow, F.col(c))).alias(f"{c}_prev_growing")
                    for c in ("tp", "chla", "colour", "cyano_mm3_l")]))
-    return wide.join(prev, ["lake_id", "_y"], "left").drop("_y")
+    return wide.join(prev, ["lake_id", "year"], "left").drop("year")
 
 
 def monthly_target_matrices(spark: SparkSession, data_dir: str) -> DataFrame:

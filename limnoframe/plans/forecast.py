@@ -292,9 +292,12 @@ def forecast_multiplicative(spark: SparkSession, data_dir: str) -> DataFrame:
     return _fit_series(spark, data_dir, TrendSpec(mode="multiplicative"))
 
 
+LOGISTIC_SPEC = TrendSpec(growth="logistic", changepoint_prior=0.5)
+
+
 def forecast_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     """Saturating logistic trend capped at the lake's maximum + yearly season."""
-    return _fit_series(spark, data_dir, TrendSpec(growth="logistic", changepoint_prior=0.5), with_cap=True)
+    return _fit_series(spark, data_dir, LOGISTIC_SPEC, with_cap=True)
 
 
 REG_VARIANTS = {
@@ -304,15 +307,17 @@ REG_VARIANTS = {
 }
 
 
+def _regressor(temp: np.ndarray, name: str) -> np.ndarray:
+    return np.exp(temp) if name == "exp_temp" else temp
+
+
 def _regressor_group(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("ds")
     variant = pdf["variant"].iloc[0]
     spec, reg = REG_VARIANTS[variant]
     ds = pdf["ds"].to_numpy().astype("datetime64[D]")
     y = pdf["y"].to_numpy(float)
-    x = pdf["temp"].to_numpy(float)
-    if reg == "exp_temp":
-        x = np.exp(x)
+    x = _regressor(pdf["temp"].to_numpy(float), reg)
     if len(y) < 2:
         return pd.DataFrame(columns=["variant", "lake_id", "ds", "y", "yhat"])
     fit = fit_trend_model(ds, y, spec, regressors=x[:, None])
@@ -388,6 +393,75 @@ def backtest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
         _backtest_group, "lake_id long, cutoff date, ds date, y double, yhat double")
 
 
+DAILY_SPEC = TrendSpec(yearly_order=10, weekly_order=3)
+DAILY_FUTURE = 365
+
+
+def _daily_group(pdf: pd.DataFrame) -> pd.DataFrame:
+    pdf = pdf.sort_values("ds")
+    ds, y = pdf["ds"].to_numpy().astype("datetime64[D]"), pdf["y"].to_numpy(float)
+    names = ["trend", "weekly", "yearly", "yhat"]
+    if len(y) < 2:
+        return pd.DataFrame(columns=["lake_id", "ds", "y", *names])
+    days = np.concatenate([ds, ds[-1] + np.arange(1, DAILY_FUTURE + 1)])
+    parts = predict_components(fit_trend_model(ds, y, DAILY_SPEC), days)
+    return pd.DataFrame({"lake_id": pdf["lake_id"].iloc[0], "ds": pd.to_datetime(days).date,
+                         "y": np.concatenate([y, np.full(DAILY_FUTURE, np.nan)]), **{n: parts[n] for n in names}})
+
+
+def forecast_daily_chlorophyll(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Trend, weekday and yearly season of each lake's chlorophyll samples, on their
+    dates and the year after the last."""
+    ship_package(spark)
+    s = (common.chem(spark, data_dir).where("chla is not null")
+         .select(F.col("station_id").alias("lake_id"), F.col("sample_date").alias("ds"), F.col("chla").alias("y")))
+    return spread_groups(s, "lake_id").groupBy("lake_id").applyInPandas(
+        _daily_group, "lake_id long, ds date, y double, trend double, weekly double, yearly double, yhat double")
+
+
+SERIES_MODELS = {"additive": TrendSpec(), "multiplicative": TrendSpec(mode="multiplicative"),
+                 "logistic": LOGISTIC_SPEC}
+
+
+def _fold_models(pdf: pd.DataFrame) -> pd.DataFrame:
+    """Every trend model fitted to the training rows of one cutoff, on its test rows."""
+    pdf = pdf.sort_values("ds")
+    train, test = pdf[~pdf["is_test"]], pdf[pdf["is_test"]]
+    if test.empty:
+        return pd.DataFrame(columns=["lake_id", "model", "ds", "y", "yhat"])
+    dates = lambda part: part["ds"].to_numpy().astype("datetime64[D]")
+    found = {}
+    for model, spec in SERIES_MODELS.items():
+        fit = fit_trend_model(dates(train), train["y"].to_numpy(float), spec, cap=float(train["y"].max()))
+        found[model] = predict_components(fit, dates(test))["yhat"]
+    known = train[train["temp"].notna()]
+    for model, (spec, regressor) in REG_VARIANTS.items():
+        x = lambda part: _regressor(part["temp"].to_numpy(float), regressor)[:, None]
+        fit = fit_trend_model(dates(known), known["y"].to_numpy(float), spec, regressors=x(known))
+        found[model] = predict_components(fit, dates(test), x(test))["yhat"]
+    return pd.concat(test[["lake_id", "ds", "y"]].assign(model=model, yhat=yhat) for model, yhat in found.items())[
+        ["lake_id", "model", "ds", "y", "yhat"]]
+
+
+def compare_chlorophyll_forecasts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Median percentage error of all seven forecast models per lake and calendar month,
+    backtested on the same cutoffs and the same predicted months."""
+    ship_package(spark)
+    m = cut_lineage(common.lake_monthly(spark, data_dir))
+    log_linear = cut_lineage(backtest_log_ols(spark, data_dir, m).where("y > 0"))
+    series = chla_series(spark, data_dir, m)
+    tests = (log_linear.select("lake_id", "cutoff", "ds", "y").join(series.select("lake_id", "ds", "temp"), ["lake_id", "ds"])
+             .withColumn("is_test", F.lit(True)))
+    cuts = log_linear.select("lake_id", "cutoff").distinct()
+    trains = series.join(cuts, "lake_id").where("ds <= cutoff").withColumn("is_test", F.lit(False))
+    others = (spread_groups(trains.unionByName(tests), "lake_id", "cutoff").groupBy("lake_id", "cutoff")
+              .applyInPandas(_fold_models, "lake_id long, model string, ds date, y double, yhat double"))
+    rows = others.unionByName(log_linear.select("lake_id", F.lit("log_linear").alias("model"), "ds", "y", "yhat"))
+    ape = 100.0 * F.abs(F.col("yhat") - F.col("y")) / F.col("y")
+    return (rows.groupBy("lake_id", "model", F.month("ds").alias("month"))
+            .agg(F.count(F.lit(1)).alias("n"), F.median(ape).alias("median_ape")))
+
+
 def _lowess_group(pdf: pd.DataFrame) -> pd.DataFrame:
     pdf = pdf.sort_values("year")
     x = pdf["year"].to_numpy(float)

@@ -191,20 +191,52 @@ def catchment_cell_weights(spark: SparkSession, data_dir: str) -> DataFrame:
                      (F.col("area_m2") / F.sum("area_m2").over(w)).alias("weight"))
 
 
+def _weighted_weather(grid: DataFrame, weights: DataFrame, key: str, areas: DataFrame) -> DataFrame:
+    """Area-weighted daily means of the grid per ``key`` over the cells with a value that
+    day, with their share of the whole ``area``. ``weights`` holds overlap areas per cell."""
+    agg = (grid.filter(F.col("value").isNotNull())
+           .join(weights.select(key, "ix", "iy", "area_m2"), ["ix", "iy"])
+           .groupBy(key, "variable", "day")
+           .agg((F.sum(F.col("value") * F.col("area_m2")) / F.sum("area_m2")).alias("_v"),
+                F.sum("area_m2").alias("_covered")))
+    value = F.when(F.col("variable") == "TG", F.col("_v") - KELVIN_OFFSET).otherwise(F.col("_v"))
+    return (agg.join(areas, key)
+            .select(key, "variable", "day", value.alias("value"), (F.col("_covered") / F.col("area")).alias("coverage")))
+
+
 def catchment_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area-weighted daily grid means per catchment, renormalised over the
     cells with a value that day, with the covered share of the area."""
     weights = catchment_cell_weights(spark, data_dir)
-    total = weights.groupBy("catchment_id").agg(F.sum("area_m2").alias("_total"))
-    grid = ingest_grid_values(spark, data_dir).filter(F.col("value").isNotNull())
-    j = grid.join(weights.select("catchment_id", "ix", "iy", "area_m2"), ["ix", "iy"])
-    agg = (j.groupBy("catchment_id", "variable", "day")
-           .agg((F.sum(F.col("value") * F.col("area_m2")) / F.sum("area_m2")).alias("_v"),
-                F.sum("area_m2").alias("_covered")))
-    value = F.when(F.col("variable") == "TG", F.col("_v") - KELVIN_OFFSET).otherwise(F.col("_v"))
-    return (agg.join(total, "catchment_id")
-            .select("catchment_id", "variable", "day", value.alias("value"),
-                    (F.col("_covered") / F.col("_total")).alias("coverage")))
+    areas = weights.groupBy("catchment_id").agg(F.sum("area_m2").alias("area"))
+    return _weighted_weather(ingest_grid_values(spark, data_dir), weights, "catchment_id", areas)
+
+
+def outlet_cell_weights(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Overlap area of each station's catchment with each weather cell. Both are made
+    of axis-parallel squares, so the area is a sum of products of two lengths.
+    ``catchment_m2`` is the area of the whole catchment."""
+    flow = read_table(spark, data_dir, "flow_links").select("cell_id", "x", "y").distinct()
+    cells = merge_catchments(spark, data_dir).join(flow, "cell_id")
+
+    def overlaps(centre: str, origin: float, index: str) -> F.Column:
+        low, high = F.col(centre) - FLOW_CELL_SIZE / 2, F.col(centre) + FLOW_CELL_SIZE / 2
+        at = lambda v: F.floor((v - origin) / GRID_SIZE).cast("int")
+        length = lambda i: F.least(high, (i + 1) * GRID_SIZE + origin) - F.greatest(low, i * GRID_SIZE + origin)
+        return F.transform(F.sequence(at(low), at(high)), lambda i: F.struct(i.alias(index), length(i).alias(f"{index}_m")))
+
+    parts = (cells.select("station_id", "y", F.inline(overlaps("x", GRID_X0, "ix")))
+             .select("station_id", "ix", "ix_m", F.inline(overlaps("y", GRID_Y0, "iy"))))
+    areas = parts.groupBy("station_id", "ix", "iy").agg(F.sum(F.col("ix_m") * F.col("iy_m")).alias("area_m2"))
+    whole = F.sum("area_m2").over(Window.partitionBy("station_id"))
+    return areas.where("area_m2 > 0").withColumn("catchment_m2", whole)
+
+
+def outlet_weather(spark: SparkSession, data_dir: str, weights: DataFrame) -> DataFrame:
+    """Daily weather over each station's catchment. Parts outside the grid, or without
+    a value that day, count as uncovered."""
+    areas = weights.groupBy("station_id").agg(F.max("catchment_m2").alias("area"))
+    return _weighted_weather(ingest_grid_values(spark, data_dir), weights, "station_id", areas)
 
 
 def flow_loop_report(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from ..functions.expressions import (BOUND_DECIMALS, STATUS_BOUNDS, classify_status, discretize,
                                      growing_season, labels_for, ordinal_rank, two_class)
-from ..operators.periods import winter_total
+from ..operators.periods import period_end, winter_total
+from ..operators.profile import pooled_quantiles
 from ..operators.windows import lag_lead, ordered, trailing
+from ..session import cut_lineage
 from . import common
 
 # Fixed class bounds of the year-by-season lake variables.
@@ -24,6 +26,7 @@ FIXED_BOUNDS = {
     "pptn_es": (220.0,),
     "temp_ls": (10.9,),
 }
+WIND_QUANTILES = (0.2, 0.4, 0.6, 0.8)
 YEAR_SEASON_MEASURES = ["tp", "chla", "colour", "cyano", "temp", "pptn"]
 
 
@@ -42,22 +45,39 @@ def lake_season_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return common.lake_seasons(spark, data_dir)
 
 
-def lake_winter_pptn(spark: SparkSession, data_dir: str) -> DataFrame:
-    """November-April pooled precipitation per lake and winter-end year."""
-    panel = common.lake_daily_panel(spark, data_dir)
-    return (winter_total(panel, ["lake_id"], "day", "pptn", 11, 4, with_begun=True)
-            .select("lake_id", F.col("winter_year").alias("year"),
-                    F.col("value").alias("winter_pptn")))
+def stored_weather_months(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly lake weather, stored once for jobs that use it several times."""
+    return cut_lineage(common.weather_months(common.lake_weather(spark, data_dir)))
+
+
+def lake_winter(months: DataFrame, value: str, name: str) -> DataFrame:
+    """November-April total of a monthly weather sum per lake and winter-end year."""
+    return (winter_total(months, ["lake_id"], "month_end", value, 11, 4, "first_day", with_begun=True)
+            .select("lake_id", F.col("winter_year").alias("year"), F.col("value").alias(name)))
+
+
+def lake_wind_days(daily: DataFrame) -> DataFrame:
+    """Calm and windy days per lake and season: days below the 0.2 and 0.4 and above the
+    0.6 and 0.8 quantile of all the lake's wind values. Seasons without wind have no row."""
+    wind = daily.where("wind is not null")
+    bounds = wind.groupBy("lake_id").agg(F.percentile("wind", F.array(*map(F.lit, WIND_QUANTILES))).alias("_q"))
+    # A value on a quantile, up to the noise of its interpolation, is on neither side.
+    under = lambda i: F.count_if(F.col("wind") < F.col("_q")[i] - 1e-9)
+    over = lambda i: F.count_if(F.col("wind") > F.col("_q")[i] + 1e-9)
+    return (wind.join(bounds, "lake_id").groupBy("lake_id", period_end(F.col("day"), "season").alias("season_end"))
+            .agg(under(0).alias("under_q20"), under(1).alias("under_q40"), over(2).alias("over_q60"),
+                 over(3).alias("over_q80")))
 
 
 def phosphorus_status_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
     """Phosphorus status of each lake season with the wetness of the previous
     season and of the current winter."""
-    seasons = common.lake_seasons(spark, data_dir)
+    months = stored_weather_months(spark, data_dir)
+    seasons = common.lake_seasons(spark, data_dir, months)
     w = ordered(["lake_id"], "season_end")
     with_prev = seasons.select("lake_id", "season_end", "season", "tp",
                                F.lag("pptn", 1).over(w).alias("prev_pptn"))
-    winter = lake_winter_pptn(spark, data_dir)
+    winter = lake_winter(months, "pptn_sum", "winter_pptn")
     return (with_prev.filter(F.col("tp").isNotNull())
             .withColumn("year", F.year("season_end"))
             .join(winter, ["lake_id", "year"], "left")
@@ -91,10 +111,12 @@ def trailing_precip_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     return months.select("lake_id", "month_end", *cols)
 
 
-def year_season_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
+def year_season_matrix(spark: SparkSession, data_dir: str, months: DataFrame | None = None) -> DataFrame:
     """One row per lake and year with early-summer (_es, May-July) and
     late-summer (_ls, August-October) values and the winter precipitation."""
-    seasons = (common.lake_seasons(spark, data_dir)
+    if months is None:
+        months = stored_weather_months(spark, data_dir)
+    seasons = (common.lake_seasons(spark, data_dir, months)
                .filter(F.col("season").isin("summ", "aut"))
                .withColumnRenamed("cyano_mm3_l", "cyano")
                .withColumn("year", F.year("season_end")))
@@ -103,7 +125,7 @@ def year_season_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
         for season, suffix in (("summ", "es"), ("aut", "ls")):
             aggs.append(F.max(F.when(F.col("season") == season, F.col(m))).alias(f"{m}_{suffix}"))
     wide = seasons.groupBy("lake_id", "year").agg(*aggs)
-    winter = lake_winter_pptn(spark, data_dir)
+    winter = lake_winter(months, "pptn_sum", "winter_pptn")
     ordered_cols = [f"{m}_{s}" for m in YEAR_SEASON_MEASURES for s in ("es", "ls")]
     return (wide.join(winter, ["lake_id", "year"], "left")
             .select("lake_id", F.col("year").cast("int").alias("year"), *ordered_cols,
@@ -144,8 +166,7 @@ def discretize_terciles(spark: SparkSession, data_dir: str) -> DataFrame:
         F.struct(F.lit(m).alias("m"), F.col(f"{m}_{s}").alias("v"))
         for m in measures for s in ("es", "ls")])).alias("_p")).select(
         "_p.m", F.round("_p.v", BOUND_DECIMALS).alias("v"))
-    qs = (pooled.filter(F.col("v").isNotNull()).groupBy("m")
-          .agg(F.percentile("v", F.array(F.lit(0.333), F.lit(0.667))).alias("b")))
+    qs = pooled_quantiles(pooled.filter(F.col("v").isNotNull()), "m", "v", (0.333, 0.667), "b")
     # One row per measure pivoted to a single row of bounds: a size-bounded
     # broadcast joined on a constant key.
     bounds = qs.groupBy().pivot("m", measures).agg(F.first("b")).withColumn("_k", F.lit(0))
@@ -197,9 +218,9 @@ def drop_sparsest_features(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("lake_id", "dropped", "n_complete"))
 
 
-def previous_growing_season(spark: SparkSession, data_dir: str) -> DataFrame:
+def previous_growing_season(spark: SparkSession, data_dir: str, months: DataFrame | None = None) -> DataFrame:
     """Mean of last year's early- and late-summer season means per lake-year."""
-    seasons = common.lake_seasons(spark, data_dir).withColumn("year", F.year("season_end"))
+    seasons = common.lake_seasons(spark, data_dir, months).withColumn("year", F.year("season_end"))
     meas = [("tp", "tp_prev"), ("chla", "chla_prev"), ("colour", "colour_prev"),
             ("cyano_mm3_l", "cyano_prev")]
     grow = F.col("season").isin("summ", "aut")

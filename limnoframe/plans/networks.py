@@ -4,15 +4,16 @@ from __future__ import annotations
 
 import logging
 import math
-from itertools import combinations
+from itertools import combinations, permutations
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import labels_for
 from ..operators.networks import (bayes_prob, chi2_sf, collect_family_tables, counts_on_grid,
-                                  family_key, family_score, inverse_normal, is_acyclic,
+                                  family_counts, family_key, family_score, inverse_normal, is_acyclic,
                                   parent_states_expr, parents_of)
+from ..operators.windows import ranked
 from ..session import cut_lineage
 from .lake import FIXED_BOUNDS, discretize_fixed_bounds, year_season_matrix
 
@@ -32,6 +33,8 @@ SCORE_GRAPHS = {
 IMAGINARY_SAMPLE_SIZE = 1.0
 CV_FOLDS = 10
 IAMB_ALPHA = 0.05
+# Score changes this close are equal: their last digits depend on the order of summation.
+SCORE_TIE = 1e-9
 LOG = logging.getLogger(__name__)
 
 
@@ -87,65 +90,59 @@ def network_score(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(out, "graph string, loglik double, aic double, bic double, bde double")
 
 
+def _moves(nodes, arcs: frozenset) -> list[tuple]:
+    """Every arc added, deleted or reversed without a cycle, as (rank, from, to, new arcs)
+    where the rank puts additions first and reversals last."""
+    found = []
+    for a, b in permutations(nodes, 2):
+        if (a, b) in arcs:
+            found.append((1, a, b, arcs - {(a, b)}))
+            found.append((2, a, b, arcs - {(a, b)} | {(b, a)}))
+        elif (b, a) not in arcs:
+            found.append((0, a, b, arcs | {(a, b)}))
+    return [m for m in found if is_acyclic(nodes, m[3])]
+
+
+def climb(nodes, count, score, parts=(None,), log=None) -> dict:
+    """Greedy search from the empty graph for each of ``parts`` of the data, side by side.
+
+    Each step takes the change with the largest gain; gains within 1e-9 are equal and go
+    by kind of change, then node names. ``count(families)`` is called once a step for all
+    families not seen before; ``score(part, family key)`` rates one of them. ``log``
+    receives the score after each step."""
+    graphs = {part: frozenset() for part in parts}
+    active, known = set(parts), set()
+    while active:
+        moves = {part: _moves(nodes, graphs[part]) for part in active}
+        need = {family_key(n, p): (n, p) for part in active for arcs in (graphs[part], *(m[3] for m in moves[part]))
+                for n, p in parents_of(nodes, arcs).items()}
+        count({k: f for k, f in need.items() if k not in known})
+        known |= set(need)
+        for part in list(active):
+            total = lambda arcs: sum(score(part, family_key(n, p)) for n, p in parents_of(nodes, arcs).items())
+            now = total(graphs[part])
+            gains = [(total(m[3]) - now, m) for m in moves[part]]
+            top = max((g for g, _ in gains), default=0.0)
+            if top <= SCORE_TIE:
+                active.remove(part)
+                continue
+            gain, best = min(((g, m) for g, m in gains if g >= top - SCORE_TIE), key=lambda gm: gm[1][:3])
+            graphs[part] = best[3]
+            if log is not None:
+                log.append(now + gain)
+    return graphs
+
+
 def hill_climb(rows: DataFrame, nodes, levels, score_kind="bic", log=None):
-    """Greedy arc additions, deletions and reversals from the empty graph,
-    taking the best score gain each step (ties: add, delete, reverse, then by
-    node names) until no change gains more than 1e-9. One counting job per
-    step covers every family not scored before; ``log`` receives the score
-    after each step."""
+    """Arcs of the best graph that ``climb`` finds on all of ``rows``."""
     n_rows = rows.count()
-    cache: dict[str, float] = {}
-
-    def score_of(node, par):
-        return cache[family_key(node, par)]
-
-    arcs: set = set()
-    while True:
-        par = parents_of(nodes, arcs)
-        moves = []
-        for a in nodes:
-            for b in nodes:
-                if a == b:
-                    continue
-                if (a, b) in arcs:
-                    moves.append(("delete", a, b, arcs - {(a, b)}))
-                    rev = (arcs - {(a, b)}) | {(b, a)}
-                    if is_acyclic(nodes, rev):
-                        moves.append(("reverse", a, b, rev))
-                elif (b, a) not in arcs:
-                    add = arcs | {(a, b)}
-                    if is_acyclic(nodes, add):
-                        moves.append(("add", a, b, add))
-        need = {}
-        for _, _, _, new in moves:
-            for node, p in parents_of(nodes, new).items():
-                k = family_key(node, p)
-                if k not in cache:
-                    need[k] = (node, p)
-        for node, p in par.items():
-            k = family_key(node, p)
-            if k not in cache:
-                need[k] = (node, p)
-        # One counting job per round for every family not scored yet.
-        for k, t in collect_family_tables(rows, need).items():
-            node, p = need[k]
-            cache[k] = family_score(t, len(levels[node]), math.prod(len(levels[x]) for x in p),
-                                    n_rows, score_kind)
-        current = sum(score_of(n, p) for n, p in par.items())
-        order = {"add": 0, "delete": 1, "reverse": 2}
-        best = None
-        for kind, a, b, new in moves:
-            s = sum(score_of(n, p) for n, p in parents_of(nodes, new).items())
-            # Equal gains differ in their last digits; the order of moves decides.
-            if s - current > 1e-9:
-                key = (order[kind], a, b)
-                if best is None or s > best[2] + 1e-9 or (s > best[2] - 1e-9 and key < best[0]):
-                    best = (key, new, max(s, best[2]) if best and s > best[2] - 1e-9 else s)
-        if best is None:
-            return arcs
-        arcs = best[1]
-        if log is not None:
-            log.append(best[2])
+    scores: dict[str, float] = {}
+
+    def count(families):
+        for k, t in collect_family_tables(rows, families).items():
+            node, parents = families[k]
+            scores[k] = family_score(t, len(levels[node]), math.prod(len(levels[x]) for x in parents), n_rows, score_kind)
+    return set(climb(nodes, count, lambda _, key: scores[key], log=log)[None])
 
 
 def learn_hill_climb(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -259,19 +256,16 @@ def conditional_query(spark: SparkSession, data_dir: str) -> DataFrame:
     return fwd.unionByName(bwd)
 
 
+def _folded(rows: DataFrame) -> DataFrame:
+    """``rows`` dealt to the folds in turn, in order of lake and year."""
+    placed = ranked(rows, [], ["lake_id", "year"], "_at")
+    return cut_lineage(placed.withColumn("fold", ((F.col("_at") - 1) % CV_FOLDS).cast("int")).drop("_at"))
+
+
 def network_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ten-fold held-out log-likelihood loss of the fixed network; training
     counts are the total counts minus the held-out fold's."""
-    rows = _complete(_labels(spark, data_dir))
-    # Position in (lake_id, year) order without a global sort of the rows:
-    # rows before each lake come from a prefix sum over per-lake counts (one
-    # row per lake), then the position within the lake is added.
-    per_lake = rows.groupBy("lake_id").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = per_lake.select("lake_id", (F.sum("_n").over(Window.orderBy("lake_id")) - F.col("_n")).alias("_off"))
-    within = F.row_number().over(Window.partitionBy("lake_id").orderBy("year")) - 1
-    folded = cut_lineage(rows.join(offsets, "lake_id")
-                         .withColumn("fold", ((F.col("_off") + within) % CV_FOLDS).cast("int"))
-                         .drop("_off"))
+    folded = _folded(_complete(_labels(spark, data_dir)))
     par = parents_of(LAKE_NODES, LAKE_ARCS)
     total = counts_on_grid(folded, par, LEVELS).select("node", "parent_states", "state", "n", "r", "q")
     fam = F.explode(F.array(*[F.struct(F.lit(n).alias("node"), parent_states_expr(p).alias("parent_states"),
@@ -292,6 +286,45 @@ def network_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return ll.groupBy("fold").agg(F.count(F.lit(1)).alias("n_test"), (-F.avg("ll")).alias("loss"))
 
 
+def learned_network_cross_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ten-fold held-out loss of networks whose structure is learned anew, by the Bayesian
+    score, on each training part.
+
+    Families are counted by fold, so one pass a step serves all ten searches."""
+    folded = _folded(_complete(_labels(spark, data_dir)))
+    sizes = {r["fold"]: r["count"] for r in folded.groupBy("fold").count().collect()}
+    shape, own, rest = {}, {}, {}
+
+    def count(families):
+        for key, (node, parents) in families.items():
+            shape[key] = len(LEVELS[node]), math.prod(len(LEVELS[p]) for p in parents)
+        if families:
+            for r in family_counts(folded, families, ["fold"]).collect():
+                cell = r["parent_states"], r["state"]
+                own.setdefault((r["fold"], r["family"]), {})[cell] = r["n"]
+                for fold in sizes.keys() - {r["fold"]}:
+                    table = rest.setdefault((fold, r["family"]), {})
+                    table[cell] = table.get(cell, 0) + r["n"]
+
+    def score(fold, key):
+        return family_score(rest.get((fold, key), {}), *shape[key], 0, "bde", IMAGINARY_SAMPLE_SIZE)
+
+    def loss(fold, key):
+        r, q = shape[key]
+        table, seen = rest.get((fold, key), {}), {}
+        for (parents, _), n in table.items():
+            seen[parents] = seen.get(parents, 0) + n
+        prior = IMAGINARY_SAMPLE_SIZE / q
+        return -sum(n * math.log((table.get(cell, 0) + prior / r) / (seen.get(cell[0], 0) + prior))
+                    for cell, n in own[fold, key].items())
+
+    out = []
+    for fold, arcs in climb(LAKE_NODES, count, score, tuple(sizes)).items():
+        total = sum(loss(fold, family_key(n, p)) for n, p in parents_of(LAKE_NODES, arcs).items())
+        out.append((fold, sizes[fold], len(arcs), total / sizes[fold]))
+    return spark.createDataFrame(out, "fold int, n_test bigint, n_arcs bigint, loss double")
+
+
 def fit_gaussian_network(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each node regressed on its parents by least squares on continuous
     values; sufficient statistics come from one aggregation per node."""
@@ -349,8 +382,7 @@ def network_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
     res = parts[0]
     for p in parts[1:]:
         res = res.unionByName(p)
-    w = Window.partitionBy("node").orderBy("residual", "lake_id", "year")
-    n = F.count(F.lit(1)).over(Window.partitionBy("node"))
-    a = F.when(n <= 10, F.lit(3.0 / 8)).otherwise(F.lit(0.5))
-    pos = (F.row_number().over(w) - a) / (n + 1 - 2 * a)
-    return res.select("node", "lake_id", "year", "fitted", "residual", inverse_normal(pos).alias("theoretical"))
+    placed = ranked(res, ["node"], ["residual", "lake_id", "year"], "_at", "_n")
+    a = F.when(F.col("_n") <= 10, F.lit(3.0 / 8)).otherwise(F.lit(0.5))
+    pos = (F.col("_at") - a) / (F.col("_n") + 1 - 2 * a)
+    return placed.select("node", "lake_id", "year", "fitted", "residual", inverse_normal(pos).alias("theoretical"))

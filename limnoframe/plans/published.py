@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from ..session import new_work_dir, read_table
 from ..sources import daily, samples as sample_source, stations as station_source
 from ..sources.sinks import write_table
-from . import features, forecast, geo, lake, models
+from . import features, forecast, geo, lake, models, outlook
 
 
 def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -74,6 +74,22 @@ def delineate_upstream_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish(geo.delineate_upstream_cells(spark, data_dir), new_work_dir(spark, "upstream"))
 
 
+def outlet_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily weather over the catchment of each station's outlet, with the weights of
+    the weather cells beside it."""
+    out = new_work_dir(spark, "outlets")
+    weights = publish(geo.outlet_cell_weights(spark, data_dir), os.path.join(out, "weights"))
+    return publish(geo.outlet_weather(spark, data_dir, weights), os.path.join(out, "weather"))
+
+
+def network_driver_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The lake network's input, stored as a table of values and a table of labels."""
+    out = new_work_dir(spark, "drivers")
+    values = publish(outlook.driver_values(spark, data_dir), os.path.join(out, "values"))
+    labels = publish(outlook.driver_labels(values), os.path.join(out, "labels"))
+    return outlook.driver_table(values, labels)
+
+
 def catalog_data_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data links, stored by variable."""
     return publish(geo.catalog_data_links(spark, data_dir), new_work_dir(spark, "links"), ["variable"])

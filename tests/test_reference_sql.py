@@ -2,7 +2,7 @@
 
 import pytest
 
-from limnoframe.plans import forecast, geo, incremental, lake, matrix, networks, samples, stations
+from limnoframe.plans import forecast, geo, incremental, lake, matrix, networks, published, samples, stations
 from limnoframe.plans.reference_sql import available, reference_sql
 from oracle import mismatches
 
@@ -75,6 +75,8 @@ QUERIES = {
     "conditional_query": networks.conditional_query,
     "network_cross_validation": networks.network_cross_validation,
     "horizon_metrics": forecast.horizon_metrics,
+    "network_driver_table": published.network_driver_table,
+    "outlet_daily_weather": published.outlet_daily_weather,
 }
 
 # Queries whose inputs are first laid out as stream files or an interrupted
