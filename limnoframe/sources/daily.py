@@ -6,10 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..functions.expressions import KELVIN_OFFSET
+from .keyed import KeyedTable, latest_per_key
 from .sinks import write_table
 
 SENTINEL = -9999.0
 CLEAN_COLUMNS = ["series_id", "station_id", "variable", "day", "value", "flag", "loaded_at"]
+CLEAN_SCHEMA = ("series_id long, station_id long, variable string, day date, value double, flag string, "
+                "loaded_at timestamp")
 
 
 def normalize_values(deliveries: DataFrame, series_info: DataFrame) -> DataFrame:
@@ -30,16 +33,6 @@ def normalize_values(deliveries: DataFrame, series_info: DataFrame) -> DataFrame
                     "flag", "loaded_at"))
 
 
-def latest_per_key(df: DataFrame, keys: list[str], order: str, cols: list[str]) -> DataFrame:
-    """The row with the greatest ``order`` per key, as one aggregation with
-    map-side partial aggregation (no window over all rows). Rows tied on
-    ``order`` are resolved deterministically by the remaining columns."""
-    rest = [c for c in cols if c not in keys and c != order]
-    packed = F.max(F.struct(F.col(order).alias(order), *[F.col(c) for c in rest])).alias("_m")
-    out = df.groupBy(*keys).agg(packed)
-    return out.select(*keys, *[F.col(f"_m.{c}").alias(c) for c in [order] + rest]).select(*cols)
-
-
 def clean_daily_values(daily_values: DataFrame, series_info: DataFrame,
                        variables: list[str] | None = None, stations: DataFrame | None = None,
                        columns: list[str] | None = None) -> DataFrame:
@@ -92,34 +85,31 @@ def load_month(loaded_at, session_tz: str):
 
 
 def merge_daily_deliveries(daily_values: DataFrame, series_info: DataFrame, target_path: str,
-                           months_per_commit: int = 12, stop_after: int | None = None) -> DataFrame:
-    """Apply deliveries to a persistent clean table in load-month order.
-
-    Each commit upserts the deliveries of the next ``months_per_commit`` load
-    months (latest loaded_at per key wins, later-or-equal replaces the stored
-    row) into the keyed table, rewriting only the years of ``day`` it touches,
-    then records the last merged month. A restart reads that record and
-    continues with the first month not merged, so keys are never duplicated
-    and the final table equals a full rebuild. ``stop_after`` ends the run
-    after that many commits (for exercising restarts).
-    """
-    from ..sources.keyed import KeyedTable, read_state, state_path, write_state
+                           stop_after: int | None = None) -> DataFrame:
+    """Apply deliveries to a persistent clean table, one load month after the other.
 
+    The latest ``loaded_at`` per key wins. Each commit adds one month and records it, so
+    a restart continues with the first month not merged, and the final table equals a
+    full rebuild. The rows of all months still to merge are written in one pass, each
+    month to its own folder. ``stop_after`` ends the run after that many months.
+    """
     spark = daily_values.sparkSession
-    tz = spark.conf.get("spark.sql.session.timeZone")
-    norm = normalize_values(daily_values, series_info).withColumn("_lm", load_month(F.col("loaded_at"), tz))
-    table = KeyedTable(spark, target_path, ["series_id", "day"], "loaded_at", "year", CLEAN_COLUMNS)
-    state_file = state_path(target_path)
-    done = read_state(spark, state_file).get("last_month")
-    months = sorted(r[0] for r in norm.select("_lm").distinct().collect())
-    todo = [m for m in months if done is None or m.isoformat() > done]
-    commits = 0
-    for i in range(0, len(todo), months_per_commit):
-        chunk = todo[i:i + months_per_commit]
-        batch = norm.filter(F.col("_lm").between(chunk[0], chunk[-1])).withColumn("year", F.year("day"))
-        table.upsert(batch)
-        write_state(spark, state_file, {"last_month": chunk[-1].isoformat()})
-        commits += 1
-        if stop_after is not None and commits >= stop_after:
-            break
+    table = KeyedTable(spark, target_path, ["series_id", "day"], "loaded_at", CLEAN_SCHEMA)
+    month = F.date_format(load_month(F.col("loaded_at"), spark.conf.get("spark.sql.session.timeZone")), "yyyy-MM")
+    state = table.state()
+    if state["marker"]:
+        year, number = map(int, state["marker"].split("-"))
+        # Whole files of merged months are skipped by their delivery times.
+        next_month = F.make_timestamp(F.lit(year + number // 12), F.lit(number % 12 + 1), F.lit(1), F.lit(0), F.lit(0),
+                                      F.lit(0), F.lit("UTC"))
+        daily_values = daily_values.where(F.col("loaded_at") >= next_month)
+    todo = sorted(r[0] for r in daily_values.select(month.alias("m")).distinct().collect())[:stop_after]
+    if todo:
+        rows = normalize_values(daily_values, series_info).withColumn("load_month", month)
+        folder = table.write(rows.where(F.col("load_month") <= todo[-1]), "load_month")
+        merged = state["folders"]
+        for m in todo:
+            merged = [*merged, f"{folder}/load_month={m}"]
+            table.commit(merged, m)
+        table.compact()
     return table.read()

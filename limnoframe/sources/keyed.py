@@ -1,102 +1,100 @@
-"""A keyed Parquet table with upserts that rewrite only touched partitions."""
+"""A keyed Parquet table that takes upserts as new folders of rows.
+
+A commit names the folders that make up the table and appears at once, by a rename.
+Stopping a job at any point therefore leaves the table as the last commit had it.
+Readers keep the latest row of each key; a compaction does so once for all."""
 
 from __future__ import annotations
 
 import json
 import os
+import uuid
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(p) and any(s.getPath().getName().startswith(("part-", "_SUCCESS")) or "=" in s.getPath().getName()
-                                for s in fs.listStatus(p))
-
-
-def read_text(spark: SparkSession, path: str) -> str | None:
-    """Small marker files go through the Hadoop file system, so they live
-    beside the table on shared storage."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    reader = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8"))
-    lines = []
-    line = reader.readLine()
-    while line is not None:
-        lines.append(line)
-        line = reader.readLine()
-    reader.close()
-    return "\n".join(lines)
-
-
-def write_text(spark: SparkSession, path: str, text: str) -> None:
-    """Write a small marker atomically: temporary file, then rename."""
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    tmp = jvm.org.apache.hadoop.fs.Path(path + ".tmp")
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    out = fs.create(tmp, True)
-    out.write(bytearray(text.encode("utf-8")))
-    out.close()
-    if fs.exists(p):
-        fs.delete(p, False)
-    fs.rename(tmp, p)
+
+def latest_per_key(df: DataFrame, keys: Sequence[str], order: str, cols: Sequence[str]) -> DataFrame:
+    """The row with the greatest ``order`` per key, as one aggregation with
+    map-side partial aggregation (no window over all rows). Rows tied on
+    ``order`` are resolved deterministically by the remaining columns."""
+    rest = [c for c in cols if c not in keys and c != order]
+    packed = F.max(F.struct(F.col(order).alias(order), *[F.col(c) for c in rest])).alias("_m")
+    out = df.groupBy(*keys).agg(packed)
+    return out.select(*keys, *[F.col(f"_m.{c}").alias(c) for c in [order] + rest]).select(*cols)
 
 
 class KeyedTable:
-    """Parquet table keyed by ``keys``; a row replaces the stored row of its
-    key when its ``order`` value is later or equal. Partitioned by
-    ``partition_col`` so an upsert rewrites only the partitions it touches."""
+    """Table in the folder ``path`` with one row per ``keys``: that with the greatest
+    ``order``. One writer at a time."""
 
-    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: str,
-                 partition_col: str, columns: Sequence[str]):
+    #: Upserts after which the folders are merged into one.
+    COMPACT_AFTER = 32
+
+    def __init__(self, spark: SparkSession, path: str, keys: Sequence[str], order: str, schema: str):
         self.spark, self.path = spark, path
-        self.keys, self.order, self.part = list(keys), order, partition_col
-        self.columns = list(columns)
+        self.keys, self.order, self.schema = list(keys), order, schema
+        self._made: list[str] = []
+        jvm = spark.sparkContext._jvm
+        self._path = jvm.org.apache.hadoop.fs.Path
+        self._fs = self._path(path).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+    def _commits(self) -> list[str]:
+        folder = self._path(os.path.join(self.path, "commits"))
+        found = [s.getPath().getName() for s in self._fs.listStatus(folder)] if self._fs.exists(folder) else []
+        return sorted(n for n in found if n.endswith(".json"))
+
+    def state(self) -> dict:
+        """The last commit: its ``folders`` and the ``marker`` stored with it."""
+        commits = self._commits()
+        if not commits:
+            return {"folders": [], "marker": None}
+        stream = self._fs.open(self._path(os.path.join(self.path, "commits", commits[-1])))
+        text = bytes(stream.readAllBytes()).decode()
+        stream.close()
+        return json.loads(text)
+
+    def commit(self, folders: Sequence[str], marker: str | None = None) -> None:
+        """Make ``folders``, given relative to the table, its whole content."""
+        commits = self._commits()
+        number = int(commits[-1].removesuffix(".json")) + 1 if commits else 0
+        target = os.path.join(self.path, "commits", f"{number:09d}.json")
+        draft = self._path(f"{target}.{uuid.uuid4().hex}")
+        stream = self._fs.create(draft, False)
+        stream.write(bytearray(json.dumps({"folders": list(folders), "marker": marker}).encode()))
+        stream.close()
+        if not self._fs.rename(draft, self._path(target)):
+            raise RuntimeError(f"another writer has taken commit {number} of {self.path}")
+        # Only commits of this run are cleared away, once a newer one is in place.
+        for old in self._made:
+            self._fs.delete(self._path(old), False)
+        self._made = [target]
+
+    def write(self, rows: DataFrame, partition_by: str | None = None) -> str:
+        """Store ``rows`` in a new folder, which counts only once it is committed."""
+        folder = f"rows-{uuid.uuid4().hex[:12]}"
+        split = rows.hint("rebalance", *([F.col(partition_by)] if partition_by else []))
+        split.write.partitionBy(*([partition_by] if partition_by else [])).parquet(os.path.join(self.path, folder))
+        return folder
+
+    def upsert(self, batch: DataFrame) -> None:
+        state = self.state()
+        self.commit([*state["folders"], self.write(batch.select(*self._columns()))], state["marker"])
+        if len(state["folders"]) >= self.COMPACT_AFTER:
+            self.compact()
 
-    def exists(self) -> bool:
-        return _exists(self.spark, self.path)
+    def compact(self) -> None:
+        """Store the latest row of each key in one folder and read only that from now on."""
+        state = self.state()
+        if len(state["folders"]) > 1:
+            self.commit([self.write(self.read())], state["marker"])
 
-    def read(self) -> DataFrame:
-        return self.spark.read.parquet(self.path).select(*self.columns)
+    def _columns(self) -> list[str]:
+        return [c.split()[0] for c in self.schema.split(", ")]
 
-    def upsert(self, batch: DataFrame) -> None:
-        batch = batch.select(*self.columns, self.part).withColumn("_src", F.lit(1))
-        if self.exists():
-            touched = batch.select(self.part).distinct()
-            stored = (self.spark.read.parquet(self.path).join(touched, self.part, "left_semi")
-                      .select(*self.columns, self.part).withColumn("_src", F.lit(0)))
-            both = stored.unionByName(batch)
-        else:
-            both = batch
-        rest = [c for c in self.columns + [self.part] if c not in self.keys and c != self.order]
-        packed = F.max(F.struct(F.col(self.order).alias(self.order), F.col("_src"), *[F.col(c) for c in rest]))
-        merged = (both.groupBy(*self.keys).agg(packed.alias("_m"))
-                  .select(*self.keys, *[F.col(f"_m.{c}").alias(c) for c in [self.order] + rest]))
-        # Materialise before overwriting partitions that the plan reads.
-        merged = cut_lineage(merged.select(*self.columns, self.part))
-        (merged.repartition(self.part).write.mode("overwrite")
-         .option("partitionOverwriteMode", "dynamic").partitionBy(self.part).parquet(self.path))
-
-
-def read_state(spark: SparkSession, path: str) -> dict:
-    text = read_text(spark, path)
-    return json.loads(text) if text else {}
-
-
-def write_state(spark: SparkSession, path: str, state: dict) -> None:
-    write_text(spark, path, json.dumps(state))
-
-
-def state_path(table_path: str) -> str:
-    return os.path.join(os.path.dirname(table_path.rstrip("/")), os.path.basename(table_path.rstrip("/")) + ".state.json")
+    def read(self) -> DataFrame:
+        folders = [os.path.join(self.path, f) for f in self.state()["folders"]]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema)
+        return latest_per_key(self.spark.read.schema(self.schema).parquet(*folders), self.keys, self.order, self._columns())

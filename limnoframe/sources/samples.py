@@ -12,6 +12,8 @@ from .sinks import write_table
 MEASURES = ["colour", "chla", "tp", "ss_min", "ss", "toc", "tdp"]
 SS_LIMIT = 25.0
 CLEAN_COLUMNS = ["station_id", "source", "sample_date", *MEASURES, "cyano_mm3_l", "loaded_at"]
+CLEAN_SCHEMA = ("station_id long, source string, sample_date date, "
+                + "".join(f"{m} double, " for m in MEASURES) + "cyano_mm3_l double, loaded_at timestamp")
 
 
 def parse_sample_date(c) -> F.Column:

@@ -13,9 +13,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import STATUS_BOUNDS, classify_status
-from ..sources.daily import CLEAN_COLUMNS, normalize_values
+from ..sources.daily import CLEAN_SCHEMA, normalize_values
 from ..sources.keyed import KeyedTable
-from ..sources.samples import CLEAN_COLUMNS as SAMPLE_COLUMNS
+from ..sources.samples import CLEAN_SCHEMA as SAMPLE_SCHEMA
 from ..sources.samples import clean_lake_samples
 
 LATE_DAYS = 90
@@ -35,11 +35,10 @@ def stream_daily_upsert(spark: SparkSession, landing: str, series_info: DataFram
     src = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
     units = series_info.select("series_id", "unit")
     table = KeyedTable(spark, os.path.join(work_dir, "daily_clean"), ["series_id", "day"], "loaded_at",
-                       "year", CLEAN_COLUMNS)
+                       CLEAN_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        norm = normalize_values(batch.drop(*[c for c in batch.columns if c.startswith("load_")]), units)
-        table.upsert(norm.withColumn("year", F.year("day")))
+        table.upsert(normalize_values(batch, units))
     _run(src, handle, os.path.join(work_dir, "checkpoint_daily"))
     return table.read()
 
@@ -53,8 +52,10 @@ def stream_monthly_precip(spark: SparkSession, landing: str, series_info: DataFr
     src = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
     gauges = series_info.filter(F.col("source") == "gauge").select("series_id")
     table = KeyedTable(spark, os.path.join(work_dir, "pptn_counted"), ["series_id", "day"], "loaded_at",
-                       "month", ["series_id", "station_id", "day", "value", "loaded_at"])
-    late_dir = os.path.join(work_dir, "late_rows")
+                       "series_id long, station_id long, day date, value double, loaded_at timestamp")
+    # A repeated batch logs its late rows under the same keys.
+    late = KeyedTable(spark, os.path.join(work_dir, "late_rows"), ["series_id", "day", "loaded_at"], "batch_id",
+                      "series_id long, station_id long, day date, value double, loaded_at timestamp, batch_id long")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         rows = (batch.filter(F.lower(F.trim("variable")) == "pptn").join(gauges, "series_id", "left_semi"))
@@ -63,18 +64,15 @@ def stream_monthly_precip(spark: SparkSession, landing: str, series_info: DataFr
         closes = F.make_timestamp(F.year(close_day), F.month(close_day), F.dayofmonth(close_day),
                                   F.lit(0), F.lit(0), F.lit(0), F.lit("UTC"))
         on_time = F.col("loaded_at") < closes
-        rows.filter(~on_time).withColumn("batch_id", F.lit(batch_id)).write.mode("append").parquet(late_dir)
+        late.upsert(rows.filter(~on_time).withColumn("batch_id", F.lit(batch_id).cast("long")))
         v = F.col("value")
         val = F.when(F.isnan(v) | (v == -9999.0), F.lit(None).cast("double")).when(v < 0, F.lit(0.0)).otherwise(v)
-        table.upsert(rows.filter(on_time).select("series_id", "station_id", "day", val.alias("value"), "loaded_at",
-                                                 F.trunc("day", "month").alias("month")))
+        table.upsert(rows.filter(on_time).select("series_id", "station_id", "day", val.alias("value"), "loaded_at"))
     _run(src, handle, os.path.join(work_dir, "checkpoint_pptn"))
-    counted = spark.read.parquet(table.path)
-    return (counted.groupBy("station_id", "month")
+    return (table.read().groupBy("station_id", F.trunc("day", "month").alias("month"))
             .agg(F.sum("value").alias("pptn_mm"),
                  F.count_distinct(F.when(F.col("value").isNotNull(), F.col("day"))).alias("n_days"))
-            .select("station_id", F.col("month").cast("date").alias("month"), "pptn_mm",
-                    F.col("n_days").cast("bigint").alias("n_days")))
+            .select("station_id", "month", "pptn_mm", F.col("n_days").cast("bigint").alias("n_days")))
 
 
 def stream_lake_status_alerts(spark: SparkSession, landing: str, work_dir: str,
@@ -82,17 +80,16 @@ def stream_lake_status_alerts(spark: SparkSession, landing: str, work_dir: str,
     """Alerts when a lake's phosphorus status class changes between
     consecutive samples, from a stream of lab result files.
 
-    Each batch upserts clean chem samples into a table partitioned by lake. The
+    Each batch upserts clean chem samples into a table. The
     alerts are derived from that table, so a late or revised sample also changes
     or clears the alerts that earlier samples had raised."""
     schema = spark.read.parquet(landing).schema
     src = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
     samples = KeyedTable(spark, os.path.join(work_dir, "chem_samples"),
-                         ["station_id", "source", "sample_date"], "loaded_at", "lake", SAMPLE_COLUMNS)
+                         ["station_id", "source", "sample_date"], "loaded_at", SAMPLE_SCHEMA)
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        clean = clean_lake_samples(batch.drop(*[c for c in batch.columns if c.startswith("load_")]))
-        samples.upsert(clean.filter(F.col("source") == "chem").withColumn("lake", F.col("station_id")))
+        samples.upsert(clean_lake_samples(batch).filter(F.col("source") == "chem"))
     _run(src, handle, os.path.join(work_dir, "checkpoint_alerts"))
     return status_changes(samples.read())
 

@@ -4,8 +4,12 @@ import datetime as dt
 import os
 import tempfile
 
-from limnoframe.sources.daily import clean_daily_values, merge_daily_deliveries
+from pyspark.sql import functions as F
+
+from limnoframe.sources.daily import CLEAN_SCHEMA, clean_daily_values, merge_daily_deliveries
 from limnoframe.sources.grid import clean_grid_values, read_grid_folder, resume_grid_ingest
+from limnoframe.sources.keyed import KeyedTable
+from limnoframe.streaming.jobs import stream_daily_upsert
 from oracle import rows_of
 
 
@@ -29,8 +33,14 @@ def _deliveries(spark):
 def test_merge_with_restart_equals_rebuild(spark):
     dv, si = _deliveries(spark)
     target = os.path.join(tempfile.mkdtemp(prefix="merge-"), "t")
-    merge_daily_deliveries(dv, si, target, months_per_commit=1, stop_after=2)
-    got = merge_daily_deliveries(dv, si, target, months_per_commit=1)
+    first = merge_daily_deliveries(dv, si, target, stop_after=2)
+    assert {r["value"] for r in first.where("series_id = 1 and day = '2000-01-01'").collect()} == {1.0}
+    # A stop after rows were written, but before their commit, leaves the table as it was.
+    table = KeyedTable(spark, target, ["series_id", "day"], "loaded_at", CLEAN_SCHEMA)
+    table.write(first)
+    assert table.state()["marker"] == "2000-02" and table.read().count() == first.count() == 3
+    got = merge_daily_deliveries(dv, si, target)
+    assert table.state()["marker"] == "2001-05" and merge_daily_deliveries(dv, si, target).count() == got.count()
     want = clean_daily_values(dv, si)
     assert rows_of(got.toPandas()) == rows_of(want.toPandas())
     vals = {(r["series_id"], r["day"]): r["value"] for r in got.collect()}
@@ -51,3 +61,25 @@ def test_resume_grid_ingest_completes_and_is_idempotent(spark):
     assert first["partitions_written"] == 2
     assert rows_of(read_grid_folder(spark, out).toPandas()) == rows_of(clean.select(*read_grid_folder(spark, out).columns).toPandas())
     assert resume_grid_ingest(grid, out)["partitions_written"] == 0
+
+
+def test_a_stream_continues_after_a_restart(spark):
+    dv, si = _deliveries(spark)
+    work = tempfile.mkdtemp(prefix="stream-")
+    landing = os.path.join(work, "landing")
+    late = F.col("loaded_at") >= "2000-03-01"
+    dv.where(~late).write.parquet(landing)
+    before = stream_daily_upsert(spark, landing, si, work).count()
+    dv.where(late).write.mode("append").parquet(landing)
+    got = stream_daily_upsert(spark, landing, si, work)
+    assert before == 3 and rows_of(got.toPandas()) == rows_of(clean_daily_values(dv, si).toPandas())
+
+
+def test_many_upserts_are_merged_into_one_folder(spark, monkeypatch):
+    monkeypatch.setattr(KeyedTable, "COMPACT_AFTER", 2)
+    table = KeyedTable(spark, tempfile.mkdtemp(prefix="keyed-"), ["k"], "at", "k long, at long, v string")
+    assert table.read().count() == 0
+    for i in range(5):
+        table.upsert(spark.createDataFrame([(i % 2, i, str(i)), (9, -i, str(i))], table.schema))
+    assert {tuple(r) for r in table.read().collect()} == {(0, 4, "4"), (1, 3, "3"), (9, 0, "0")}
+    assert len(table.state()["folders"]) <= 3
