@@ -2,11 +2,13 @@
 
 import array
 import hashlib
+import itertools
 import os
 import random
 import re
 import tempfile
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -219,6 +221,44 @@ def test_secrets_and_their_redaction(spark):
     assert clean[1000] == "x [secret] y [secret] z" and clean[1001] == "secret: short"
 
 
+def test_secrets_of_any_form_are_redacted_whole(spark):
+    """All credentials here are made up."""
+    rng = random.Random(9)
+    hexes = lambda n: "".join(rng.choice("0123456789abcdef") for _ in range(n))
+    rows = [(i, f"{words(rng, 30)} {rng.choice(['password=', 'token = ', 'api_key: '])}{hexes(24)} {words(rng, 30)}"
+             if i % 3 == 0 else words(rng, 60)) for i in range(600)]
+    tagger = secrets.fit_secret_tagger(spark.createDataFrame(rows, "doc_id long, text string"))
+    hidden = ["passphrase = \"correcthorsebattery\"", "pwd: hunter22", "Bearer 550e8400-e29b-41d4-a716-446655440000",
+              "credential = \"abcd-efgh-ijkl\""]
+    texts = [f"{words(rng, 20)} {h} {words(rng, 20)}" for h in hidden]
+    plain = [words(rng, 60) for _ in range(50)]
+    docs = spark.createDataFrame(list(enumerate(texts + plain)), "doc_id long, text string")
+    clean = [r["text"] for r in secrets.redact_secrets(docs, tagger).orderBy("doc_id").collect()]
+    for text, own, secret in zip(texts, clean, ("correcthorsebattery", "hunter22", hidden[2][7:], "abcd-efgh-ijkl")):
+        assert own == text.replace(secret, "[secret]")
+    assert clean[len(texts):] == plain
+
+
+def test_tags_are_the_best_of_all():
+    """The tags found part by part score as high as any others."""
+    rng = np.random.default_rng(10)
+    tokens = secrets.Tokens(["a b", "", "c 1 d"])
+    model = secrets.RandomField(rng.normal(size=(1 << 18, 3)), rng.normal(size=(3, 3)))
+    model.move[0, 2] = -1e9
+    free = np.flatnonzero(~tokens.border)
+    emit = model.emit[tokens.features].sum(axis=0)
+
+    def score(tags):
+        return emit[np.arange(len(tags)), tags].sum() + model.move[np.r_[0, tags[:-1]], tags].sum()
+
+    best = -np.inf
+    for own in itertools.product(range(3), repeat=len(free)):
+        tags = np.zeros(len(tokens.start), int)
+        tags[free] = own
+        best = max(best, score(tags))
+    assert abs(score(model.tag(tokens).astype(int)) - best) < 1e-3
+
+
 def test_archive_round_trip_in_chunks(spark):
     big = "ä\r\nWARC/1.1\r\n\r\n" * 900
     rows = [(1, "http://a/ b", big), (2, None, big), (3, "http://c", big), (4, "http://d", None), (5, "http://e", "same"),
