@@ -1,8 +1,8 @@
 """Brings chat records of different layouts into one form and renders them for
 training.
 
-The layout of a record is told by a fingerprint, a hash of its nested field
-paths. It selects a declarative mapping from the fields to turns."""
+The layout of a record is told by a fingerprint, a hash of those of its nested
+field paths that some layout names. It selects a declarative mapping from the fields to turns."""
 
 from __future__ import annotations
 
@@ -68,9 +68,16 @@ def fingerprint(paths: set[str]) -> str:
 
 
 def layout_table(layouts: tuple[Layout, ...] = LAYOUTS) -> dict[str, Layout]:
-    """The layout for each fingerprint, with and without optional fields."""
-    return {fingerprint(own.paths() - set(absent)): own for own in layouts
-            for absent in chain.from_iterable(combinations(own.optional, n) for n in range(len(own.optional) + 1))}
+    """The layout for each fingerprint, with and without optional fields, and with
+    an empty list of turns."""
+    table = {fingerprint({own.each}): own for own in layouts if own.each}
+    return table | {fingerprint(own.paths() - set(absent)): own for own in layouts
+                    for absent in chain.from_iterable(combinations(own.optional, n) for n in range(len(own.optional) + 1))}
+
+
+def _has_entries(record: dict, layout: Layout) -> bool:
+    entries = (record[layout.each] if layout.each else None) or []
+    return isinstance(entries, list) and all(isinstance(e, dict) for e in entries)
 
 
 def _turns(record: dict, layout: Layout) -> Iterator[tuple[str, str]]:
@@ -80,7 +87,7 @@ def _turns(record: dict, layout: Layout) -> Iterator[tuple[str, str]]:
             fields = [text] if isinstance(text, str) else text
             if not any(f in entry for f in fields):
                 continue
-            role = entry[role[1:]] if role[0] == "@" else role
+            role = entry.get(role[1:]) if role[0] == "@" else role
             parts = ["" if entry.get(f) is None else str(entry[f]) for f in fields]
             yield roles.get(role, "" if role is None else str(role)), "\n\n".join(p for p in parts if p)
 
@@ -89,12 +96,13 @@ def canonical_turns(records: DataFrame, record: str, layouts: tuple[Layout, ...]
     """Turn a column of JSON records into rows of ``position``, ``role``, ``text``,
     ``layout`` and ``fingerprint``, beside the other columns of ``records``.
 
-    Null roles and texts are empty. A record that is no JSON object or has an
+    Null roles and texts are empty; fields that no layout names are ignored. A record that is no JSON object or has an
     unknown layout is kept as one row whose role and text are null, so that its
     fingerprint shows which mapping is missing. A record without turns has no row.
     """
     ship_package(records.sparkSession)
     table = layout_table(layouts)
+    named = set().union(*(own.paths() for own in layouts))
     others = [f for f in records.schema.fields if f.name != record]
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -105,8 +113,13 @@ def canonical_turns(records: DataFrame, record: str, layouts: tuple[Layout, ...]
                     value = json.loads(text or "null")
                 except ValueError:
                     value = None
-                mark = fingerprint(field_paths(value)) if isinstance(value, dict) else None
-                layout = table.get(mark)
+                mark = layout = None
+                if isinstance(value, dict):
+                    paths = field_paths(value)
+                    mark = fingerprint(paths & named)
+                    layout = table.get(mark)
+                    if not layout or not _has_entries(value, layout):
+                        mark, layout = fingerprint(paths), None
                 turns = _turns(value, layout) if layout else [(None, None)]
                 for k, (role, words) in enumerate(turns):
                     at.append(i)

@@ -291,6 +291,14 @@ def test_control_strings_survive(spark):
         assert not re.search(r"<\||</?s>|\[/?INST\]|<</?SYS>>", inner)
 
 
+def test_other_fields_do_not_hide_a_layout(spark):
+    """The chat turns here are made up."""
+    rows = [(1, '{"id": 7, "source": {"name": "x"}, "messages": [{"role": "user", "content": "hi", "name": "y"}]}'),
+            (2, '{"id": 8, "messages": []}'), (3, '{"messages": ["hi"]}')]
+    got = chat.canonical_turns(spark.createDataFrame(rows, "k long, record string"), "record").collect()
+    assert sorted((r["k"], r["role"], r["text"]) for r in got) == [(1, "user", "hi"), (3, None, None)]
+
+
 def test_layouts_become_turns(spark):
     """The chat turns here are made up."""
     rows = [(1, '{"messages": [{"role": "user", "content": "hi"}, {"role": "assistant", "content": null}]}'),
