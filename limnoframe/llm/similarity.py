@@ -1,8 +1,8 @@
 """Joins texts whose word n-grams have a high Jaccard similarity.
 
-Candidates come from a MinHash LSH forest: several trees of signatures, in which
-texts meet if they share a prefix. The prefix is as long as the wanted recall
-allows. Candidates are then compared exactly."""
+Candidates come from banded MinHash signatures: texts meet if they agree on all
+minima of some band. Bands are as long as the wanted recall allows. Candidates are
+then compared exactly."""
 
 from __future__ import annotations
 
