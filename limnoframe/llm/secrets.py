@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnoframe.llm.blocks import Rolling, mix, signed, slices
+from limnoframe.llm.common import settle
 from limnoframe.session import read_table, ship_package
 
 #: Kinds in the order in which spans with the same start are listed.
@@ -327,8 +328,8 @@ def fit_secret_tagger(docs: DataFrame, key: str = "doc_id") -> RandomField:
                 [pa.array(c, t) for c, t in zip(zip(*rows), (pa.int32(), pa.int64(), pa.binary(), pa.binary()))],
                 ["group", "rank", "features", "tags"])
 
-    found = (sample.mapInArrow(examples, "group int, rank long, features binary, tags binary")
-             .groupBy("group", "rank").agg(F.min("features").alias("features"), F.min("tags").alias("tags")))
+    found = settle(sample.mapInArrow(examples, "group int, rank long, features binary, tags binary")
+                   .groupBy("group", "rank").agg(F.min("features").alias("features"), F.min("tags").alias("tags")), "secret-pieces")
     rows = [r for g in range(3) for r in found.where(F.col("group") == g).orderBy("rank").limit(most[g]).collect()]
     read = lambda name, kind: np.frombuffer(b"".join(r[name] for r in rows), kind)
     return fit_field(read("features", np.int32).reshape(len(rows), -1, PIECE) if rows else np.zeros((0, 0, PIECE)),
