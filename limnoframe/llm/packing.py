@@ -7,18 +7,16 @@ same for any number of texts."""
 
 from __future__ import annotations
 
-import base64
 import os
 from collections.abc import Iterator
-from functools import cache
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from limnoframe.llm.common import number_rows, settle
+from limnoframe.llm.tokens import byte_bpe
 from limnoframe.session import read_table, ship_package
 
 WINDOW = 1024
@@ -26,31 +24,21 @@ END_OF_TEXT = 0
 #: Parts in which the pieces of one length are numbered.
 NUMBER_PARTS = 256
 _BATCH_TOKENS = 1 << 21
-#: How the vocabulary's tokenizer splits a text into words.
-_SPLIT = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
-@cache
-def byte_bpe(path: str) -> tiktoken.Encoding:
-    """The tokenizer of a rank file: lines of a base64 token and its id."""
-    with open(path, "rb") as f:
-        ranks = {base64.b64decode(token): int(i) for token, i in map(bytes.split, f)}
-    return tiktoken.Encoding(os.path.basename(path), pat_str=_SPLIT, mergeable_ranks=ranks, special_tokens={})
-
-
-def tokenize(docs: DataFrame, rank_file: str, key: str = "doc_id", window: int = WINDOW) -> DataFrame:
+def tokenize(docs: DataFrame, folder: str, key: str = "doc_id", window: int = WINDOW) -> DataFrame:
     """Cut every whole text into pieces of at most ``window`` tokens.
 
     Returns ``key``, ``start`` (tokens of the text before the piece), ``length``,
     ``doc_tokens`` and ``ids`` (little-endian 32-bit integers). Each text ends
     with one :data:`END_OF_TEXT`; null and empty texts are that token alone.
-    ``rank_file`` must be readable on every executor.
+    ``folder`` has the vocabulary and must be readable on every executor.
     """
     ship_package(docs.sparkSession)
     names = [key, "start", "length", "doc_tokens", "ids"]
 
     def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encode = byte_bpe(rank_file).encode_ordinary
+        encode = byte_bpe(folder).encode
         for batch in batches:
             rows, held = [], 0
 
@@ -155,8 +143,8 @@ def pack(pieces: DataFrame, key: str = "doc_id", window: int = WINDOW) -> DataFr
 
 def packed_pieces(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenize and pack documents; pieces carry a checksum of their ids."""
-    rank_file = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.tiktoken")
-    pieces = settle(tokenize(docs, rank_file).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
+    folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
+    pieces = settle(tokenize(docs, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids"), "pieces")
     return pack(pieces).select("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
 
 

@@ -154,11 +154,11 @@ def test_pieces_hold_every_token_once(spark):
     from tokenizers import Tokenizer
     folder = os.environ["TOKENIZER_DIR"]
     tokenizer = Tokenizer.from_file(os.path.join(folder, "byte_bpe_50k.json"))
-    tokenizer.encode_special_tokens = True
     rng = random.Random(6)
     texts = [words(rng, n) for n in (1, 700, 3000, 5, 90, 91, 400)] + [None, "", "Ä \x1c\x85 漢字  \n\n it's <|endoftext|> ²½"]
+    texts += ["<|endoftext|>", "a  <|endoftext|>  b <|endoftext|><|endo", "x" + " " * 2_000_000 + "y", "\n\t" * 9_000 + "<|endoftext|>"]
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
-    pieces = packing.tokenize(docs, os.path.join(folder, "byte_bpe_50k.tiktoken"))
+    pieces = packing.tokenize(docs, folder)
     rows = packing.pack(pieces).collect()
     for i, text in enumerate(texts):
         own = sorted((r for r in rows if r["doc_id"] == i), key=lambda r: r["start"])
