@@ -1,6 +1,7 @@
 """Incremental merge and resumable grid ingest: restarts reach the full result."""
 
 import datetime as dt
+import glob
 import os
 import tempfile
 
@@ -60,7 +61,9 @@ def test_resume_grid_ingest_completes_and_is_idempotent(spark):
     first = resume_grid_ingest(grid, out)
     assert first["partitions_written"] == 2
     assert rows_of(read_grid_folder(spark, out).toPandas()) == rows_of(clean.select(*read_grid_folder(spark, out).columns).toPandas())
+    files = {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{out}/*/*/*.parquet")}
     assert resume_grid_ingest(grid, out)["partitions_written"] == 0
+    assert files == {f: os.stat(f).st_mtime_ns for f in glob.glob(f"{out}/*/*/*.parquet")}
 
 
 def test_a_stream_continues_after_a_restart(spark):
