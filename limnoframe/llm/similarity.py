@@ -1,8 +1,9 @@
 """Joins texts whose word n-grams have a high Jaccard similarity.
 
-Candidates come from banded MinHash signatures: texts meet if they agree on all
-minima of some band. Bands are as long as the wanted recall allows. Candidates are
-then compared exactly."""
+Candidates come from MinHash signatures: each of several trees orders the texts by
+a sequence of minima, and texts with a common prefix there meet. Prefixes are as
+long as the wanted recall allows. Only texts that met are compared, exactly, and
+each pair once, in the first tree that joins it."""
 
 from __future__ import annotations
 
@@ -59,6 +60,15 @@ def _signatures(batches: Iterator[pa.RecordBatch], ngram: int, length: int) -> I
                 ["doc_id", "content", "prefixes"])
 
 
+def _met_before(earlier: np.ndarray) -> np.ndarray:
+    """Which texts share a prefix of an earlier tree; 0 stands for none."""
+    met = np.zeros((len(earlier),) * 2, bool)
+    for prefix in earlier.T:
+        if prefix.any():
+            met |= (prefix[:, None] == prefix) & (prefix != 0)
+    return met
+
+
 def _compare(text: np.ndarray, grams: np.ndarray, n: int, threshold: float) -> np.ndarray:
     """Which of ``n`` texts are similar, as a symmetric matrix."""
     sizes = np.bincount(text, minlength=n).astype(np.float32)
@@ -82,7 +92,7 @@ def _compare(text: np.ndarray, grams: np.ndarray, n: int, threshold: float) -> n
 
 
 def _link_groups(batches: Iterator[pa.RecordBatch], ngram: int, threshold: float) -> Iterator[pa.RecordBatch]:
-    """Rows come sorted by (root, low, high, doc_id); each such group is compared."""
+    """Rows come sorted by (prefix, low, high, doc_id); each such group is compared."""
     def compare(rows: list[tuple]) -> pa.RecordBatch:
         out: list[list[np.ndarray]] = [[], [], []]
         block_text, block_grams = [], []
@@ -98,6 +108,8 @@ def _link_groups(batches: Iterator[pa.RecordBatch], ngram: int, threshold: float
             if rows[a][1] != rows[a][2]:
                 part = np.array([r[4] for r in rows[a:b]])
                 similar &= part[:, None] != part
+            if similar.any():
+                similar &= ~_met_before(np.array([r[6] for r in rows[a:b]], np.int64))
             hub = np.arange(b - a)
             while True:
                 lower = np.minimum(hub, np.where(similar, hub, b - a).min(axis=1))
@@ -125,6 +137,28 @@ def _link_groups(batches: Iterator[pa.RecordBatch], ngram: int, threshold: float
         yield compare(rows)
 
 
+def _members(prefixes: DataFrame) -> DataFrame:
+    """``node``, ``prefix`` and ``earlier`` of all texts that share a prefix.
+
+    ``prefixes`` has (node, tree, prefix). ``earlier`` lists the shared prefixes of
+    the trees before, 0 where there is none. A prefix whose texts all share an
+    earlier one as well joins no new pair and is left out."""
+    meet = (prefixes.groupBy("prefix").agg(F.min("node").alias("hub"), F.max("node").alias("top"))
+            .where("hub < top").select("prefix"))
+    shared = settle(skew_join(prefixes, meet, "prefix").select("node", "tree", "prefix"), "shared-prefixes")
+    own = shared.groupBy("node").agg(F.map_from_entries(F.collect_list(F.struct("tree", "prefix"))).alias("own"))
+    before = F.transform(F.sequence(F.lit(0), F.lit(TREES - 1)), lambda t: F.when(
+        t < F.col("tree"), F.coalesce(F.try_element_at("own", t), F.lit(0))).otherwise(0).cast("long"))
+    members = settle(own.select("node", "own", F.explode("own").alias("tree", "prefix"))
+                     .select("node", "prefix", before.alias("earlier")), "members")
+    size = members.groupBy("prefix").agg(F.count(F.lit(1)).alias("size"))
+    covered = (members.select("prefix", F.explode("earlier").alias("by")).where("by <> 0")
+               .groupBy("prefix", "by").agg(F.count(F.lit(1)).alias("size"))
+               .join(size, ["prefix", "size"]).select("prefix").distinct())
+    new = size.join(covered, "prefix", "left_anti").select("prefix")
+    return skew_join(members, new, "prefix")
+
+
 def similar_documents(docs: DataFrame, ngram: int = NGRAM, threshold: float = THRESHOLD) -> DataFrame:
     """Return ``doc_id``, ``class_id``, ``n_links`` and ``n_copies`` per row of
     ``docs`` (``doc_id`` a long, ``text``).
@@ -136,9 +170,9 @@ def similar_documents(docs: DataFrame, ngram: int = NGRAM, threshold: float = TH
     after its smallest ``doc_id``. A text of fewer than ``ngram`` words is one
     n-gram; a text without words is alone in its class.
 
-    Equal texts are compared once. A group of different texts that all resemble
-    each other is compared completely, in parts of :data:`PART_TEXTS`, but only
-    counts and one link per text leave a task.
+    Equal texts are compared once. Different texts that share a prefix are compared
+    completely, in parts of :data:`PART_TEXTS`, but only counts and one link per text
+    leave a task.
     """
     ship_package(docs.sparkSession)
     length = prefix_length(threshold)
@@ -147,25 +181,21 @@ def similar_documents(docs: DataFrame, ngram: int = NGRAM, threshold: float = TH
     texts = settle(signatures.where("content is not null").groupBy("content")
                    .agg(F.min("doc_id").alias("node"), F.count(F.lit(1)).alias("n_copies")), "texts")
 
-    prefixes = (signatures.join(texts.select("content", F.col("node").alias("doc_id")), ["content", "doc_id"])
-                .select(F.col("doc_id").alias("node"), F.explode("prefixes").alias("prefix")))
-    meet = (prefixes.groupBy("prefix").agg(F.min("node").alias("hub"), F.max("node").alias("top"))
-            .where("hub < top").select("prefix", "hub"))
-    near = connected_components(skew_join(prefixes, meet, "prefix")
-                                .select(F.col("node").alias("a"), F.col("hub").alias("b")))
-    near = near.unionAll(near.select(F.col("root").alias("node"), "root").distinct())
-    parts = near.groupBy("root").agg(F.ceil(F.count("node") / PART_TEXTS).cast("int").alias("parts"))
+    members = _members(signatures.join(texts.select("content", F.col("node").alias("doc_id")), ["content", "doc_id"])
+                       .select(F.col("doc_id").alias("node"), F.posexplode("prefixes").alias("tree", "prefix")))
+    parts = members.groupBy("prefix").agg(F.ceil(F.count("node") / PART_TEXTS).cast("int").alias("parts"))
     part = F.pmod(F.xxhash64("node"), F.col("parts")).cast("int")
-    groups = (skew_join(near, parts, "root").withColumn("part", part)
+    groups = (skew_join(members, parts, "prefix").withColumn("part", part)
               .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1)))
-              .select("root", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
-                      F.col("node").alias("doc_id"), "part"))
+              .select("prefix", F.least("part", "other").alias("low"), F.greatest("part", "other").alias("high"),
+                      F.col("node").alias("doc_id"), "part", "earlier"))
     # The texts are always shuffled to their groups: the list of groups grows with
     # the data, so sending it to all tasks would only suit small tables.
+    key = ["prefix", "low", "high"]
     links = settle(groups.hint("merge").join(docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
                                .where("text is not null"), "doc_id")
-                   .select("root", "low", "high", "doc_id", "part", "text")
-                   .repartition("root", "low", "high").sortWithinPartitions("root", "low", "high", "doc_id")
+                   .select(*key, "doc_id", "part", "text", "earlier")
+                   .repartition(*key).sortWithinPartitions(*key, "doc_id")
                    .mapInArrow(lambda b: _link_groups(b, ngram, threshold), "a long, b long, n_links long"),
                    "similar")
 
