@@ -128,10 +128,12 @@ def best_first(nodes: list[dict], splits: list[dict], features: Sequence[str],
                     continue
                 gain = tnodes[h]["sse"] - s["child_sse"]
                 if gain > 1e-12 * max(1.0, tnodes[h]["sse"]):
-                    cands.append((-gain, ids[h], h))
+                    cands.append((gain, ids[h], h))
             if not cands:
                 break
-            _, _, h = min(cands)
+            # Equal gains differ in their last digits.
+            enough = max(cands)[0] - 1e-9 * max(cands)[0] - 1e-12 * tnodes[0]["sse"]
+            h = min((i, h) for gain, i, h in cands if gain >= enough)[1]
             split_done[h] = split_of[(tree, h)]
             leaves.remove(h)
             for child in (2 * h + 1, 2 * h + 2):

@@ -32,7 +32,8 @@ def _weather_extras(months: DataFrame, freq: str, out: str) -> DataFrame:
 
 def _winter_sums(df: DataFrame, order: str, cols: list[str], start_month: int, min_periods: int) -> DataFrame:
     """Sum of each column over the winter (start month to March/April, labelled
-    by its end year) attached to every row of the winter's end year."""
+    by its end year) attached to every row of the winter's end year. A winter with
+    fewer than ``min_periods`` known months has none."""
     m = F.month(order)
     wy = F.when(m >= start_month, F.year(order) + 1).when(m <= (start_month + 5) % 12, F.year(order))
     sums = (df.withColumn("_wy", wy).filter(F.col("_wy").isNotNull()).groupBy("lake_id", "_wy")
@@ -54,7 +55,7 @@ def monthly_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     trail = ([trailing(k, "month_end", "pptn", n, "sum").alias(f"pptn_prev_{n}") for n in range(2, 7)]
              + [trailing(k, "month_end", "temp", n, "mean").alias(f"temp_prev_{n}") for n in (2, 3)])
     wide = m.select("*", *lags, *trail)
-    wide = _winter_sums(wide, "month_end", ["pptn", "rain_days", "q"], 10, 4)
+    wide = _winter_sums(wide, "month_end", ["pptn", "rain_days", "q"], 10, 6)
     summer = (m.filter(F.month("month_end").between(6, 8)).groupBy("lake_id", F.year("month_end").alias("_y"))
               .agg(*[F.avg(c).alias(f"{c}_prev_summer") for c in ("tp", "chla", "colour")]))
     wide = (wide.withColumn("_y", F.year("month_end") - 1).join(summer, ["lake_id", "_y"], "left").drop("_y"))
@@ -86,6 +87,19 @@ def seasonal_feature_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
     return wide.join(prev, ["lake_id", "year"], "left").drop("year")
 
 
+def target_matrix(matrix: DataFrame, target: str) -> DataFrame:
+    """The rows of :func:`monthly_feature_matrix` that have the target, as ``y``, with
+    all features but those that must not explain it: its own current value and
+    class, and the excluded measures in any form."""
+    column = TARGETS[target]
+    hidden = {column, f"{target}_status", "targets"}
+    families = tuple(f"{out}_" for out in EXCLUDED[target])
+    features = [c for c in matrix.columns if c not in hidden and not f"{c}_".startswith(families or ("\0",))]
+    keys = ["lake_id", "month_end"]
+    return (matrix.where(F.col(column).isNotNull())
+            .select(*keys, F.col(column).alias("y"), *(c for c in features if c not in keys)))
+
+
 def monthly_target_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
     """One monthly modelling matrix per target: measures, their month before, last
     summer's means and trailing weather. What must not explain the target, and its

@@ -198,6 +198,45 @@ def horizon_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     return g.groupBy("lake_id").applyInPandas(_horizon_windows, HORIZON_SCHEMA)
 
 
+def interval_coverage(backtest: DataFrame, min_errors: int = 10, outside: float = 0.1) -> DataFrame:
+    """How often the range from a forecast's ``outside`` to its ``1 - outside`` error
+    quantile held the observed value, by horizon.
+
+    ``backtest`` has (lake_id, cutoff, ds, y, yhat, horizon_days). The range of a
+    forecast is built from the lake's errors up to its cutoff; without
+    ``min_errors`` of them it is left out. Each horizon counts with the next smaller
+    ones, as in :func:`horizon_metrics`."""
+    rows = backtest.filter(F.col("y") > 0).withColumn("error", F.ln(F.col("y") / F.col("yhat")))
+    cuts = rows.select("lake_id", "cutoff").distinct()
+    known = (rows.select("lake_id", F.col("ds").alias("seen"), "error").join(cuts, "lake_id")
+             .filter(F.col("seen") <= F.col("cutoff")).groupBy("lake_id", "cutoff")
+             .agg(F.count(F.lit(1)).alias("errors"), F.percentile("error", F.array(F.lit(outside), F.lit(1 - outside))).alias("q"))
+             .filter(F.col("errors") >= min_errors))
+    low, high = (F.col("yhat") * F.exp(F.col("q")[i]) for i in (0, 1))
+    by_horizon = (rows.join(known, ["lake_id", "cutoff"])
+                  .withColumn("held", F.col("y").between(low * (1 - 1e-9), high * (1 + 1e-9)).cast("int"))
+                  .groupBy("lake_id", "horizon_days").agg(F.count(F.lit(1)).alias("n"), F.sum("held").alias("held"),
+                                                          F.sum(high - low).alias("width")))
+    lake, upto = Window.partitionBy("lake_id"), Window.partitionBy("lake_id").orderBy("horizon_days")
+    sums = [(F.sum(c).over(upto)).alias(f"{c}_upto") for c in ("n", "held", "width")]
+    g = by_horizon.select("*", *sums, F.greatest(F.lit(1), F.floor(0.1 * F.sum("n").over(lake))).alias("least"))
+    before = g.select("lake_id", F.col("horizon_days").alias("first"), *(
+        (F.col(f"{c}_upto") - F.col(c)).alias(f"{c}_before") for c in ("n", "held", "width")))
+    window = F.max_by(F.struct("n_before", "held_before", "width_before"), "first")
+    n = F.col("n_upto") - F.col("w.n_before")
+    # A lake has at most one group per day of the horizon.
+    return (g.join(before, "lake_id").filter((F.col("first") <= F.col("horizon_days"))
+                                             & (F.col("n_upto") - F.col("n_before") >= F.col("least")))
+            .groupBy("lake_id", "horizon_days", "n_upto", "held_upto", "width_upto").agg(window.alias("w"))
+            .select("lake_id", "horizon_days", n.alias("n"), ((F.col("held_upto") - F.col("w.held_before")) / n).alias("coverage"),
+                    ((F.col("width_upto") - F.col("w.width_before")) / n).alias("width")))
+
+
+def forecast_interval_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Coverage of 80 % ranges around the backtested log-linear forecasts."""
+    return interval_coverage(cut_lineage(backtest_log_ols(spark, data_dir)))
+
+
 def mape_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
     """Median and mean absolute percentage error per lake and calendar month."""
     bt = backtest_log_ols(spark, data_dir).filter(F.col("y") > 0)

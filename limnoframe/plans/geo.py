@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import (ArrayType, DoubleType, LongType, StructField, StructType)
 
 from ..functions.expressions import KELVIN_OFFSET
-from ..functions.geometry import lonlat_to_utm33, polygons_area, close_ring_sql, signed_ring_area_sql, utm33_to_lonlat
+from ..functions.geometry import (UTM33_LON0, UTM_FALSE_EASTING, bound, close_ring_sql, lonlat_to_laea,
+                                  lonlat_to_utm33, polygons_area, signed_ring_area_sql, utm33_to_lonlat)
 from ..operators.geo import (assemble_polygons, cell_edges, loop_report, polygon_cell_overlap,
                              upstream_membership)
-from ..session import read_table, ship_package
+from ..session import cut_lineage, read_table, ship_package
+from ..sources.catalog import catalog_data_links as catalog_links
 from ..sources.grid import clean_grid_values
 from ..sources.stations import ingest_stations as split_stations
+from .common import station_series
 
 # The weather grid: 1 km squares whose lower-left corner is
 # (GRID_X0 + GRID_SIZE * ix, GRID_Y0 + GRID_SIZE * iy) in EPSG:32633.
@@ -288,17 +291,120 @@ def catchments_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
     return props.select("catchment_id", feature.alias("feature"))
 
 
-def write_features(features: DataFrame, path: str) -> str:
-    """Write Feature rows as a folder of newline-delimited GeoJSON, in parallel."""
-    features.select("feature").write.text(path)
+def write_feature_collection(features: DataFrame, path: str) -> str:
+    """Write Feature rows as one GeoJSON FeatureCollection.
+
+    The tasks write numbered parts; joined in the order of their names, they are
+    the document. No task and no single file holds all features."""
+    rows = cut_lineage(features.select("feature").withColumn("id", F.monotonically_increasing_id()))
+    first = F.broadcast(rows.agg(F.min("id").alias("first")))
+    ends = features.sparkSession.createDataFrame(
+        [(-1, '{"type":"FeatureCollection","features":['), (None, "]}")], "id long, line string")
+    lines = rows.join(first).select("id", F.when(F.col("id") == F.col("first"), F.col("feature"))
+                                    .otherwise(F.concat(F.lit(","), F.col("feature"))).alias("line"))
+    order = F.asc_nulls_last("id")
+    lines.unionByName(ends).repartitionByRange(order).sortWithinPartitions(order).select("line").write.text(path)
     return path
 
 
+def catchment_search_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box in degrees around everything within 2 km of each register catchment's
+    extent in metres, for archives that cut out data by longitude and latitude."""
+    extent = (read_table(spark, data_dir, "catchment_shapes")
+              .select("catchment_id", F.explode("polygons").alias("rings"))
+              .select("catchment_id", F.explode("rings").alias("ring"))
+              .select("catchment_id", F.inline("ring")).where("x is not null and y is not null")
+              .groupBy("catchment_id").agg(F.min("x").alias("x0"), F.max("x").alias("x1"),
+                                           F.min("y").alias("y0"), F.max("y").alias("y1")))
+    return degree_boxes(extent, "catchment_id", BOX_MARGIN_M)
+
+
+def degree_boxes(extent: DataFrame, key: str, margin: float) -> DataFrame:
+    """``west``, ``south``, ``east`` and ``north`` of all points at most ``margin``
+    metres from each upright rectangle ``x0``, ``y0``, ``x1``, ``y1`` in UTM 33N.
+
+    Meridians and parallels are curved in metres, so an extreme lies on a rounded
+    corner, where the outline runs along the meridian or parallel, or for the
+    northern one also above the central meridian."""
+    middle = F.least(F.greatest(F.lit(UTM_FALSE_EASTING), F.col("x0")), F.col("x1"))
+    # A point of the rectangle and the way to go from there: east and north.
+    starts = F.array(*(F.struct(x.alias("x"), y.alias("y"), F.lit(e).alias("e"), F.lit(n).alias("n"))
+                       for xs, ys, e, n in (((F.col("x0"),), (F.col("y0"), F.col("y1")), -1, 0),
+                                            ((F.col("x1"),), (F.col("y0"), F.col("y1")), 1, 0),
+                                            ((F.col("x0"), F.col("x1")), (F.col("y0"),), 0, -1),
+                                            ((F.col("x0"), middle, F.col("x1")), (F.col("y1"),), 0, 1))
+                       for x in xs for y in ys))
+
+    def placed(points: DataFrame, x: F.Column, y: F.Column) -> DataFrame:
+        return points.withColumn("at", F.struct(*(c.alias(n) for n, c in zip(("lon", "lat"), utm33_to_lonlat(x, y)))))
+
+    points = placed(extent.select(key, F.inline(starts)), F.col("x"), F.col("y"))
+    # The direction of true north is taken at the start first, then where that leads.
+    for _ in range(2):
+        turn = F.atan(F.tan(F.radians(F.col("at.lon") - UTM33_LON0)) * F.sin(F.radians("at.lat")))
+        points = points.withColumn("turn", turn)
+        points = placed(points, F.col("x") + margin * (F.col("e") * F.cos("turn") - F.col("n") * F.sin("turn")),
+                        F.col("y") + margin * (F.col("e") * F.sin("turn") + F.col("n") * F.cos("turn")))
+    return points.groupBy(key).agg(F.min("at.lon").alias("west"), F.min("at.lat").alias("south"),
+                                   F.max("at.lon").alias("east"), F.max("at.lat").alias("north"))
+
+
+def catchments_equal_area(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register catchments in the European equal-area system EPSG:3035, with the
+    area they have there. Vertices keep their order; NULLs stay."""
+    def moved(v: F.Column) -> F.Column:
+        lonlat = F.struct(*(c.alias(n) for n, c in zip(("lon", "lat"), utm33_to_lonlat(v["x"], v["y"]))))
+        there = bound(lonlat, lambda p: F.struct(*(
+            c.alias(n) for n, c in zip(("x", "y"), lonlat_to_laea(p["lon"], p["lat"])))))
+        return F.when(v.isNotNull(), there)
+
+    polygons = F.transform("polygons", lambda p: F.transform(p, lambda r: F.transform(r, moved)))
+    return (read_table(spark, data_dir, "catchment_shapes").select("catchment_id", polygons.alias("polygons"))
+            .withColumn("area_km2", polygons_area("polygons") / 1e6))
+
+
+def grid_fetch_plan(spark: SparkSession, data_dir: str, first: str = "1970-01-01", last: str = "2019-12-31") -> DataFrame:
+    """Days of weather that the stored grid lacks, each with the archive file to
+    fetch for it (NULL if the catalogue has none) and how many there are."""
+    grid, pages = (read_table(spark, data_dir, n) for n in ("grid_values", "catalog_pages"))
+    wanted = spark.range(1).select(F.explode(F.array(F.lit("RR"), F.lit("TG"))).alias("variable"),
+                                   F.lit(first).cast("date").alias("first")).select(
+        "variable", F.explode(F.sequence("first", F.lit(last).cast("date"))).alias("day"))
+    named = F.try_to_date(F.regexp_extract("url", r"([0-9]{8})\.nc$", 1), "yyyyMMdd")
+    files = (catalog_links(pages).select("url", "variable", named.alias("day")).where("day is not null").distinct()
+             .groupBy("variable", "day").agg(F.min("url").alias("url"), F.count(F.lit(1)).alias("n_files")))
+    return (wanted.join(grid.select("variable", "day").distinct(), ["variable", "day"], "left_anti")
+            .join(files, ["variable", "day"], "left")
+            .select("variable", "day", "url", F.coalesce("n_files", F.lit(0)).cast("long").alias("n_files")))
+
+
+def station_grid_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each station's daily precipitation and temperature are from the
+    weather grid at its place."""
+    at = lambda c, origin: F.floor((F.col(c) - origin) / GRID_SIZE).cast("int")
+    places = (reproject_stations(spark, data_dir).where("x is not null and y is not null")
+              .select("station_id", at("x", GRID_X0).alias("ix"), at("y", GRID_Y0).alias("iy")))
+    measured = (station_series(spark, data_dir).where("variable in ('pptn', 'temp') and value is not null")
+                .select("station_id", "variable", "day", F.when(F.col("variable") == "pptn", F.greatest("value", F.lit(0.0)))
+                        .otherwise(F.col("value")).alias("station")))
+    name = F.when(F.col("variable") == "RR", "pptn").when(F.col("variable") == "TG", "temp")
+    # Only cells with a station are de-duplicated and joined by day.
+    cells = clean_grid_values(read_table(spark, data_dir, "grid_values")
+                              .join(places.select("ix", "iy").distinct(), ["ix", "iy"], "left_semi"))
+    grid = (cells.where("value is not null").join(places, ["ix", "iy"])
+            .select("station_id", name.alias("variable"), "day", F.when(F.col("variable") == "TG", F.col("value") - KELVIN_OFFSET)
+                    .otherwise(F.col("value")).alias("grid")))
+    gap = F.col("station") - F.col("grid")
+    varies = (F.min("station") < F.max("station")) & (F.min("grid") < F.max("grid"))
+    return (measured.join(grid, ["station_id", "variable", "day"]).groupBy("station_id", "variable")
+            .agg(F.count(F.lit(1)).alias("n_days"), F.avg(gap).alias("bias"), F.avg(F.abs(gap)).alias("mae"),
+                 F.when(varies, F.corr("station", "grid")).alias("r")))
+
+
 def catalog_data_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data-access links of daily precipitation and temperature files for
     1970-2019 from the crawled catalogue pages."""
-    from ..sources.catalog import catalog_data_links as links
-    return links(read_table(spark, data_dir, "catalog_pages"))
+    return catalog_links(read_table(spark, data_dir, "catalog_pages"))
 
 
 def grid_histogram(spark: SparkSession, data_dir: str) -> DataFrame:

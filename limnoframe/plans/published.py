@@ -8,8 +8,9 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from ..session import new_work_dir, read_table
+from ..session import cut_lineage, new_work_dir, read_table
 from ..sources import daily, samples as sample_source, stations as station_source
+from ..sources.csv import read_site_csv, write_site_csv
 from ..sources.sinks import write_table
 from . import features, forecast, geo, lake, models, outlook
 
@@ -109,5 +110,30 @@ def forest_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def monthly_target_matrices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Monthly modelling matrices, stored by target."""
-    return publish(features.monthly_target_matrices(spark, data_dir), new_work_dir(spark, "targets"), ["target"])
+    """One stored modelling matrix per target with all features that may explain it;
+    returned are the measures and trailing weather of all targets, stored beside."""
+    out = new_work_dir(spark, "targets")
+    matrix = cut_lineage(features.monthly_feature_matrix(spark, data_dir))
+    for target in features.TARGETS:
+        write_table(features.target_matrix(matrix, target), os.path.join(out, target))
+    return publish(features.monthly_target_matrices(spark, data_dir), os.path.join(out, "measures"), ["target"])
+
+
+def catchments_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+    """GeoJSON Features of the register catchments, with the FeatureCollection of all
+    of them stored in numbered parts."""
+    found = cut_lineage(geo.catchments_geojson(spark, data_dir))
+    geo.write_feature_collection(found, os.path.join(new_work_dir(spark, "geojson"), "catchments"))
+    return found
+
+
+def grid_fetch_plan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Missing days of weather with the file to fetch, one list per variable."""
+    return publish(geo.grid_fetch_plan(spark, data_dir), new_work_dir(spark, "fetch-plan"), ["variable"])
+
+
+def lake_csv_exchange(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every lake's daily panel as CSV files for other tools, as read back from them."""
+    panel = lake.lake_daily_panel(spark, data_dir)
+    path = write_site_csv(panel, os.path.join(new_work_dir(spark, "exchange"), "panel"), "lake_id")
+    return read_site_csv(spark, path, panel.schema)

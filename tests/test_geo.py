@@ -113,10 +113,13 @@ def test_geojson_features_in_degrees_with_clockwise_shells(spark, data_root):
     import os
     import tempfile
 
-    from limnoframe.plans.geo import catchments_geojson, write_features
+    from limnoframe.plans.geo import catchments_geojson, write_feature_collection
     feats = catchments_geojson(spark, os.path.join(data_root, "sf0.01"))
-    path = write_features(feats, os.path.join(tempfile.mkdtemp(prefix="geojson-"), "features"))
-    docs = [json.loads(r["value"]) for r in spark.read.text(path).collect()]
+    path = write_feature_collection(feats, os.path.join(tempfile.mkdtemp(prefix="geojson-"), "features"))
+    parts = sorted(f for f in os.listdir(path) if f.startswith("part-"))
+    whole = json.loads("".join(open(os.path.join(path, f)).read() for f in parts))
+    assert whole["type"] == "FeatureCollection"
+    docs = whole["features"]
     assert len(docs) == spark.read.parquet(os.path.join(data_root, "sf0.01", "catchment_shapes.parquet")).count()
     for f in docs:
         if f["geometry"] is None:
