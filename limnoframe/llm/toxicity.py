@@ -11,37 +11,51 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from limnoframe.llm.blocks import Block, slices
+from limnoframe.llm.blocks import Block, ranges, slices
 from limnoframe.llm.common import settle
 from limnoframe.session import read_table, ship_package
 
 BUCKET_BITS = 20
 #: The model is fitted on at most this many labelled texts.
 FIT_ROWS = 20_000
-#: Of the hashed terms, those whose share differs between the classes by at
-#: least MIN_Z standard errors are used, the strongest MAX_TERMS at most.
-MIN_Z, MAX_TERMS = 4.0, 1024
-FACTORS, STEPS, RATE, PENALTY = 4, 200, 0.05, 1e-4
+#: A term of fewer of these texts says nothing about others.
+MIN_TEXTS = 3
+FACTORS, EPOCHS, BATCH, RATE = 4, 12, 1000, 0.05
+#: What a term must add to stay in the model. Weights that gain less fall to 0.
+PENALTY = 0.006
+#: Toxic texts are rare, so each counts up to so many times in the fit.
+MOST_WEIGHT = 10.0
+#: One in so many texts is kept from the fit to turn its scores into probabilities.
+CALIBRATE_ONE_IN = 5
 TOXIC_FROM = 0.3
 
 
 @dataclass
 class FactorizationMachine:
-    """``terms`` are the buckets in use, sorted; row i of ``weight`` and
-    ``factors`` belongs to ``terms[i]``."""
+    """``terms`` are the buckets in use, sorted; row i of ``weights`` belongs to
+    ``terms[i]``: first the term's own weight, then its factors. ``slope`` and
+    ``shift`` make the sums into log-odds."""
 
     terms: np.ndarray
-    bias: float
-    weight: np.ndarray
-    factors: np.ndarray
+    weights: np.ndarray
+    bias: float = 0.0
+    slope: float = 1.0
+    shift: float = 0.0
+
+    def raw(self, text: np.ndarray, term: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+        """Scores of ``n`` texts and the sums of their weights; ``text`` and ``term``
+        list which of the terms each has."""
+        own = self.weights[term]
+        sums = np.stack([np.bincount(text, w, n) for w in own.T], axis=1)
+        squares = np.bincount(text, (own[:, 1:] ** 2).sum(axis=1), n)
+        return sums[:, 0] + self.bias + ((sums[:, 1:] ** 2).sum(axis=1) - squares) / 2, sums
 
     def score(self, text: np.ndarray, term: np.ndarray, n: int) -> np.ndarray:
-        """Probabilities of ``n`` texts; ``text`` and ``term`` list which of the
-        terms each has."""
-        linear = np.bincount(text, self.weight[term], n) + self.bias
-        for v in self.factors.T:
-            linear += (np.bincount(text, v[term], n) ** 2 - np.bincount(text, v[term] ** 2, n)) / 2
-        return 1 / (1 + np.exp(-np.clip(linear, -30, 30)))
+        return _share(self.raw(text, term, n)[0] * self.slope + self.shift)
+
+
+def _share(log_odds: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(log_odds, -30, 30)))
 
 
 def _terms(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
@@ -62,42 +76,51 @@ def _used(terms: np.ndarray, text: np.ndarray, bucket: np.ndarray) -> tuple[np.n
     return text[there], at[there]
 
 
-def _class_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    total = np.zeros((2, 1 << BUCKET_BITS), np.int64)
-    for batch in batches:
-        texts, label = batch.column("text").to_pylist(), batch.column("label").to_numpy()
-        for low, high in slices(texts):
-            text, bucket = _terms(texts[low:high])
-            for k in (0, 1):
-                total[k] += np.bincount(bucket[label[low:high][text] == k], minlength=total.shape[1])
-    seen = np.flatnonzero(total.any(axis=0))
-    yield pa.RecordBatch.from_arrays([pa.array(seen, pa.int32()), pa.array(total[0, seen]),
-                                      pa.array(total[1, seen])], ["bucket", "n0", "n1"])
-
-
-def _train(text: np.ndarray, term: np.ndarray, label: np.ndarray, terms: np.ndarray) -> FactorizationMachine:
-    """Full-batch descent on the logistic loss with per-weight step sizes.
-    ``text`` and ``term`` list which of ``terms`` each text has."""
-    share = min(max(float(label.mean()), 1e-3), 1 - 1e-3) if len(label) else 1e-3
-    model = FactorizationMachine(terms, float(np.log(share / (1 - share))), np.zeros(len(terms)),
-                                 np.random.default_rng(0).normal(0, 0.01, (len(terms), FACTORS)))
-    if not len(term):
-        return model
-    moved = [np.zeros_like(model.weight), np.zeros_like(model.factors)]
-    seen = [np.zeros_like(model.weight), np.zeros_like(model.factors)]
-    for step in range(1, STEPS + 1):
-        error = (model.score(text, term, len(label)) - label) / len(label)
-        each = error[text]
-        pairs = [np.bincount(text, v[term], len(label))[text] - v[term] for v in model.factors.T]
-        grads = [np.bincount(term, each, len(terms)) + PENALTY * model.weight,
-                 np.stack([np.bincount(term, each * p, len(terms)) for p in pairs], axis=1)
-                 + PENALTY * model.factors]
-        model.bias -= RATE * float(error.sum())
-        for value, grad, m, v in zip((model.weight, model.factors), grads, moved, seen):
-            m += 0.1 * (grad - m)
-            v += 0.01 * (grad ** 2 - v)
-            value -= RATE * (m / (1 - 0.9 ** step)) / (np.sqrt(v / (1 - 0.99 ** step)) + 1e-8)
-    return model
+def _fit(first: np.ndarray, term: np.ndarray, label: np.ndarray, terms: np.ndarray) -> FactorizationMachine:
+    """Learn the weights of all ``terms`` from texts: text i has the terms
+    ``term[first[i]:first[i + 1]]``.
+
+    Each step follows the gradient of the logistic loss over one batch, then
+    pulls every weight towards 0 by the penalty. Small gradients, as chance terms
+    have, make small steps, so those terms do not outrun it."""
+    rng = np.random.default_rng(0)
+    model = FactorizationMachine(terms, rng.normal(0, 0.02, (len(terms), 1 + FACTORS)))
+    w = model.weights
+    mean, square, step = np.zeros_like(w), np.zeros_like(w), 0
+    importance = np.where(label == 1, min(MOST_WEIGHT, (label == 0).sum() / max((label == 1).sum(), 1)), 1.0)
+    for _ in range(EPOCHS):
+        order = rng.permutation(len(label))
+        for low in range(0, len(order), BATCH):
+            own = order[low:low + BATCH]
+            at, text = ranges(first[own], first[own + 1] - first[own])
+            has = term[at]
+            raw, sums = model.raw(text, has, len(own))
+            error = (_share(raw) - label[own]) * importance[own] / len(own)
+            # A weight's gradient is the error; a factor's, times what it meets.
+            each = [error[text]] + [error[text] * (sums[text, k] - w[has, k]) for k in range(1, 1 + FACTORS)]
+            grad = np.stack([np.bincount(has, e, len(terms)) for e in each], axis=1)
+            step += 1
+            mean += 0.1 * (grad - mean)
+            square += 0.01 * (grad ** 2 - square)
+            rate = RATE / (np.sqrt(square / (1 - 0.99 ** step)) + 0.01)
+            w -= rate * mean / (1 - 0.9 ** step)
+            np.copyto(w, np.sign(w) * np.maximum(np.abs(w) - PENALTY * rate, 0))
+            model.bias -= 10 * RATE * float(error.sum())
+    used = w.any(axis=1)
+    return FactorizationMachine(terms[used], w[used], model.bias)
+
+
+def _calibrate(model: FactorizationMachine, raw: np.ndarray, label: np.ndarray) -> None:
+    """Fit ``slope`` and ``shift`` to texts that the weights were not learned from,
+    by Newton steps on the logistic loss. One text of either label at the mean
+    score keeps both finite."""
+    x = np.stack([np.append(raw, [raw.mean()] * 2), np.ones(len(raw) + 2)], axis=1)
+    y, line = np.append(label, [0, 1]), np.array([0.0, 0.0])
+    for _ in range(30):
+        p = _share(x @ line)
+        curve = (x * (p * (1 - p))[:, None]).T @ x + 1e-3 * np.eye(2)
+        line = line + np.clip(np.linalg.solve(curve, x.T @ (y - p) - 1e-3 * line), -2, 2)
+    model.slope, model.shift = float(max(line[0], 1e-3)), float(line[1])
 
 
 def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> FactorizationMachine:
@@ -111,33 +134,50 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> Fac
     sample = (docs.select(key, "text").join(F.broadcast(chosen), key).select("text", "label")
               .repartition(spark.sparkContext.defaultParallelism))
     sample = settle(sample, "toxicity-sample")
-    size = {r["label"]: r["count"] for r in sample.groupBy("label").count().collect()}
-    if len(size) < 2:
-        none = np.zeros(0, np.int64)
-        return _train(none, none, np.array([float(k) for k in size]), none)
-    p0, p1 = F.col("n0") / size[0], F.col("n1") / size[1]
-    p = (F.col("n0") + F.col("n1")) / (size[0] + size[1])
-    z = F.abs(p1 - p0) / F.sqrt(F.greatest(p * (1 - p), F.lit(1e-9)) * (1 / size[0] + 1 / size[1]))
-    strong = (sample.mapInArrow(_class_counts, "bucket int, n0 long, n1 long")
-              .groupBy("bucket").agg(F.sum("n0").alias("n0"), F.sum("n1").alias("n1"))
-              .select("bucket", z.alias("z")).where(F.col("z") >= MIN_Z)
-              .orderBy(F.desc("z"), "bucket").limit(MAX_TERMS).collect())
-    terms = np.array(sorted(r["bucket"] for r in strong), np.int64)
 
     def rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for low, high in slices(texts):
-                text, term = _used(terms, *_terms(texts[low:high]))
-                parts = np.split(term.astype(np.int16), np.searchsorted(text, np.arange(1, high - low)))
+                text, bucket = _terms(texts[low:high])
+                parts = np.split(bucket.astype(np.int32), np.searchsorted(text, np.arange(1, high - low)))
                 yield pa.RecordBatch.from_arrays(
                     [batch.column("label").slice(low, high - low), pa.array([p.tobytes() for p in parts])],
                     ["label", "terms"])
 
     found = sample.mapInArrow(rows, "label int, terms binary").toArrow()
-    own = [np.frombuffer(x, np.int16) for x in found.column("terms").to_pylist()]
-    return _train(np.repeat(np.arange(len(own)), [len(x) for x in own]),
-                  np.concatenate(own).astype(np.int64), found.column("label").to_numpy(), terms)
+    label = found.column("label").to_numpy()
+    own = [np.frombuffer(x, np.int32) for x in found.column("terms").to_pylist()]
+    return train(own, label)
+
+
+def train(own: list[np.ndarray], label: np.ndarray) -> FactorizationMachine:
+    """Fit and calibrate on texts given as their buckets, with 0/1 labels."""
+    share = (label.sum() + 0.01) / (len(label) + 1)
+    odds = float(np.log(share / (1 - share)))
+    if len(np.unique(label)) < 2:
+        return FactorizationMachine(np.zeros(0, np.int64), np.zeros((0, 1 + FACTORS)), odds)
+    bucket = np.concatenate(own)
+    texts = np.bincount(bucket, minlength=1 << BUCKET_BITS)
+    terms = np.flatnonzero(texts >= MIN_TEXTS)
+    owner = np.repeat(np.arange(len(own)), [len(x) for x in own])
+    text, term = _used(terms, owner, bucket)
+    # Both parts have their share of toxic texts.
+    aside = np.zeros(len(label), bool)
+    for k in (0, 1):
+        aside[np.flatnonzero(label == k)[::CALIBRATE_ONE_IN]] = True
+
+    def part(which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        there = which[text]
+        return (np.cumsum(which) - 1)[text[there]], term[there]
+
+    fit_text, fit_term = part(~aside)
+    first = np.searchsorted(fit_text, np.arange((~aside).sum() + 1))
+    model = _fit(first, fit_term, label[~aside], terms)
+    held_text, held_term = part(aside)
+    raw, _ = model.raw(*_used(model.terms, held_text, terms[held_term]), int(aside.sum()))
+    _calibrate(model, raw, label[aside])
+    return model
 
 
 def score_toxicity(docs: DataFrame, model: FactorizationMachine, key: str = "doc_id") -> DataFrame:

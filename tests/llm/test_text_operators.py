@@ -85,6 +85,22 @@ def test_toxicity_learns_a_pair_of_terms(spark):
     assert sum((r["score"] > 0.5) == r["label"] for r in got) > 0.98 * len(got)
 
 
+def test_toxicity_finds_rare_pairs_of_usual_terms(spark):
+    """Made-up labels: under 1 % of the texts are toxic, those that have both an
+    insult and a group. Groups are usual in clean texts, insults not rare."""
+    rng = random.Random(21)
+    insults, groups = ([f"{stem}{c}le" for c in "abcdefgh"] for stem in ("zorg", "folk"))
+    rows = []
+    for i in range(16_000):
+        extra = [rng.choice(w) for w, share in ((insults, 0.08), (groups, 0.12)) if rng.random() < share]
+        rows.append((i, " ".join([*words(rng, rng.randrange(10, 50)).split(), *extra]), int(len(extra) == 2)))
+    docs = spark.createDataFrame(rows, "doc_id long, text string, label int")
+    model = toxicity.fit_toxicity(docs.where("doc_id < 12000"), docs)
+    got = toxicity.score_toxicity(docs.where("doc_id >= 12000"), model).join(docs, "doc_id").collect()
+    caught = sum(r["score"] >= 0.3 and r["label"] for r in got)
+    assert caught >= 0.9 * sum(r["label"] for r in got) and caught >= 0.9 * sum(r["score"] >= 0.3 for r in got)
+
+
 def repeats(text):
     w, places = re.findall(r"[^\x20\x09-\x0D]+", text), {}
     for i in range(len(w) - 7):
