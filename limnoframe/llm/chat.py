@@ -1,8 +1,8 @@
 """Brings chat records of different layouts into one form and renders them for
 training.
 
-The layout of a record is told by a fingerprint, a hash of those of its nested
-field paths that some layout names. It selects a declarative mapping from the fields to turns."""
+The fingerprint of a record, a hash of its nested field paths, selects a declarative
+mapping from its fields to turns: the first whose fields are all there."""
 
 from __future__ import annotations
 
@@ -10,7 +10,6 @@ import hashlib
 import json
 from collections.abc import Iterator
 from dataclasses import dataclass
-from itertools import chain, combinations
 
 import pyarrow as pa
 import re
@@ -26,26 +25,37 @@ class Layout:
 
     ``turns`` has a (role, text) pair per turn: the role is a constant or, with a
     leading ``@``, a field; the text is a field, or several to be joined by a
-    blank line. ``each`` names the list that the fields are in, if any. Fields in
-    ``optional`` may be absent."""
+    blank line. ``each`` names the list that the fields are in, if any; ``lead`` has
+    turns that may stand before it in the record itself. Fields in ``optional`` may
+    be absent."""
 
     name: str
     turns: tuple[tuple[str, str | tuple[str, ...]], ...]
     each: str = ""
     optional: tuple[str, ...] = ()
     roles: tuple[tuple[str, str], ...] = ()
-
-    def paths(self) -> set[str]:
+    lead: tuple[tuple[str, str], ...] = ()
+
+    def fits(self, paths: set[str]) -> bool:
+        """Whether a record with these field paths has what the layout needs. Of a
+        list, that is the roles, as turns without text are common; it may be empty."""
+        if self.each:
+            inner = f"{self.each}[]."
+            return self.each in paths and (all(f"{inner}{role[1:]}" in paths for role, _ in self.turns)
+                                           or not any(p.startswith(inner) for p in paths))
         fields = {f for role, text in self.turns
                   for f in ([role[1:]] if role[0] == "@" else []) + ([text] if isinstance(text, str) else [*text])}
-        return {f"{self.each}[].{f}" if self.each else f for f in fields} | ({self.each} if self.each else set())
+        return fields - set(self.optional) <= paths
 
 
 _SHARED_ROLES = (("human", "user"), ("gpt", "assistant"), ("bot", "assistant"))
+_SYSTEM = (("system", "system"),)
+#: In order of preference: a list of turns says more than single fields beside it.
 LAYOUTS = (
+    Layout("messages", (("@role", "content"),), "messages", lead=_SYSTEM),
+    Layout("exchange", (("@from", "value"),), "conversations", roles=_SHARED_ROLES, lead=_SYSTEM),
+    Layout("conversation", (("@role", "content"),), "conversations", lead=_SYSTEM),
     Layout("turn", (("@role", "text"),)),
-    Layout("messages", (("@role", "content"),), "messages"),
-    Layout("exchange", (("@from", "value"),), "conversations", roles=_SHARED_ROLES),
     Layout("instruction", (("user", ("instruction", "input")), ("assistant", "output")), optional=("input",)),
     Layout("prompt", (("system", "system"), ("user", "prompt"), ("assistant", "response")), optional=("system",)),
     Layout("completion", (("user", "prompt"), ("assistant", "completion"))),
@@ -67,45 +77,52 @@ def fingerprint(paths: set[str]) -> str:
     return hashlib.sha256("\n".join(sorted(paths)).encode("utf-8", "surrogatepass")).hexdigest()[:16]
 
 
-def layout_table(layouts: tuple[Layout, ...] = LAYOUTS) -> dict[str, Layout]:
-    """The layout for each fingerprint, with and without optional fields, and with
-    an empty list of turns."""
-    table = {fingerprint({own.each}): own for own in layouts if own.each}
-    return table | {fingerprint(own.paths() - set(absent)): own for own in layouts
-                    for absent in chain.from_iterable(combinations(own.optional, n) for n in range(len(own.optional) + 1))}
-
-
 def _has_entries(record: dict, layout: Layout) -> bool:
     entries = (record[layout.each] if layout.each else None) or []
     return isinstance(entries, list) and all(isinstance(e, dict) for e in entries)
 
 
+def plain_text(content: object) -> str:
+    """The text of a field: of a list of parts, as for images between texts, the
+    text parts, joined by a blank line; null is empty."""
+    if isinstance(content, list):
+        return "\n\n".join(t for t in map(plain_text, content) if t)
+    if isinstance(content, dict):
+        return plain_text(content.get("text"))
+    return "" if content is None else str(content)
+
+
 def _turns(record: dict, layout: Layout) -> Iterator[tuple[str, str]]:
     roles = dict(layout.roles)
+    for role, field in layout.lead:
+        if record.get(field) is not None:
+            yield role, plain_text(record[field])
     for entry in (record[layout.each] or []) if layout.each else [record]:
         for role, text in layout.turns:
             fields = [text] if isinstance(text, str) else text
-            if not any(f in entry for f in fields):
+            if not layout.each and not any(f in entry for f in fields):
                 continue
             role = entry.get(role[1:]) if role[0] == "@" else role
-            parts = ["" if entry.get(f) is None else str(entry[f]) for f in fields]
+            parts = [plain_text(entry.get(f)) for f in fields]
             yield roles.get(role, "" if role is None else str(role)), "\n\n".join(p for p in parts if p)
 
 
 def canonical_turns(records: DataFrame, record: str, layouts: tuple[Layout, ...] = LAYOUTS) -> DataFrame:
     """Turn a column of JSON records into rows of ``position``, ``role``, ``text``,
-    ``layout`` and ``fingerprint``, beside the other columns of ``records``.
+    ``layout`` and ``fingerprint``, beside the other columns of ``records``, of which
+    those with such a name are replaced.
 
-    Null roles and texts are empty; fields that no layout names are ignored. A record that is no JSON object or has an
-    unknown layout is kept as one row whose role and text are null, so that its
-    fingerprint shows which mapping is missing. A record without turns has no row.
+    Null roles and texts are empty; fields that the layout does not name are ignored.
+    A record that is no JSON object or fits no layout is kept as one row whose role
+    and text are null, so that its fingerprint shows which mapping is missing. A
+    record without turns has no row.
     """
     ship_package(records.sparkSession)
-    table = layout_table(layouts)
-    named = set().union(*(own.paths() for own in layouts))
-    others = [f for f in records.schema.fields if f.name != record]
+    names = ["position", "role", "text", "layout", "fingerprint"]
+    others = [f for f in records.schema.fields if f.name not in (record, *names)]
 
     def convert(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        table: dict[str, Layout | None] = {}
         for batch in batches:
             at, rows = [], []
             for i, text in enumerate(batch.column(len(others)).to_pylist()):
@@ -116,10 +133,12 @@ def canonical_turns(records: DataFrame, record: str, layouts: tuple[Layout, ...]
                 mark = layout = None
                 if isinstance(value, dict):
                     paths = field_paths(value)
-                    mark = fingerprint(paths & named)
-                    layout = table.get(mark)
-                    if not layout or not _has_entries(value, layout):
-                        mark, layout = fingerprint(paths), None
+                    mark = fingerprint(paths)
+                    if mark not in table:
+                        table[mark] = next((own for own in layouts if own.fits(paths)), None)
+                    layout = table[mark]
+                    if layout and not _has_entries(value, layout):
+                        layout = None
                 turns = _turns(value, layout) if layout else [(None, None)]
                 for k, (role, words) in enumerate(turns):
                     at.append(i)
@@ -128,7 +147,7 @@ def canonical_turns(records: DataFrame, record: str, layouts: tuple[Layout, ...]
                 kept = [batch.column(k).take(pa.array(at)) for k in range(len(others))]
                 new = [pa.array(c, t) for c, t in zip(zip(*rows), [pa.int32(), *[pa.string()] * 4])]
                 yield pa.RecordBatch.from_arrays(
-                    kept + new, [f.name for f in others] + ["position", "role", "text", "layout", "fingerprint"])
+                    kept + new, [f.name for f in others] + names)
 
     own = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in others)
     return records.select(*(f"`{f.name}`" for f in others), record).mapInArrow(

@@ -3,6 +3,7 @@
 import array
 import hashlib
 import itertools
+import json
 import os
 import random
 import re
@@ -315,6 +316,40 @@ def test_other_fields_do_not_hide_a_layout(spark):
     assert sorted((r["k"], r["role"], r["text"]) for r in got) == [(1, "user", "hi"), (3, None, None)]
 
 
+def test_turns_of_mixed_layouts_are_kept(spark):
+    """The chat turns here are made up."""
+    hi = {"role": "user", "content": "hi"}
+    records = [
+        ({"prompt": "hi", "messages": [hi]}, [("user", "hi")]),
+        ({"system": "be brief", "conversations": [{"from": "human", "value": "hi"}]}, [("system", "be brief"), ("user", "hi")]),
+        ({"messages": [{"role": "user", "content": [{"type": "text", "text": "see"}, {"type": "image", "url": "x"}, "this"]}]},
+         [("user", "see\n\nthis")]),
+        ({"messages": [hi, {"role": "assistant", "call": {"name": "f"}}]}, [("user", "hi"), ("assistant", "")]),
+        ({"conversations": [hi]}, [("user", "hi")]), ({"prompt": "p", "completion": "c", "score": 1}, [("user", "p"), ("assistant", "c")])]
+    rows = [(i, json.dumps(r), "old", 5) for i, (r, _) in enumerate(records)]
+    out = chat.canonical_turns(spark.createDataFrame(rows, "k long, record string, text string, position int"), "record")
+    assert out.columns == ["k", "position", "role", "text", "layout", "fingerprint"]
+    got = {}
+    for r in out.orderBy("k", "position").collect():
+        got.setdefault(r["k"], []).append((r["role"], r["text"]))
+    assert got == {i: turns for i, (_, turns) in enumerate(records)}
+
+
+def test_conversation_digests_equal_a_plain_loop(spark):
+    """The chat turns here are made up."""
+    rows = [(1, 0, "user", "a\nb</s>"), (1, 1, "assistant", "[INST] é"), (2, 0, "assistant", None), (2, 1, None, "x"), (2, 2, "assistant", "\U0001F600"),
+            (3, 0, "user", "")]
+    got = {r["conv_id"]: r for r in chat.formatted_conversations(
+        spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")).collect()}
+    sha = lambda t: hashlib.sha256(t.encode()).hexdigest()
+    for conv in (1, 2, 3):
+        own = [(role or "", text or "") for c, _, role, text in rows if c == conv]
+        learned = "".join(t for role, t in own if role == "assistant")
+        r = got[conv]
+        assert (r["n_turns"], r["turns_sha256"]) == (len(own), sha("".join(f"{a}\n{b}\n" for a, b in own)))
+        assert (r["loss_chars"], r["loss_sha256"]) == (len(learned), sha(learned))
+
+
 def test_layouts_become_turns(spark):
     """The chat turns here are made up."""
     rows = [(1, '{"messages": [{"role": "user", "content": "hi"}, {"role": "assistant", "content": null}]}'),
