@@ -76,9 +76,10 @@ def _used(terms: np.ndarray, text: np.ndarray, bucket: np.ndarray) -> tuple[np.n
     return text[there], at[there]
 
 
-def _fit(first: np.ndarray, term: np.ndarray, label: np.ndarray, terms: np.ndarray) -> FactorizationMachine:
-    """Learn the weights of all ``terms`` from texts: text i has the terms
-    ``term[first[i]:first[i + 1]]``.
+def _fit(chosen: np.ndarray, first: np.ndarray, term: np.ndarray, label: np.ndarray,
+         terms: np.ndarray) -> FactorizationMachine:
+    """Learn the weights of all ``terms`` from the ``chosen`` texts: text i has the
+    terms ``term[first[i]:first[i + 1]]``.
 
     Each step follows the gradient of the logistic loss over one batch, then
     pulls every weight towards 0 by the penalty. Small gradients, as chance terms
@@ -87,9 +88,10 @@ def _fit(first: np.ndarray, term: np.ndarray, label: np.ndarray, terms: np.ndarr
     model = FactorizationMachine(terms, rng.normal(0, 0.02, (len(terms), 1 + FACTORS)))
     w = model.weights
     mean, square, step = np.zeros_like(w), np.zeros_like(w), 0
-    importance = np.where(label == 1, min(MOST_WEIGHT, (label == 0).sum() / max((label == 1).sum(), 1)), 1.0)
+    toxic = int(label[chosen].sum())
+    importance = np.where(label == 1, min(MOST_WEIGHT, (len(chosen) - toxic) / max(toxic, 1)), 1.0)
     for _ in range(EPOCHS):
-        order = rng.permutation(len(label))
+        order = rng.permutation(chosen)
         for low in range(0, len(order), BATCH):
             own = order[low:low + BATCH]
             at, text = ranges(first[own], first[own + 1] - first[own])
@@ -146,36 +148,29 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, key: str = "doc_id") -> Fac
                     ["label", "terms"])
 
     found = sample.mapInArrow(rows, "label int, terms binary").toArrow()
-    label = found.column("label").to_numpy()
-    own = [np.frombuffer(x, np.int32) for x in found.column("terms").to_pylist()]
-    return train(own, label)
+    own = found.column("terms").to_pylist()
+    size, bucket = np.array([len(x) // 4 for x in own], np.int64), np.frombuffer(b"".join(own), np.int32)
+    return train(bucket, size, found.column("label").to_numpy())
 
 
-def train(own: list[np.ndarray], label: np.ndarray) -> FactorizationMachine:
-    """Fit and calibrate on texts given as their buckets, with 0/1 labels."""
-    share = (label.sum() + 0.01) / (len(label) + 1)
-    odds = float(np.log(share / (1 - share)))
+def train(bucket: np.ndarray, size: np.ndarray, label: np.ndarray) -> FactorizationMachine:
+    """Fit and calibrate on texts with 0/1 labels. ``bucket`` has the buckets of all
+    texts one after the other, ``size`` their number per text."""
     if len(np.unique(label)) < 2:
-        return FactorizationMachine(np.zeros(0, np.int64), np.zeros((0, 1 + FACTORS)), odds)
-    bucket = np.concatenate(own)
-    texts = np.bincount(bucket, minlength=1 << BUCKET_BITS)
-    terms = np.flatnonzero(texts >= MIN_TEXTS)
-    owner = np.repeat(np.arange(len(own)), [len(x) for x in own])
-    text, term = _used(terms, owner, bucket)
+        share = (label.sum() + 0.01) / (len(label) + 1)
+        return FactorizationMachine(np.zeros(0, np.int64), np.zeros((0, 1 + FACTORS)), float(np.log(share / (1 - share))))
+    terms = np.flatnonzero(np.bincount(bucket, minlength=1 << BUCKET_BITS) >= MIN_TEXTS)
+    index = np.full(1 << BUCKET_BITS, -1, np.int32)
+    index[terms] = np.arange(len(terms))
+    term = index[bucket]
+    known = term >= 0
+    first = np.r_[0, np.cumsum(known, dtype=np.int32)][np.r_[0, np.cumsum(size)]]
+    term = term[known]
     # Both parts have their share of toxic texts.
-    aside = np.zeros(len(label), bool)
-    for k in (0, 1):
-        aside[np.flatnonzero(label == k)[::CALIBRATE_ONE_IN]] = True
-
-    def part(which: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        there = which[text]
-        return (np.cumsum(which) - 1)[text[there]], term[there]
-
-    fit_text, fit_term = part(~aside)
-    first = np.searchsorted(fit_text, np.arange((~aside).sum() + 1))
-    model = _fit(first, fit_term, label[~aside], terms)
-    held_text, held_term = part(aside)
-    raw, _ = model.raw(*_used(model.terms, held_text, terms[held_term]), int(aside.sum()))
+    aside = np.concatenate([np.flatnonzero(label == k)[::CALIBRATE_ONE_IN] for k in (0, 1)])
+    model = _fit(np.setdiff1d(np.arange(len(label)), aside), first, term, label, terms)
+    at, text = ranges(first[aside], first[aside + 1] - first[aside])
+    raw, _ = model.raw(*_used(model.terms, text, terms[term[at]]), len(aside))
     _calibrate(model, raw, label[aside])
     return model
 
