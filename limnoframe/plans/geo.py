@@ -84,8 +84,9 @@ def grid_subset_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
     grid's index range) and equi-joined with the grid on (ix, iy), so no
     range or nested-loop join runs against the large grid table.
     """
-    boxes = station_extent_boxes(spark, data_dir)
-    grid = ingest_grid_values(spark, data_dir)
+    # Stored first: the projection formulas would otherwise be repeated in each bound.
+    boxes = cut_lineage(station_extent_boxes(spark, data_dir))
+    grid = read_table(spark, data_dir, "grid_values")
     rng = grid.agg(F.min("ix").alias("ix0"), F.max("ix").alias("ix1"),
                    F.min("iy").alias("iy0"), F.max("iy").alias("iy1")).withColumn("_k", F.lit(0))
     half = GRID_SIZE / 2
@@ -102,7 +103,9 @@ def grid_subset_boxes(spark: SparkSession, data_dir: str) -> DataFrame:
             .filter(F.col("_j0") - 1 <= F.col("_j1") + 1)
             .select("*", F.explode(F.sequence((F.col("_j0") - 1).cast("int"),
                                               (F.col("_j1") + 1).cast("int"))).alias("iy")))
-    j = grid.join(cand.select("station_id", "xmin", "ymin", "xmax", "ymax", "ix", "iy"), ["ix", "iy"])
+    # Only cells that some box can hold are freed of repeated rows.
+    near = clean_grid_values(grid.join(cand.select("ix", "iy").distinct(), ["ix", "iy"], "left_semi"))
+    j = near.join(cand.select("station_id", "xmin", "ymin", "xmax", "ymax", "ix", "iy"), ["ix", "iy"])
     inside = (F.col("x").between(F.col("xmin"), F.col("xmax"))
               & F.col("y").between(F.col("ymin"), F.col("ymax")))
     return j.filter(inside).select("station_id", "variable", "day", "ix", "iy", "value")

@@ -379,8 +379,9 @@ def network_residuals(spark: SparkSession, data_dir: str) -> DataFrame:
             fitted = fitted + F.lit(fit[(node, p)]) * F.col(p)
         parts.append(ys.filter(cond).select(F.lit(node).alias("node"), "lake_id", "year",
                                             fitted.alias("fitted"), (F.col(node) - fitted).alias("residual")))
-    res = parts[0]
-    for p in parts[1:]:
+    # No node could be fitted: no rows, but the same columns.
+    res = ys.select(F.lit("").alias("node"), "lake_id", "year", F.lit(0.0).alias("fitted"), F.lit(0.0).alias("residual")).limit(0)
+    for p in parts:
         res = res.unionByName(p)
     placed = ranked(res, ["node"], ["residual", "lake_id", "year"], "_at", "_n")
     a = F.when(F.col("_n") <= 10, F.lit(3.0 / 8)).otherwise(F.lit(0.5))
