@@ -66,17 +66,22 @@ def nearest_outlet(flow: DataFrame, outlet_cells: DataFrame, max_rounds: int | N
                         (F.col("outlet").isNull() & F.col("ptr").isNotNull()).alias("in_loop"))
 
 
+def next_outlets(flow: DataFrame, nearest: DataFrame) -> DataFrame:
+    """Pairs (o, o2) of every outlet cell and the first other outlet cell down its path."""
+    outs = nearest.filter(F.col("outlet") == F.col("cell_id")).select(F.col("cell_id").alias("o"))
+    return (outs.join(flow.select(F.col("cell_id").alias("o"), "downstream_id"), "o")
+            .join(nearest.select(F.col("cell_id").alias("downstream_id"), F.col("outlet").alias("o2")),
+                  "downstream_id")
+            .filter(F.col("o2").isNotNull() & (F.col("o2") != F.col("o")))
+            .select("o", "o2"))
+
+
 def outlet_closure(flow: DataFrame, nearest: DataFrame) -> DataFrame:
     """Pairs (outlet, downstream_outlet) of every outlet cell and each outlet
     cell further down its path, itself included; iterated to a fixed point over
     the small outlet graph."""
     outs = nearest.filter(F.col("outlet") == F.col("cell_id")).select(F.col("cell_id").alias("o"))
-    nxt = (outs.join(flow.select(F.col("cell_id").alias("o"), "downstream_id"), "o")
-           .join(nearest.select(F.col("cell_id").alias("downstream_id"), F.col("outlet").alias("o2")),
-                 "downstream_id")
-           .filter(F.col("o2").isNotNull() & (F.col("o2") != F.col("o")))
-           .select("o", "o2"))
-    nxt = materialize(nxt, 1)
+    nxt = materialize(next_outlets(flow, nearest), 1)
     pairs = materialize(outs.select("o", F.col("o").alias("o2")).unionByName(nxt).distinct(), 1)
     r = 1
     while True:

@@ -100,11 +100,9 @@ def lake_daily_panel(spark: SparkSession, data_dir: str) -> DataFrame:
                     "cyano_mm3_l"))
 
 
-def lake_period_features(spark: SparkSession, data_dir: str, freq: str,
-                         months: DataFrame | None = None) -> DataFrame:
-    """Gap-free monthly or seasonal lake table, from the lake's first to its
-    last clean chem sample: sample means, pooled weather and sample counts.
-    ``months`` takes a stored result of ``weather_months``."""
+def lake_chemistry(spark: SparkSession, data_dir: str, freq: str) -> DataFrame:
+    """Sample means and counts of every month or season from that of the lake's first
+    to that of its last clean chem sample."""
     out = "month_end" if freq == "month" else "season_end"
     s = (samples(spark, data_dir).filter(F.col("source").isin("chem", "cyano"))
          .select(F.col("station_id").alias("lake_id"), "source", "sample_date",
@@ -117,13 +115,21 @@ def lake_period_features(spark: SparkSession, data_dir: str, freq: str,
                 F.count(F.when(is_chem, 1)).alias("n_samples")))
     bounds = (s.filter(is_chem).groupBy("lake_id")
               .agg(F.min("sample_date").alias("_first"), F.max("sample_date").alias("_last")))
-    cal = period_calendar(bounds, ["lake_id"], "_first", "_last", freq, out)
+    return period_calendar(bounds, ["lake_id"], "_first", "_last", freq, out).join(per, ["lake_id", out], "left")
+
+
+def lake_period_features(spark: SparkSession, data_dir: str, freq: str,
+                         months: DataFrame | None = None) -> DataFrame:
+    """Gap-free monthly or seasonal lake table, from the lake's first to its
+    last clean chem sample: sample means, pooled weather and sample counts.
+    ``months`` takes a stored result of ``weather_months``."""
+    out = "month_end" if freq == "month" else "season_end"
     if months is None:
         months = weather_months(lake_weather(spark, data_dir))
     mean = lambda c: F.try_divide(F.sum(f"{c}_sum"), F.sum(f"{c}_n")).alias(c)
     weather = (months.groupBy("lake_id", period_end(F.col("month_end"), freq).alias(out))
                .agg(mean("temp"), mean("wind"), F.sum("pptn_sum").alias("pptn"), mean("q")))
-    res = (cal.join(per, ["lake_id", out], "left").join(weather, ["lake_id", out], "left")
+    res = (lake_chemistry(spark, data_dir, freq).join(weather, ["lake_id", out], "left")
            .withColumn("n_samples", F.coalesce("n_samples", F.lit(0)).cast("bigint")))
     cols = ["chla", "tp", "colour", "cyano_mm3_l", "temp", "wind", "pptn", "q", "n_samples"]
     if freq == "season":

@@ -9,6 +9,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.expressions import clamp_floor
 from ..operators.forecast import (TrendSpec, active_changepoints, fit_trend_model, lowess,
                                   month_ends_after, predict_components)
 from ..session import cut_lineage, ship_package, spread_groups
@@ -405,31 +406,41 @@ def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.groupBy("lake_id").applyInPandas(_components_group, COMPONENT_SCHEMA)
 
 
-def _backtest_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    cutoff = np.datetime64(pdf["cutoff"].iloc[0], "D")
-    pdf = pdf.sort_values("ds")
-    ds = pdf["ds"].to_numpy().astype("datetime64[D]")
-    y = pdf["y"].to_numpy(float)
-    train, test = ds <= cutoff, ds > cutoff
-    cols = ["lake_id", "cutoff", "ds", "y", "yhat"]
-    if train.sum() < 2 or test.sum() == 0:
-        return pd.DataFrame(columns=cols)
-    fit = fit_trend_model(ds[train], y[train], TrendSpec())
-    yhat = predict_components(fit, ds[test])["yhat"]
-    return pd.DataFrame({"lake_id": int(pdf["lake_id"].iloc[0]), "cutoff": pd.Timestamp(cutoff).date(),
-                         "ds": pd.to_datetime(ds[test]).date, "y": y[test], "yhat": yhat})[cols]
+def _backtest_group(models: dict[str, TrendSpec]):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        cutoff = np.datetime64(pdf["cutoff"].iloc[0], "D")
+        pdf = pdf.sort_values("ds")
+        ds = pdf["ds"].to_numpy().astype("datetime64[D]")
+        y = pdf["y"].to_numpy(float)
+        train, test = ds <= cutoff, ds > cutoff
+        cols = ["lake_id", "model", "cutoff", "ds", "y", "yhat"]
+        if train.sum() < 2 or test.sum() == 0:
+            return pd.DataFrame(columns=cols)
+        out = []
+        for model, spec in models.items():
+            fit = fit_trend_model(ds[train], y[train], spec, cap=float(y[train].max()))
+            out.append(pd.DataFrame({"lake_id": int(pdf["lake_id"].iloc[0]), "model": model,
+                                     "cutoff": pd.Timestamp(cutoff).date(), "ds": pd.to_datetime(ds[test]).date,
+                                     "y": y[test], "yhat": predict_components(fit, ds[test])["yhat"]}))
+        return pd.concat(out)[cols]
+    return run
 
 
-def backtest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The additive model refitted at every cutoff on its training rows and
-    scored on the following 180 days; one group per (lake, cutoff)."""
+def fold_forecasts(spark: SparkSession, data_dir: str, monthly: DataFrame, models: dict[str, TrendSpec]) -> DataFrame:
+    """``models`` refitted at every cutoff on its training rows and scored on the
+    following 180 days; one group per (lake, cutoff)."""
     ship_package(spark)
-    m = cut_lineage(common.lake_monthly(spark, data_dir))
-    s = chla_series(spark, data_dir, m).select("lake_id", "ds", "y")
-    cuts = rolling_origin_cutoffs(spark, data_dir, m).select("lake_id", "cutoff")
+    s = chla_series(spark, data_dir, monthly).select("lake_id", "ds", "y")
+    cuts = rolling_origin_cutoffs(spark, data_dir, monthly).select("lake_id", "cutoff")
     rows = s.join(cuts, "lake_id").filter(F.col("ds") <= F.date_add("cutoff", HORIZON_DAYS))
     return spread_groups(rows, "lake_id", "cutoff").groupBy("lake_id", "cutoff").applyInPandas(
-        _backtest_group, "lake_id long, cutoff date, ds date, y double, yhat double")
+        _backtest_group(models), "lake_id long, model string, cutoff date, ds date, y double, yhat double")
+
+
+def backtest_forecast(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The additive model's forecasts of every cutoff."""
+    m = cut_lineage(common.lake_monthly(spark, data_dir))
+    return fold_forecasts(spark, data_dir, m, {"additive": TrendSpec()}).drop("model")
 
 
 DAILY_SPEC = TrendSpec(yearly_order=10, weekly_order=3)
@@ -462,6 +473,41 @@ SERIES_MODELS = {"additive": TrendSpec(), "multiplicative": TrendSpec(mode="mult
                  "logistic": LOGISTIC_SPEC}
 
 
+def _chosen_forecast(pdf: pd.DataFrame) -> pd.DataFrame:
+    """The months after the history, by the model named in the rows."""
+    model = pdf["model"].iloc[0]
+    return _forecast_group(SERIES_MODELS[model])(pdf).tail(FUTURE_MONTHS).assign(model=model)[
+        ["lake_id", "ds", "model", "yhat"]]
+
+
+def best_models(errors: DataFrame) -> DataFrame:
+    """Each lake's model with the smallest median relative error (ties: the first of
+    ``SERIES_MODELS``), with the 0.1 and 0.9 quantiles of its errors and their number."""
+    place = F.coalesce(*(F.when(F.col("model") == m, i) for i, m in enumerate(SERIES_MODELS)))
+    off = F.col("y") - F.col("yhat")
+    scores = (errors.where("y > 0").groupBy("lake_id", "model")
+              .agg(F.count(F.lit(1)).alias("n_errors"), F.median(F.abs(off) / F.col("y")).alias("ape"),
+                   F.percentile(off, F.array(F.lit(0.1), F.lit(0.9))).alias("off")))
+    return (scores.groupBy("lake_id").agg(F.min_by(F.struct("model", "off", "n_errors"), F.struct("ape", place)).alias("best"))
+            .select("lake_id", "best.*"))
+
+
+def best_model_outlook(monthly: DataFrame, errors: DataFrame) -> DataFrame:
+    """Chlorophyll of the twelve months after each lake's history, by the model that
+    erred least in ``errors``, within a range that held 80 % of its errors.
+
+    Lakes without errors get the additive model and no range."""
+    best = cut_lineage(best_models(errors))
+    rows = (monthly.select("lake_id", F.col("month_end").alias("ds"), F.col("chla").alias("y"))
+            .join(best.select("lake_id", "model"), "lake_id", "left").fillna({"model": "additive"}))
+    ahead = spread_groups(rows, "lake_id").groupBy("lake_id").applyInPandas(
+        _chosen_forecast, "lake_id long, ds date, model string, yhat double")
+    low, high = (clamp_floor(F.col("yhat") + F.col("off")[i]) for i in (0, 1))
+    return (ahead.join(best.drop("model"), "lake_id", "left")
+            .select("lake_id", "ds", "model", clamp_floor("yhat").alias("yhat"), low.alias("lower"), high.alias("upper"),
+                    F.coalesce("n_errors", F.lit(0)).cast("long").alias("n_errors")))
+
+
 def _fold_models(pdf: pd.DataFrame) -> pd.DataFrame:
     """Every trend model fitted to the training rows of one cutoff, on its test rows."""
     pdf = pdf.sort_values("ds")

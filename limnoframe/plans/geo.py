@@ -213,7 +213,11 @@ def _weighted_weather(grid: DataFrame, weights: DataFrame, key: str, areas: Data
 def catchment_daily_weather(spark: SparkSession, data_dir: str) -> DataFrame:
     """Area-weighted daily grid means per catchment, renormalised over the
     cells with a value that day, with the covered share of the area."""
-    weights = catchment_cell_weights(spark, data_dir)
+    return catchment_weather(spark, data_dir, catchment_cell_weights(spark, data_dir))
+
+
+def catchment_weather(spark: SparkSession, data_dir: str, weights: DataFrame) -> DataFrame:
+    """:func:`catchment_daily_weather` of the catchments that ``weights`` holds."""
     areas = weights.groupBy("catchment_id").agg(F.sum("area_m2").alias("area"))
     return _weighted_weather(ingest_grid_values(spark, data_dir), weights, "catchment_id", areas)
 

@@ -153,6 +153,30 @@ def summer_outlook_hindcast(spark: SparkSession, data_dir: str) -> DataFrame:
             .select("lake_id", "year", "target", "state", "probability", observed.alias("observed")))
 
 
+def outlook_skill(hindcast: DataFrame) -> DataFrame:
+    """Mean loss of the outlook's chances per target, against that of quoting how often
+    each class was seen in the years before. ``skill`` above 0 favours the outlook.
+
+    Losses are summed by year and class first, so the running counts stay small."""
+    states = F.coalesce(*(F.when(F.col("target") == t, len(LEVELS[t])) for t in OUTLOOK_PARENTS))
+    seen = (hindcast.where("state = observed").groupBy("target", "year", "state")
+            .agg(F.count(F.lit(1)).alias("n"), F.sum(-F.ln("probability")).alias("loss")))
+    target = Window.partitionBy("target").orderBy("year").rangeBetween(Window.unboundedPreceding, -1)
+    own = Window.partitionBy("target", "state").orderBy("year").rangeBetween(Window.unboundedPreceding, -1)
+    before = lambda w: F.coalesce(F.sum("n").over(w), F.lit(0))
+    known = seen.withColumn("usual", (before(own) + 1 / states) / (before(target) + 1))
+    total = F.sum("n")
+    return (known.groupBy("target")
+            .agg(total.alias("n_forecasts"), (F.sum("loss") / total).alias("loss"),
+                 (F.sum(-F.ln("usual") * F.col("n")) / total).alias("loss_climatology"))
+            .withColumn("skill", 1 - F.col("loss") / F.col("loss_climatology")))
+
+
+def summer_outlook_skill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the outlook of past summers beats the frequencies of the years before them."""
+    return outlook_skill(summer_outlook_hindcast(spark, data_dir))
+
+
 def _pool(variable: str) -> str:
     """Early and late summer of a lake measure share their class bounds."""
     measure, _, season = variable.rpartition("_")

@@ -12,7 +12,7 @@ from ..session import cut_lineage, new_work_dir, read_table
 from ..sources import daily, samples as sample_source, stations as station_source
 from ..sources.csv import read_site_csv, write_site_csv
 from ..sources.sinks import write_table
-from . import features, forecast, geo, lake, models, outlook
+from . import common, features, forecast, geo, inflow, lake, models, outlook
 
 
 def publish(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
@@ -91,6 +91,24 @@ def network_driver_table(spark: SparkSession, data_dir: str) -> DataFrame:
     return outlook.driver_table(values, labels)
 
 
+def lake_matrix_from_grid(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Monthly matrix of every lake, with the weather over its catchment."""
+    return publish(inflow.lake_matrix_from_grid(spark, data_dir), new_work_dir(spark, "lake-matrix"))
+
+
+def upstream_lake_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Chemistry of the lakes above each lake, with the table of lake pairs stored beside."""
+    pairs = publish(inflow.lake_pairs(spark, data_dir), new_work_dir(spark, "lake-pairs"))
+    return inflow.upstream_features(spark, data_dir, pairs)
+
+
+def chlorophyll_outlook(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Forecast of each lake's best model, with the backtest errors of all models stored."""
+    m = cut_lineage(common.lake_monthly(spark, data_dir))
+    errors = publish(forecast.fold_forecasts(spark, data_dir, m, forecast.SERIES_MODELS), new_work_dir(spark, "model-errors"))
+    return forecast.best_model_outlook(m, errors)
+
+
 def catalog_data_links(spark: SparkSession, data_dir: str) -> DataFrame:
     """Data links, stored by variable."""
     return publish(geo.catalog_data_links(spark, data_dir), new_work_dir(spark, "links"), ["variable"])

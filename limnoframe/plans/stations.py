@@ -99,7 +99,11 @@ def wind_quantile_days(spark: SparkSession, data_dir: str) -> DataFrame:
 def river_tp_flux(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily phosphorus interpolated with a 31-day limit, flux and 1/Q for
     every river station on the calendar of its discharge rows."""
-    s = common.station_series_of_kind(spark, data_dir, "river", ["q", "tp"])
+    return river_flux(common.station_series_of_kind(spark, data_dir, "river", ["q", "tp"]))
+
+
+def river_flux(s: DataFrame) -> DataFrame:
+    """:func:`river_tp_flux` of daily station series of discharge and phosphorus."""
     q = s.filter(F.col("variable") == "q").select("station_id", "day", F.col("value").alias("q"))
     tp = s.filter(F.col("variable") == "tp").select("station_id", "day", F.col("value").alias("tp"))
     daily = q.join(tp, ["station_id", "day"], "left")
