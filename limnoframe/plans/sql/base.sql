@@ -124,4 +124,26 @@ lake_winter AS (
   JOIN lake_first_weather f ON f.lake_id = y.lake_id
   LEFT JOIN panel p ON p.lake_id = y.lake_id
        AND p.day BETWEEN make_date(y.yr - 1, 11, 1) AND make_date(y.yr, 4, 30)
-  GROUP BY y.lake_id, y.yr, f.first_day)
+  GROUP BY y.lake_id, y.yr, f.first_day),
+rivers AS (SELECT station_id FROM monitoring_stations WHERE kind = 'river'),
+river_q AS (SELECT s.station_id, s.day, s.value AS q FROM station_series s JOIN rivers USING (station_id) WHERE s.variable = 'q'),
+river_tp AS (SELECT s.station_id, s.day, s.value AS tp FROM station_series s JOIN rivers USING (station_id) WHERE s.variable = 'tp'),
+river_days AS (SELECT q.station_id, q.day, q.q, tp.tp FROM river_q q LEFT JOIN river_tp tp ON tp.station_id = q.station_id AND tp.day = q.day),
+river_known AS (
+  SELECT *,
+    last_value(CASE WHEN tp IS NOT NULL THEN day END IGNORE NULLS) OVER (PARTITION BY station_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pd,
+    last_value(tp IGNORE NULLS) OVER (PARTITION BY station_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pv,
+    first_value(CASE WHEN tp IS NOT NULL THEN day END IGNORE NULLS) OVER (PARTITION BY station_id ORDER BY day ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS nd,
+    first_value(tp IGNORE NULLS) OVER (PARTITION BY station_id ORDER BY day ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS nv
+  FROM river_days),
+river_filled AS (
+  SELECT station_id, day, q,
+    CASE WHEN tp IS NOT NULL THEN tp
+         WHEN pd IS NULL OR date_diff('day', pd, day) > 31 THEN NULL
+         WHEN nd IS NULL THEN pv
+         ELSE pv + (nv - pv) * date_diff('day', pd, day) / date_diff('day', pd, nd) END AS tp_interp
+  FROM river_known),
+river_flux AS (
+  SELECT station_id, day, q, tp_interp, q * tp_interp * 0.0864 AS flux_kg_day,
+         CASE WHEN q IS NULL OR q = 0 THEN NULL ELSE 1.0 / q END AS inv_q
+  FROM river_filled)

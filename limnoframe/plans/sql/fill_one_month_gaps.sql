@@ -1,31 +1,9 @@
-WITH riv AS (SELECT station_id FROM monitoring_stations WHERE kind = 'river'),
-q AS (SELECT s.station_id, s.day, s.value AS q FROM station_series s JOIN riv USING (station_id) WHERE s.variable = 'q'),
-tp AS (SELECT s.station_id, s.day, s.value AS tp FROM station_series s JOIN riv USING (station_id) WHERE s.variable = 'tp'),
-d AS (SELECT q.station_id, q.day, q.q, tp.tp FROM q LEFT JOIN tp ON tp.station_id = q.station_id AND tp.day = q.day),
-w AS (
-  SELECT *,
-    last_value(CASE WHEN tp IS NOT NULL THEN day END IGNORE NULLS) OVER (PARTITION BY station_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pd,
-    last_value(tp IGNORE NULLS) OVER (PARTITION BY station_id ORDER BY day ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS pv,
-    first_value(CASE WHEN tp IS NOT NULL THEN day END IGNORE NULLS) OVER (PARTITION BY station_id ORDER BY day ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS nd,
-    first_value(tp IGNORE NULLS) OVER (PARTITION BY station_id ORDER BY day ROWS BETWEEN CURRENT ROW AND UNBOUNDED FOLLOWING) AS nv
-  FROM d),
-i AS (
-  SELECT station_id, day, q,
-    CASE WHEN tp IS NOT NULL THEN tp
-         WHEN pd IS NULL OR date_diff('day', pd, day) > 31 THEN NULL
-         WHEN nd IS NULL THEN pv
-         ELSE pv + (nv - pv) * date_diff('day', pd, day) / date_diff('day', pd, nd) END AS tp_interp
-  FROM w),
-flux AS (
-SELECT station_id, day, q, tp_interp, q * tp_interp * 0.0864 AS flux_kg_day,
-       CASE WHEN q IS NULL OR q = 0 THEN NULL ELSE 1.0 / q END AS inv_q
-FROM i),
-per AS (SELECT station_id, CAST(last_day(day) AS DATE) AS month_end, avg(flux_kg_day) AS flux FROM flux GROUP BY 1, 2),
+WITH per AS (SELECT station_id, CAST(last_day(day) AS DATE) AS month_end, avg(flux_kg_day) AS flux FROM river_flux GROUP BY 1, 2),
 cal AS (
   SELECT station_id, CAST(last_day(CAST(m AS DATE)) AS DATE) AS month_end
   FROM (SELECT station_id, unnest(generate_series(CAST(date_trunc('month', min(day)) AS TIMESTAMP),
                                                   CAST(date_trunc('month', max(day)) AS TIMESTAMP), INTERVAL 1 MONTH)) AS m
-        FROM flux GROUP BY station_id) g),
+        FROM river_flux GROUP BY station_id) g),
 mo AS (
   SELECT c.station_id, c.month_end, p.flux,
          CASE WHEN month(c.month_end) >= 10 THEN year(c.month_end) + 1 WHEN month(c.month_end) <= 3 THEN year(c.month_end) END AS winter

@@ -2,7 +2,7 @@
 
 import pytest
 
-from limnoframe.plans import forecast, geo, incremental, lake, matrix, networks, published, samples, stations
+from limnoframe.plans import forecast, geo, incremental, inflow, lake, matrix, networks, published, samples, stations
 from limnoframe.plans.reference_sql import available, reference_sql
 from oracle import mismatches
 
@@ -77,6 +77,8 @@ QUERIES = {
     "horizon_metrics": forecast.horizon_metrics,
     "network_driver_table": published.network_driver_table,
     "outlet_daily_weather": published.outlet_daily_weather,
+    "winter_phosphorus_load": inflow.winter_phosphorus_load,
+    "upstream_lake_features": published.upstream_lake_features,
 }
 
 # Queries whose inputs are first laid out as stream files or an interrupted
