@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import itertools
 import math
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -209,3 +209,33 @@ def inverse_normal(p: Column) -> Column:
     r = q * q
     mid = poly(a, r) * q / (poly(b, r) * r + 1)
     return F.when(p < lo, low).when(p > 1 - lo, high).otherwise(mid)
+
+
+def orient_edges(edges: Sequence[tuple[str, str]], separators: Mapping[tuple[str, str], Sequence[str]]
+                 ) -> set[tuple[str, str]]:
+    """The (from, to) arcs that ``edges`` must have, whatever network the data came from.
+
+    Two nodes that are not linked, and that some ``separators`` entry without their
+    common neighbour makes independent, both point to that neighbour. Other edges are
+    directed if the opposite direction would add such a neighbour or close a loop.
+    An edge that is claimed both ways stays open."""
+    near: dict[str, set[str]] = {}
+    for a, b in edges:
+        near.setdefault(a, set()).add(b)
+        near.setdefault(b, set()).add(a)
+    claimed = {(a, c) for pair, given in separators.items() for c in near.get(pair[0], set()) & near.get(pair[1], set())
+               if c not in given and pair[1] not in near[pair[0]] for a in pair}
+    arcs = {(a, b) for a, b in claimed if (b, a) not in claimed}
+    contested = {(a, b) for a, b in claimed if (b, a) in claimed}
+
+    def forced(a: str, b: str) -> bool:
+        into_b = {x for x in near[b] if (x, b) in arcs}
+        return (any((x, a) in arcs and x not in near[b] for x in near[a] - {b})
+                or any((a, x) in arcs for x in into_b)
+                or any(y not in near[x] for x in into_b & near[a] for y in into_b & near[a] - {x}
+                       if not {(x, a), (a, x), (y, a), (a, y)} & arcs))
+
+    while found := next(((a, b) for e in sorted(edges) for a, b in (e, e[::-1])
+                         if not {(a, b), (b, a)} & (arcs | contested) and forced(a, b)), None):
+        arcs.add(found)
+    return arcs

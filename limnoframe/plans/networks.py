@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from ..functions.expressions import labels_for
 from ..operators.networks import (bayes_prob, chi2_sf, collect_family_tables, counts_on_grid,
                                   family_counts, family_key, family_score, inverse_normal, is_acyclic,
-                                  parent_states_expr, parents_of)
+                                  orient_edges, parent_states_expr, parents_of)
 from ..operators.windows import ranked
 from ..session import cut_lineage
 from .lake import FIXED_BOUNDS, discretize_fixed_bounds, year_season_matrix
@@ -186,7 +186,8 @@ def _g2_tests(rows, tests):
 def learn_iamb(spark: SparkSession, data_dir: str) -> DataFrame:
     """Markov blankets by incremental association (grow, then shrink) with G2
     conditional-independence tests at the 0.05 level; nodes in each other's
-    blanket are linked unless a subset of it separates them (arcs left undirected)."""
+    blanket are linked unless a subset of it separates them. Arcs that only one
+    direction can explain are ``directed``."""
     rows = cut_lineage(_complete(_labels(spark, data_dir)))
     mb = {}
     for x in LAKE_NODES:
@@ -216,9 +217,14 @@ def learn_iamb(spark: SparkSession, data_dir: str) -> DataFrame:
     # of the smaller blanket makes them independent; no subset does for neighbours.
     tests = [(a, b, list(z)) for a, b in pairs for rest in [min(mb[a] - {b}, mb[b] - {a}, key=len)]
              for n in range(len(rest) + 1) for z in combinations(sorted(rest), n)]
-    apart = {(x, y) for (x, y, _), (p, _) in (_g2_tests(rows, tests) if tests else {}).items() if p >= IAMB_ALPHA}
+    apart: dict[tuple, tuple] = {}
+    for (x, y, z), (p, _) in (_g2_tests(rows, tests) if tests else {}).items():
+        if p >= IAMB_ALPHA:
+            apart[x, y] = max(apart.get((x, y), (p, z)), (p, z))
     edges = [pair for pair in pairs if pair not in apart]
-    return spark.createDataFrame([(a, b, False) for a, b in edges],
+    directed = orient_edges(edges, {pair: z for pair, (_, z) in apart.items()})
+    loose = [(a, b) for a, b in edges if not {(a, b), (b, a)} & directed]
+    return spark.createDataFrame([(a, b, True) for a, b in sorted(directed)] + [(a, b, False) for a, b in loose],
                                  "from_node string, to_node string, directed boolean")
 
 

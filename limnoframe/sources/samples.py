@@ -35,17 +35,22 @@ def quarantined_samples(lake_samples: DataFrame) -> DataFrame:
             .drop("_date").withColumn("reason", F.lit("unreadable sample_date")))
 
 
-def clean_lake_samples(lake_samples: DataFrame) -> DataFrame:
-    """One row per (station_id, source, sample_date): the latest re-analysis,
-    NaN as NULL, suspended solids above 25 mg/l masked, cyanobacteria in mm3/l."""
+def readable_samples(lake_samples: DataFrame) -> DataFrame:
+    """Every row with a readable date: NaN as NULL, suspended solids above 25 mg/l
+    masked, cyanobacteria in mm3/l."""
     p = parsed_samples(lake_samples).filter(F.col("_date").isNotNull())
-    cleaned = p.select(
+    return p.select(
         "station_id", "source", F.col("_date").alias("sample_date"),
         *[clean_double(m).alias(m) for m in MEASURES if m != "ss"],
         mask_above(clean_double("ss"), SS_LIMIT).alias("ss"),
         (clean_double("cyano_biovol") / 1000.0).alias("cyano_mm3_l"),
         "loaded_at")
-    return latest_per_key(cleaned, ["station_id", "source", "sample_date"], "loaded_at",
+
+
+def clean_lake_samples(lake_samples: DataFrame) -> DataFrame:
+    """:func:`readable_samples` with only the latest re-analysis of a station, source
+    and date."""
+    return latest_per_key(readable_samples(lake_samples), ["station_id", "source", "sample_date"], "loaded_at",
                           CLEAN_COLUMNS)
 
 

@@ -8,21 +8,24 @@ restart from the checkpoint neither loses nor double counts rows.
 from __future__ import annotations
 
 import os
+from collections.abc import Iterator
 
-from pyspark.sql import DataFrame, SparkSession, Window
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from ..functions.expressions import STATUS_BOUNDS, classify_status
+from ..session import ship_package
 from ..sources.daily import CLEAN_SCHEMA, normalize_values
 from ..sources.keyed import KeyedTable
-from ..sources.samples import CLEAN_SCHEMA as SAMPLE_SCHEMA
-from ..sources.samples import clean_lake_samples
+from ..sources.samples import readable_samples
 
 LATE_DAYS = 90
 
 
-def _run(stream_df: DataFrame, handler, checkpoint: str) -> None:
-    q = (stream_df.writeStream.foreachBatch(handler).option("checkpointLocation", checkpoint)
+def _run(stream_df: DataFrame, handler, checkpoint: str, mode: str = "append") -> None:
+    q = (stream_df.writeStream.outputMode(mode).foreachBatch(handler).option("checkpointLocation", checkpoint)
          .trigger(availableNow=True).start())
     q.awaitTermination()
 
@@ -75,31 +78,63 @@ def stream_monthly_precip(spark: SparkSession, landing: str, series_info: DataFr
             .select("station_id", "month", "pptn_mm", F.col("n_days").cast("bigint").alias("n_days")))
 
 
+ALERT_SCHEMA = "lake_id long, sample_date date, prev_status string, status string, tp double"
+# A lake's samples so far, one entry per sampled day since 1970.
+RECORD_SCHEMA = "day array<int>, loaded array<bigint>, tp array<double>, status array<string>"
+
+
+def status_changes(record: dict[int, tuple]) -> dict[int, tuple]:
+    """{day: (previous status, status, tp)} of every sample whose status differs from
+    that of the lake's sample before. ``record`` has {day: (loaded, tp, status)};
+    samples without phosphorus are passed over."""
+    out, before = {}, None
+    for day in sorted(record):
+        _, tp, status = record[day]
+        if status is not None:
+            if before not in (None, status):
+                out[day] = before, status, tp
+            before = status
+    return out
+
+
+def _follow_lake(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Add new samples to the lake's record and emit the alerts that this raises,
+    changes or, with an empty status, takes back."""
+    record = {day: rest for day, *rest in zip(*state.get)} if state.exists else {}
+    before = status_changes(record)
+    for rows in batches:
+        for day, loaded, tp, status in zip(*(rows[c].tolist() for c in ("day", "loaded", "tp", "status"))):
+            if day not in record or loaded > record[day][0]:
+                known = isinstance(status, str)
+                record[day] = loaded, tp if known else None, status if known else None
+    state.update(tuple(map(list, zip(*((day, *rest) for day, rest in record.items())))))
+    after = status_changes(record)
+    changed = [(key[0], day, *after.get(day, (None, None, None)))
+               for day in before.keys() | after.keys() if before.get(day) != after.get(day)]
+    found = pd.DataFrame(changed, columns=["lake_id", "sample_date", "prev_status", "status", "tp"])
+    yield found.assign(sample_date=pd.to_datetime(found["sample_date"], unit="D").dt.date)
+
+
 def stream_lake_status_alerts(spark: SparkSession, landing: str, work_dir: str,
-                              max_files_per_trigger: int = 20) -> DataFrame:
+                              max_files_per_trigger: int = 100) -> DataFrame:
     """Alerts when a lake's phosphorus status class changes between
     consecutive samples, from a stream of lab result files.
 
-    Each batch upserts clean chem samples into a table. The
-    alerts are derived from that table, so a late or revised sample also changes
-    or clears the alerts that earlier samples had raised."""
+    The stream's state holds each lake's samples, so a late or revised sample also
+    changes or takes back the alerts that earlier samples had raised. Changes go to a
+    keyed table; a batch that is repeated after a stop writes the same rows again."""
+    ship_package(spark)
     schema = spark.read.parquet(landing).schema
     src = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files_per_trigger).parquet(landing)
-    samples = KeyedTable(spark, os.path.join(work_dir, "chem_samples"),
-                         ["station_id", "source", "sample_date"], "loaded_at", SAMPLE_SCHEMA)
+    chem = readable_samples(src).filter(F.col("source") == "chem").select(
+        F.col("station_id").alias("lake_id"), F.unix_date("sample_date").alias("day"), F.unix_micros("loaded_at").alias("loaded"),
+        "tp", classify_status("tp", STATUS_BOUNDS["tp"], derived=False).alias("status"))
+    changes = chem.groupBy("lake_id").applyInPandasWithState(
+        _follow_lake, ALERT_SCHEMA, RECORD_SCHEMA, "update", GroupStateTimeout.NoTimeout)
+    alerts = KeyedTable(spark, os.path.join(work_dir, "alerts"), ["lake_id", "sample_date"], "batch_id",
+                        f"{ALERT_SCHEMA}, batch_id long")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        samples.upsert(clean_lake_samples(batch).filter(F.col("source") == "chem"))
-    _run(src, handle, os.path.join(work_dir, "checkpoint_alerts"))
-    return status_changes(samples.read())
-
-
-def status_changes(chem: DataFrame) -> DataFrame:
-    """Samples whose phosphorus status differs from the lake's previous one."""
-    s = chem.filter(F.col("tp").isNotNull()).select(
-        F.col("station_id").alias("lake_id"), "sample_date", "tp",
-        classify_status("tp", STATUS_BOUNDS["tp"], derived=False).alias("status"))
-    w = Window.partitionBy("lake_id").orderBy("sample_date")
-    s = s.withColumn("prev_status", F.lag("status").over(w))
-    return (s.filter(F.col("prev_status").isNotNull() & (F.col("prev_status") != F.col("status")))
-            .select("lake_id", "sample_date", "prev_status", "status", "tp"))
+        alerts.upsert(batch.withColumn("batch_id", F.lit(batch_id).cast("long")))
+    _run(changes, handle, os.path.join(work_dir, "checkpoint_alerts"), "update")
+    return alerts.read().where("status is not null").drop("batch_id")

@@ -1,11 +1,12 @@
 """Network operators: counts, tables, scores and tests on built rows."""
 
 import math
+import random
 
 from pyspark.sql import functions as F
 
 from limnoframe.operators.networks import (bayes_prob, chi2_sf, counts_on_grid, family_score,
-                                           is_acyclic, parents_of)
+                                           is_acyclic, orient_edges, parents_of)
 
 
 def _rows(spark):
@@ -55,3 +56,37 @@ def test_hill_climb_recovers_planted_dependency(spark):
     arcs = hill_climb(rows, ["a", "b", "c"], levels, log=steps)
     assert arcs == {("a", "b")}
     assert steps == sorted(steps)
+
+
+def test_edges_are_directed_only_where_data_can_tell():
+    # a and b are independent and both act on c, so c must act on d.
+    assert orient_edges([("a", "c"), ("b", "c"), ("c", "d")], {("a", "b"): ()}) == {("a", "c"), ("b", "c"), ("c", "d")}
+    # A chain a - c - b looks the same from both ends.
+    assert orient_edges([("a", "c"), ("b", "c")], {("a", "b"): ("c",)}) == set()
+    # a -> b -> d closes the third side, whichever way the names sort.
+    edges = [("a", "b"), ("b", "d"), ("a", "d"), ("b", "x"), ("x", "y")]
+    arcs = orient_edges(edges, {("a", "x"): (), ("d", "x"): ("b",)})
+    assert {("a", "b"), ("x", "b"), ("b", "d"), ("a", "d")} <= arcs and ("y", "x") not in arcs
+    # e points at neither of the two that point at c, but an arc from c would close a loop or add a collider.
+    edges = [("a", "c"), ("b", "c"), ("a", "e"), ("b", "e"), ("c", "e")]
+    assert orient_edges(edges, {("a", "b"): ("e",)}) == {("a", "c"), ("b", "c"), ("e", "c")}
+    # Both ends of c - d are claimed.
+    assert orient_edges([("a", "c"), ("c", "d"), ("b", "d")], {("a", "d"): (), ("b", "c"): ()}) == {("a", "c"), ("b", "d")}
+    assert orient_edges([], {("a", "b"): ()}) == set()
+
+
+def test_blankets_find_a_planted_collider_and_a_chain(spark, monkeypatch):
+    from limnoframe.plans import networks
+    rng = random.Random(11)
+    noisy = lambda v, p=0.9: v if rng.random() < p else "LH"[v == "L"]
+    data = []
+    for _ in range(4000):
+        a, b, x = (rng.choice("LH") for _ in range(3))
+        y = noisy(x)
+        data.append((a, b, noisy("H" if "H" in (a, b) else "L"), x, y, noisy(y)))
+    nodes = ["a", "b", "c", "x", "y", "z"]
+    rows = spark.createDataFrame(data, ", ".join(f"{n} string" for n in nodes))
+    for name, value in (("LAKE_NODES", nodes), ("LEVELS", {n: ["L", "H"] for n in nodes}), ("_labels", lambda *_: rows)):
+        monkeypatch.setattr(networks, name, value)
+    got = {tuple(r) for r in networks.learn_iamb(spark, "").collect()}
+    assert got == {("a", "c", True), ("b", "c", True), ("x", "y", False), ("y", "z", False)}
