@@ -5,14 +5,13 @@ from __future__ import annotations
 
 import logging
 import math
-from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage, materialize, ship_package
+from ..session import cut_lineage, materialize
 
 LOG = logging.getLogger(__name__)
 
@@ -283,96 +282,75 @@ def count_gaps(rings: list, n_shells: int) -> int:
     return sum(len(r) - 1 for r in rings) - len(owner) + n_groups - n_shells
 
 
-def clip_band(pts: np.ndarray, axis: int, lo: float, hi: float) -> np.ndarray:
-    """Open ring (no repeated last vertex) clipped to lo <= coordinate <= hi
-    along one axis (two Sutherland-Hodgman passes, vectorised over edges)."""
-    for bound, keep_ge in ((lo, True), (hi, False)):
-        if len(pts) == 0:
-            return pts
-        nxt = np.roll(pts, -1, axis=0)
-        cur_in = pts[:, axis] >= bound if keep_ge else pts[:, axis] <= bound
-        nxt_in = nxt[:, axis] >= bound if keep_ge else nxt[:, axis] <= bound
-        cross = cur_in != nxt_in
-        denom = np.where(cross, nxt[:, axis] - pts[:, axis], 1.0)
-        t = np.where(cross, (bound - pts[:, axis]) / denom, 0.0)
-        inter = pts + t[:, None] * (nxt - pts)
-        both = np.stack([pts, inter], axis=1).reshape(-1, 2)
-        keep = np.stack([cur_in, cross], axis=1).reshape(-1)
-        pts = both[keep]
-    return pts
-
-
-def _area(pts: np.ndarray) -> float:
-    if len(pts) < 3:
-        return 0.0
-    x, y = pts[:, 0], pts[:, 1]
-    return 0.5 * abs(float(np.sum(x * np.roll(y, -1) - np.roll(x, -1) * y)))
-
-
-def _open(ring: np.ndarray) -> np.ndarray:
-    return ring[:-1] if len(ring) > 1 and np.all(ring[0] == ring[-1]) else ring
-
-
-def clip_area(ring: np.ndarray, xmin: float, ymin: float, xmax: float, ymax: float) -> float:
-    """Area of a closed ring clipped to a rectangle. Clipping a concave ring
-    against a convex window may leave zero-width bridges, which carry no
-    area, so the clipped area is exact."""
-    return _area(clip_band(clip_band(_open(ring), 0, xmin, xmax), 1, ymin, ymax))
-
-
-def ring_grid_areas(ring: np.ndarray, x0: float, y0: float, size: float):
-    """(i, j, area) of a ring's overlap with every grid square it touches:
-    the ring is cut into column strips once, then each strip into cells."""
-    pts = _open(ring)
-    i0 = int(math.floor((pts[:, 0].min() - x0) / size))
-    i1 = int(math.floor((pts[:, 0].max() - x0) / size))
-    for i in range(i0, i1 + 1):
-        strip = clip_band(pts, 0, x0 + i * size, x0 + (i + 1) * size)
-        if len(strip) < 3:
-            continue
-        j0 = int(math.floor((strip[:, 1].min() - y0) / size))
-        j1 = int(math.floor((strip[:, 1].max() - y0) / size))
-        for j in range(j0, j1 + 1):
-            a = _area(clip_band(strip, 1, y0 + j * size, y0 + (j + 1) * size))
-            if a > 0:
-                yield i, j, a
-
-
-OVERLAP_SCHEMA = "catchment_id long, ix int, iy int, area_m2 double"
-
-
-def ring_cell_areas(batches: Iterator[pd.DataFrame], x0: float, y0: float, size: float
-                    ) -> Iterator[pd.DataFrame]:
-    """For each ring row, signed overlap areas with every grid square its
-    bounding box touches: shells count positive, holes negative."""
-    for pdf in batches:
-        out = []
-        for cid, ring_idx, ring in zip(pdf["catchment_id"], pdf["ring_idx"], pdf["ring"]):
-            if ring is None or len(ring) < 3:
-                continue
-            a = np.array([[v["x"], v["y"]] for v in ring], dtype=float)
-            if not np.all(a[0] == a[-1]):
-                a = np.vstack([a, a[:1]])
-            sign = 1.0 if ring_idx == 0 else -1.0
-            for i, j, ar in ring_grid_areas(a, x0, y0, size):
-                out.append((cid, i, j, sign * ar))
-        yield pd.DataFrame(out, columns=["catchment_id", "ix", "iy", "area_m2"]).astype(
-            {"catchment_id": "int64", "ix": "int32", "iy": "int32", "area_m2": "float64"})
+# Widths are counted in whole steps of a cell's side, so that they add up exactly.
+STEPS = 1 << 40
+# Vertices of a ring that one task takes at a time.
+RING_BLOCK = 10_000
+# Overlaps below this share of the areas they were computed from are rounding.
+ROUNDING = 1e-12
 
 
-def polygon_cell_overlap(shapes: DataFrame, x0: float, y0: float, size: float) -> DataFrame:
-    """Overlap area of each catchment's polygons with each grid square.
+def ring_edges(shapes: DataFrame, x0: float, y0: float, size: float) -> DataFrame:
+    """Edges of all rings in cells from (x0, y0): (catchment_id, part, ring, u0, v0, u1, v1).
 
-    Rings are exploded so each task clips one ring at a time against the
-    squares of its bounding box; holes subtract; the sum per square runs as a
-    Spark aggregation.
-    """
-    ship_package(shapes.sparkSession)
-    rings = (shapes.filter(F.col("polygons").isNotNull())
-             .select("catchment_id", F.posexplode("polygons").alias("part_idx", "part"))
-             .select("catchment_id", "part_idx", F.posexplode("part").alias("ring_idx", "ring")))
-    areas = rings.mapInPandas(lambda it: ring_cell_areas(it, x0, y0, size), OVERLAP_SCHEMA)
-    # A square inside a hole has equal shell and hole areas, up to rounding.
-    return (areas.groupBy("catchment_id", "ix", "iy")
-            .agg(F.sum("area_m2").alias("area_m2"), F.sum(F.abs("area_m2")).alias("_gross"))
-            .filter(F.col("area_m2") > 1e-9 * F.col("_gross")).drop("_gross"))
+    Rings are cut into blocks of vertices that spread over the tasks, so a single long
+    ring is no task of its own."""
+    ok = lambda p: p.isNotNull() & p["x"].isNotNull() & p["y"].isNotNull()
+    steps = lambda x: F.rint((x - x0) / size * STEPS) / STEPS
+    rings = (shapes.select("catchment_id", F.posexplode("polygons").alias("part", "rings"))
+             .select("catchment_id", "part", F.posexplode("rings").alias("ring", "points"))
+             .withColumn("points", F.filter("points", ok)).where(F.size("points") >= 3))
+    closed = F.concat("points", F.slice("points", 1, 1))
+    blocks = F.transform(F.sequence(F.lit(1), F.size("points"), F.lit(RING_BLOCK)), lambda i: F.slice(closed, i, RING_BLOCK + 1))
+    spread = (rings.select("catchment_id", "part", "ring", F.posexplode(blocks).alias("block", "points"))
+              .repartition("catchment_id", "part", "ring", "block"))
+    n = F.size("points") - 1
+    edges = F.zip_with(F.slice("points", F.lit(1), n), F.slice("points", F.lit(2), n), lambda a, b: F.struct(
+        steps(a["x"]).alias("u0"), ((a["y"] - y0) / size).alias("v0"), steps(b["x"]).alias("u1"), ((b["y"] - y0) / size).alias("v1")))
+    return spread.select("catchment_id", "part", "ring", F.inline(edges))
+
+
+def polygon_cell_overlap(shapes: DataFrame, x0: float, y0: float, size: float) -> DataFrame:
+    """Overlap area of each catchment's polygons with each grid square; holes subtract.
+
+    A ring's area is the sum of the signed areas below its edges. Every edge is cut at
+    the borders of the squares; a piece adds what lies below it in its own square, and
+    its width to all squares further down. So edges need not know of each other, and
+    squares inside the ring follow from running sums down each column."""
+    col = F.col
+    ring = ["catchment_id", "part", "ring"]
+    # By column: from (s, vs) to (e, ve), s < e.
+    low, high = F.least("u0", "u1"), F.greatest("u0", "u1")
+    v_at = lambda u: F.when(u == col("u0"), col("v0")).when(u == col("u1"), col("v1")).otherwise(
+        col("v0") + (u - col("u0")) * (col("v1") - col("v0")) / (col("u1") - col("u0")))
+    columns = (ring_edges(shapes, x0, y0, size).where("u0 <> u1")
+               .withColumn("ix", F.explode(F.sequence(F.floor(low), F.ceil(high) - 1)))
+               .withColumns({"s": F.greatest(low, col("ix")), "e": F.least(high, col("ix") + 1)})
+               .select(*ring, "ix", "s", "e", v_at(col("s")).alias("vs"), v_at(col("e")).alias("ve"),
+                       F.signum(col("u1") - col("u0")).alias("way")))
+    # By row: heights a to b. Pieces that meet at a border get the same width up to it.
+    bottom, top = F.least("vs", "ve"), F.greatest("vs", "ve")
+    u_at = lambda v: F.when(v == col("vs"), col("s")).when(v == col("ve"), col("e")).otherwise(F.least(col("e"), F.greatest(
+        col("s"), F.rint((col("s") + (v - col("vs")) * (col("e") - col("s")) / (col("ve") - col("vs"))) * STEPS) / STEPS)))
+    width = F.when(col("vs") == col("ve"), col("e") - col("s")).otherwise(F.abs(u_at(col("b")) - u_at(col("a"))))
+    pieces = (columns.withColumn("iy", F.explode(F.sequence(F.floor(bottom), F.greatest(F.floor(bottom), F.ceil(top) - 1))))
+              .withColumns({"a": F.greatest(bottom, col("iy")), "b": F.least(top, col("iy") + 1)})
+              .select(*ring, "ix", "iy", "way", width.alias("width"), ((col("a") + col("b")) / 2 - col("iy")).alias("height")))
+    below = col("way") * col("width") * col("height")
+    squares = pieces.groupBy(*ring, "ix", "iy").agg(
+        F.sum(below).alias("own"), F.sum(F.abs(below)).alias("gross"),
+        F.sum((col("way") * col("width") * STEPS).cast("long")).alias("width"))
+    down = Window.partitionBy(*ring, "ix").orderBy(F.desc("iy"))
+    above = F.coalesce(F.sum("width").over(down.rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    placed = squares.select("*", above.alias("above"), F.lead("iy").over(down).alias("next"))
+    # Squares between two crossed ones of a column are inside or outside as a whole.
+    through = (col("above") + col("width")) / STEPS
+    between = F.when((through != 0) & (col("next") + 1 < col("iy")), F.sequence(col("next") + 1, col("iy") - 1))
+    cell = lambda iy, area, gross: F.struct(iy.alias("iy"), F.abs(area).alias("area"), gross.alias("gross"))
+    cells = F.concat(F.array(cell(col("iy"), col("own") + col("above") / STEPS, col("gross") + F.abs(col("above") / STEPS))),
+                     F.coalesce(F.transform(between, lambda iy: cell(iy, through, F.abs(through))), F.array()))
+    signed = F.when(col("ring") == 0, col("area")).otherwise(-col("area"))
+    return (placed.select("catchment_id", "ring", "ix", F.inline(cells))
+            .groupBy("catchment_id", col("ix").cast("int").alias("ix"), col("iy").cast("int").alias("iy"))
+            .agg((F.sum(signed) * size * size).alias("area_m2"), (F.sum("gross") * size * size).alias("gross"))
+            .where(col("area_m2") > ROUNDING * col("gross")).drop("gross"))

@@ -4,8 +4,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from limnoframe.functions.geometry import lonlat_to_utm33, polygons_area, utm33_to_lonlat
-from limnoframe.operators.geo import (assemble_polygons, cell_edges, clip_area, polygon_cell_overlap,
-                                      upstream_membership)
+from limnoframe.operators.geo import (assemble_polygons, cell_edges, polygon_cell_overlap, upstream_membership)
 
 
 def _brute_upstream(links, outlets):
@@ -31,12 +30,54 @@ def test_upstream_membership_with_nesting_loops_and_dangling(spark):
     assert got == _brute_upstream(links, outlets)
 
 
-def test_clip_area_conserves_polygon_area():
-    ring = np.array([[0.2, 0.1], [2.7, 0.4], [1.5, 1.2], [2.9, 2.8], [0.1, 2.2], [0.2, 0.1]])
-    total = sum(clip_area(ring, i, j, i + 1, j + 1) for i in range(-1, 4) for j in range(-1, 4))
-    x, y = ring[:, 0], ring[:, 1]
-    exact = 0.5 * abs(np.sum(x[:-1] * y[1:] - x[1:] * y[:-1]))
-    assert abs(total - exact) < 1e-9
+def _clipped_area(ring, xmin, ymin, xmax, ymax):
+    """Area of a ring within a rectangle, cut off side by side."""
+    for axis, bound, side in ((0, xmin, 1), (0, xmax, -1), (1, ymin, 1), (1, ymax, -1)):
+        out = []
+        for p, q in zip(ring, ring[1:] + ring[:1]):
+            inside = [side * (r[axis] - bound) >= 0 for r in (p, q)]
+            if inside[0]:
+                out.append(p)
+            if inside[0] != inside[1]:
+                t = (bound - p[axis]) / (q[axis] - p[axis])
+                out.append(tuple(bound if k == axis else p[k] + t * (q[k] - p[k]) for k in (0, 1)))
+        ring = out
+    return shell_area(ring) if ring else 0.0
+
+
+def test_overlap_equals_clipping_square_by_square(spark, monkeypatch):
+    from limnoframe.operators import geo
+    monkeypatch.setattr(geo, "RING_BLOCK", 7)
+    rng = np.random.default_rng(4)
+    shapes, want = [], {}
+    for k in range(40):
+        # Stars around a point, half of them with corners on the borders of the squares.
+        turn = np.sort(rng.random(rng.integers(3, 40))) * 2 * np.pi
+        far = rng.uniform(0.05, 4.0, len(turn))
+        points = np.stack([far * np.cos(turn), far * np.sin(turn)], 1) + rng.uniform(-1, 1, 2)
+        ring = [tuple(map(float, p)) for p in (np.round(points) if k % 2 else points)][::rng.choice([-1, 1])]
+        hole = [(0.25, 0.25), (1.5, 0.25), (1.5, 2.0), (0.25, 2.0)] if k % 5 == 0 else []
+        shapes.append((k, [[[*ring, ring[0], None], hole]]))
+        for i in range(-6, 6):
+            for j in range(-6, 6):
+                area = _clipped_area(ring, i, j, i + 1, j + 1) - (_clipped_area(hole, i, j, i + 1, j + 1) if hole else 0)
+                if area > 1e-9:
+                    want[k, i, j] = area
+    shapes += [(90, None), (91, []), (92, [[[(0.0, 0.0), (1.0, 1.0)]], None])]
+    df = spark.createDataFrame(shapes, "catchment_id long, polygons array<array<array<struct<x:double,y:double>>>>")
+    got = {tuple(r)[:3]: r["area_m2"] for r in polygon_cell_overlap(df, 0.0, 0.0, 1.0).collect()}
+    assert got.keys() == want.keys()
+    assert all(abs(got[c] - want[c]) < 1e-9 for c in want)
+
+
+def test_a_long_ring_keeps_its_area(spark):
+    n = 200_000
+    t = np.arange(n) * 2 * np.pi / n
+    far = 30_000 + 200 * np.sin(500 * t)
+    ring = list(zip((300_000 + far * np.cos(t)).tolist(), (6_600_000 + far * np.sin(t)).tolist()))
+    df = spark.createDataFrame([(1, [[ring]])], "catchment_id long, polygons array<array<array<struct<x:double,y:double>>>>")
+    got = polygon_cell_overlap(df, 250000.0, 6550000.0, 1000.0).agg(F.sum("area_m2"), F.max("area_m2"), F.count("*")).first()
+    assert abs(got[0] / shell_area(ring) - 1) < 1e-9 and abs(got[1] - 1e6) < 1e-3 and 2800 < got[2] < 3100
 
 
 def test_overlap_areas_sum_to_polygon_area_with_hole(spark):
