@@ -1,7 +1,7 @@
 """Exact regression trees grown with Spark aggregations.
 
 Split search pre-aggregates rows by (tree, node, feature, value) and takes
-running sums over the sorted distinct values, so every candidate threshold
+running sums over the sorted distinct values, split into ranges of values, so every candidate threshold
 (midpoints of consecutive distinct values) is scored in one pass per level.
 All nodes up to the depth limit are grown level by level; best-first growth
 with a leaf limit then only selects among them, which the small node table
@@ -13,10 +13,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..session import cut_lineage, materialize
+from .windows import running_sums, with_range
 
 
 @dataclass(frozen=True)
@@ -45,7 +46,8 @@ def grow_levels(rows: DataFrame, tree_key: str, target: str, features: Sequence[
     rows = cut_lineage(rows.select(tree_key, "row_id", target, *features))
     long = rows.select(tree_key, "row_id", F.col(target).alias("y"), F.explode(F.array(*[
         F.struct(F.lit(i).alias("f"), F.col(f).cast("double").alias("x")) for f, i in feat_idx.items()]))
-        .alias("_v")).select(tree_key, "row_id", "y", "_v.f", "_v.x").cache()
+        .alias("_v")).select(tree_key, "row_id", "y", "_v.f", "_v.x")
+    long = with_range(long, [tree_key, "f"], "x", "range").cache()
     assign = rows.select(tree_key, "row_id", F.col(target).alias("y"), F.lit(0).alias("node"))
     nodes, splits = [], []
     for depth in range(limits.max_depth + 1):
@@ -61,15 +63,12 @@ def grow_levels(rows: DataFrame, tree_key: str, target: str, features: Sequence[
         if depth == limits.max_depth:
             break
         agg = (long.join(assign.select(tree_key, "row_id", "node"), [tree_key, "row_id"])
-               .groupBy(tree_key, "node", "f", "x")
+               .groupBy(tree_key, "node", "f", "range", "x")
                .agg(F.count(F.lit(1)).alias("c"), F.sum("y").alias("sy"), F.sum(F.col("y") * F.col("y")).alias("syy")))
-        w = Window.partitionBy(tree_key, "node", "f").orderBy("x")
-        run = w.rowsBetween(Window.unboundedPreceding, 0)
-        tot = Window.partitionBy(tree_key, "node", "f")
-        cand = agg.select(
-            tree_key, "node", "f", "x", F.lead("x").over(w).alias("nx"),
-            F.sum("c").over(run).alias("cl"), F.sum("sy").over(run).alias("sl"), F.sum("syy").over(run).alias("ssl"),
-            F.sum("c").over(tot).alias("n"), F.sum("sy").over(tot).alias("st"), F.sum("syy").over(tot).alias("sst"))
+        cand = running_sums(agg, [tree_key, "node", "f"], "x", "range", ["c", "sy", "syy"]).select(
+            tree_key, "node", "f", "x", F.col("x_next").alias("nx"),
+            F.col("c_upto").alias("cl"), F.col("sy_upto").alias("sl"), F.col("syy_upto").alias("ssl"),
+            F.col("c_all").alias("n"), F.col("sy_all").alias("st"), F.col("syy_all").alias("sst"))
         cr, sr, ssr = F.col("n") - F.col("cl"), F.col("st") - F.col("sl"), F.col("sst") - F.col("ssl")
         sse = (F.col("ssl") - F.col("sl") * F.col("sl") / F.col("cl")) + (ssr - sr * sr / cr)
         ok = (F.col("nx").isNotNull() & (F.col("cl") >= limits.min_leaf) & (cr >= limits.min_leaf)
@@ -78,15 +77,15 @@ def grow_levels(rows: DataFrame, tree_key: str, target: str, features: Sequence[
         # Adjacent floats can round the midpoint up to the upper value.
         thr = F.when(mid < F.col("nx"), mid).otherwise(F.col("x"))
         scored = cand.filter(ok).select(tree_key, "node", "f", thr.alias("thr"), sse.alias("child_sse"),
-                                        (F.col("sst") * 1e-12).alias("_noise"))
+                                        (F.col("sst") * 1e-12).alias("_noise")).cache()
         # Equal splits differ in their last digits: within that noise the earlier
         # feature wins, then the smaller threshold.
-        lowest = F.min("child_sse").over(Window.partitionBy(tree_key, "node"))
-        bw = Window.partitionBy(tree_key, "node").orderBy("f", "thr")
-        best = (scored.withColumn("_low", lowest).filter(F.col("child_sse") <= F.col("_low") + F.col("_noise"))
-                .withColumn("_r", F.row_number().over(bw)).filter(F.col("_r") == 1)
-                .select(tree_key, "node", "f", "thr", "child_sse"))
+        lowest = scored.groupBy(tree_key, "node").agg(F.min("child_sse").alias("_low"))
+        best = (scored.join(lowest, [tree_key, "node"]).filter(F.col("child_sse") <= F.col("_low") + F.col("_noise"))
+                .groupBy(tree_key, "node").agg(F.min(F.struct("f", "thr", "child_sse")).alias("_b"))
+                .select(tree_key, "node", "_b.*"))
         level = best.collect()
+        scored.unpersist()
         if not level:
             break
         splits.extend({"tree": r[tree_key], "node": r["node"], "f": r["f"], "thr": r["thr"],

@@ -77,6 +77,37 @@ def fill_one_period(keys: Sequence[str], order: str, col: str, block: Column | N
     return F.coalesce(F.col(col), prev_v, next_v)
 
 
+def with_range(df: DataFrame, groups: Sequence[str], order: str, out: str, ranges: int = 128) -> DataFrame:
+    """``df`` with ``out``, the number of the range that ``order`` falls in. The ranges hold
+    about equally many rows of a group, from the lowest values to the highest."""
+    cuts = F.percentile_approx(order, F.array(*(F.lit(i / ranges) for i in range(1, ranges))), 10 * ranges)
+    # Stored, since another run of the approximation could cut elsewhere.
+    bounds = cut_lineage(df.groupBy(*groups).agg(cuts.alias("_cuts")))
+    return df.join(bounds, list(groups)).withColumn(out, F.size(F.filter("_cuts", lambda c: c < F.col(order)))).drop("_cuts")
+
+
+def running_sums(df: DataFrame, groups: Sequence[str], order: str, part: str, cols: Sequence[str]) -> DataFrame:
+    """``df`` with ``{c}_upto``, the sum of each column over the group's rows up to this
+    one by ``order``, ``{c}_all``, its sum over the group, and ``{order}_next``.
+
+    ``order`` is unique in a group, groups are not NULL, and ``part`` numbers ranges of
+    ``order``, as :func:`with_range` does. Groups may be of any size: each range is summed
+    by itself and adds what the ranges before it hold."""
+    group, own = Window.partitionBy(*groups), Window.partitionBy(*groups, part).orderBy(order)
+    ranges = df.groupBy(*groups, part).agg(F.min(order).alias("_first"), *(F.sum(c).alias(f"_{c}") for c in cols))
+    # One row per group and range.
+    ends = ranges.select(
+        *groups, part, F.lead("_first").over(group.orderBy(part)).alias("_after"),
+        *(F.sum(f"_{c}").over(group).alias(f"{c}_all") for c in cols),
+        *(F.coalesce(F.sum(f"_{c}").over(group.orderBy(part).rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+          .alias(f"_{c}_before") for c in cols))
+    upto = own.rowsBetween(Window.unboundedPreceding, 0)
+    within = df.select("*", F.lead(order).over(own).alias("_next"), *(F.sum(c).over(upto).alias(f"_{c}_upto") for c in cols))
+    return within.join(ends, [*groups, part]).select(
+        *df.columns, F.coalesce("_next", "_after").alias(f"{order}_next"), *(f"{c}_all" for c in cols),
+        *((F.col(f"_{c}_before") + F.col(f"_{c}_upto")).alias(f"{c}_upto") for c in cols))
+
+
 def ranked(df: DataFrame, groups: Sequence[str], order: Sequence[str], position: str,
            size: str | None = None) -> DataFrame:
     """``df`` with the 1-based ``position`` of each row in its group by ``order``, and

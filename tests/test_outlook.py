@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from limnoframe.operators.networks import state_grid
 from limnoframe.operators.profile import pooled_quantiles
-from limnoframe.operators.windows import ranked
+from limnoframe.operators.windows import ranked, running_sums, with_range
 from limnoframe.plans import outlook
 
 
@@ -79,3 +79,16 @@ def test_positions_run_through_groups_larger_than_a_task(spark):
         F.percentile("v", F.array(*map(F.lit, probs))).alias("q")).collect()}
     for r in pooled_quantiles(df.where("g is not null"), "g", "v", probs, "q").collect():
         assert r["q"] == pytest.approx(exact[r["g"]])
+
+
+def test_running_sums_pass_from_range_to_range(spark):
+    data = [(i % 3, float((i * 37) % 907), i) for i in range(900)] + [(7, 1.0, 5)]
+    df = with_range(spark.createDataFrame(data, "g int, x double, n long"), ["g"], "x", "range", 16)
+    assert 10 < df.where("g = 0").select("range").distinct().count() <= 16
+    got = running_sums(df, ["g"], "x", "range", ["n"]).collect()
+    assert len(got) == len(data)
+    for g in (0, 1, 2, 7):
+        rows, total = sorted((x, n) for k, x, n in data if k == g), 0
+        for r, (x, n), after in zip(sorted((r for r in got if r["g"] == g), key=lambda r: r["x"]), rows, [*rows[1:], (None,)]):
+            total += n
+            assert (r["x"], r["n_upto"], r["n_all"], r["x_next"]) == (x, total, sum(n for _, n in rows), after[0])
