@@ -86,3 +86,18 @@ def test_many_upserts_are_merged_into_one_folder(spark, monkeypatch):
         table.upsert(spark.createDataFrame([(i % 2, i, str(i)), (9, -i, str(i))], table.schema))
     assert {tuple(r) for r in table.read().collect()} == {(0, 4, "4"), (1, 3, "3"), (9, 0, "0")}
     assert len(table.state()["folders"]) <= 3
+
+
+def test_folders_are_listed_by_few_tasks(spark):
+    most = 4 * spark.sparkContext.defaultParallelism
+    out = os.path.join(tempfile.mkdtemp(prefix="grid-"), "g")
+    days = [("RR", dt.date(2000, 1, 1) + dt.timedelta(d), 0, 0, 250500.0, 6550500.0, 1.0) for d in range(most + 10)]
+    resume_grid_ingest(spark.createDataFrame(days, "variable string, day date, ix int, iy int, x double, y double, value double"),
+                       out)
+    sc, group = spark.sparkContext, os.path.basename(os.path.dirname(out))
+    sc.setJobGroup(group, "list the folders")
+    stored = read_grid_folder(spark, out)
+    sc.setLocalProperty("spark.jobGroup.id", None)
+    tracker = sc.statusTracker()
+    stages = [tracker.getStageInfo(s) for j in tracker.getJobIdsForGroup(group) for s in tracker.getJobInfo(j).stageIds]
+    assert stages and all(s.numTasks <= most for s in stages) and stored.count() == len(days)
