@@ -88,6 +88,13 @@ def test_many_upserts_are_merged_into_one_folder(spark, monkeypatch):
     assert len(table.state()["folders"]) <= 3
 
 
+def test_a_merged_table_is_read_without_a_shuffle(spark):
+    dv, si = _deliveries(spark)
+    got = merge_daily_deliveries(dv, si, os.path.join(tempfile.mkdtemp(prefix="merge-"), "t"))
+    assert "Exchange" not in got._jdf.queryExecution().executedPlan().toString()
+    assert rows_of(got.toPandas()) == rows_of(clean_daily_values(dv, si).toPandas())
+
+
 def test_folders_are_listed_by_few_tasks(spark):
     most = 4 * spark.sparkContext.defaultParallelism
     out = os.path.join(tempfile.mkdtemp(prefix="grid-"), "g")
