@@ -8,10 +8,11 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import cut_lineage, materialize
+from ..session import cut_lineage, materialize, ship_package
 
 LOG = logging.getLogger(__name__)
 
@@ -354,3 +355,52 @@ def polygon_cell_overlap(shapes: DataFrame, x0: float, y0: float, size: float) -
             .groupBy("catchment_id", col("ix").cast("int").alias("ix"), col("iy").cast("int").alias("iy"))
             .agg((F.sum(signed) * size * size).alias("area_m2"), (F.sum("gross") * size * size).alias("gross"))
             .where(col("area_m2") > ROUNDING * col("gross")).drop("gross"))
+
+
+# Cells along a side of a tile, and shares that its days are dealt into.
+TILE = 8
+DAY_SHARES = 16
+
+
+def _tile_sums(key: str, cells: pa.Table, weights: pa.Table) -> pa.Table:
+    """Sums of one tile and share of days, for each area that has cells there: the days'
+    values as a matrix times the overlap areas as another."""
+    names = cells["variable"].combine_chunks().dictionary_encode()
+    (name, day), time = np.unique(np.stack([names.indices, cells["day"].cast(pa.int32())]), axis=1, return_inverse=True)
+    time = time.ravel()
+    ids, area = np.unique(weights[key].to_numpy(), return_inverse=True)
+    place = lambda t: t["ix"].to_numpy() % TILE * TILE + t["iy"].to_numpy() % TILE
+    at, found = place(cells), cells["value"].to_numpy()
+    value, known = np.zeros((2, len(day), TILE * TILE))
+    known[time, at] = 1
+    # A cell without overlap adds 0 times its value, which only finite values stand.
+    finite = np.isfinite(found)
+    value[time[finite], at[finite]] = found[finite]
+    overlap = np.zeros((TILE * TILE, len(ids)))
+    np.add.at(overlap, (place(weights), area), weights["area_m2"].to_numpy())
+    total, covered = value @ overlap, known @ overlap
+    for t, c, v in zip(time[~finite], at[~finite], found[~finite]):
+        total[t, overlap[c] > 0] += v
+    t, a = np.nonzero(covered > 0)
+    return pa.table({
+        key: ids[a], "variable": names.dictionary.take(pa.array(name[t])), "day": pa.array(day[t]).cast(pa.date32()),
+        "total": total[t, a], "covered": covered[t, a]})
+
+
+def area_sums(cells: DataFrame, weights: DataFrame, key: str, tasks: int) -> DataFrame:
+    """(key, variable, day, total, covered): sum of value x overlap area, and of overlap
+    area, over the ``cells`` with a value that day. ``weights``: (key, ix, iy, area_m2).
+
+    Many areas can overlap a cell, so values are not joined to them row by row. Tiles of
+    neighbouring cells meet their areas in ``tasks`` tasks, a share of the days at a time,
+    and only one row per area, tile and day is shuffled on."""
+    ship_package(cells.sparkSession)
+    group = [F.floor(F.col("ix") / TILE).alias("_tx"), F.floor(F.col("iy") / TILE).alias("_ty")]
+    by = ["_tx", "_ty", "_share"]
+    values = cells.where("value is not null").select(
+        *group, F.pmod(F.unix_date("day"), F.lit(DAY_SHARES)).alias("_share"), "variable", "day", "ix", "iy", "value")
+    shares = F.explode(F.sequence(F.lit(0), F.lit(DAY_SHARES - 1))).alias("_share")
+    overlaps = weights.select(*group, shares, key, "ix", "iy", "area_m2")
+    sums = (values.repartition(tasks, *by).groupBy(*by).cogroup(overlaps.repartition(tasks, *by).groupBy(*by))
+            .applyInArrow(lambda c, w: _tile_sums(key, c, w), f"{key} long, variable string, day date, total double, covered double"))
+    return sums.groupBy(key, "variable", "day").agg(F.sum("total").alias("total"), F.sum("covered").alias("covered"))

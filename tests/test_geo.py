@@ -1,10 +1,16 @@
 """Catchment operators: upstream tracing, dissolving, clipping and areas."""
 
+import datetime as dt
+import math
+
 import numpy as np
+import pyarrow as pa
+import pytest
 from pyspark.sql import functions as F
 
 from limnoframe.functions.geometry import lonlat_to_utm33, polygons_area, utm33_to_lonlat
-from limnoframe.operators.geo import (assemble_polygons, cell_edges, polygon_cell_overlap, upstream_membership)
+from limnoframe.operators.geo import (_tile_sums, area_sums, assemble_polygons, cell_edges, polygon_cell_overlap,
+                                      upstream_membership)
 
 
 def _brute_upstream(links, outlets):
@@ -46,8 +52,7 @@ def _clipped_area(ring, xmin, ymin, xmax, ymax):
 
 
 def test_overlap_equals_clipping_square_by_square(spark, monkeypatch):
-    from limnoframe.operators import geo
-    monkeypatch.setattr(geo, "RING_BLOCK", 7)
+        monkeypatch.setattr(geo, "RING_BLOCK", 7)
     rng = np.random.default_rng(4)
     shapes, want = [], {}
     for k in range(40):
@@ -173,3 +178,37 @@ def test_geojson_features_in_degrees_with_clockwise_shells(spark, data_root):
                 signed = 0.5 * np.sum(a[:-1, 0] * a[1:, 1] - a[1:, 0] * a[:-1, 1])
                 assert (signed < 0) if k == 0 else (signed > 0)
         assert "catchment_name" in f["properties"]
+
+
+def test_area_sums_match_a_join_of_cells_and_areas(spark):
+    rng = np.random.default_rng(3)
+    cells = [(v, dt.date(1969, 12, 20) + dt.timedelta(d), ix, iy, None if rng.random() < 0.3 else float(rng.random()))
+             for v in ("RR", "TG") for d in range(20) for ix in range(-2, 11) for iy in (0, 9)]
+    # An infinite value counts only for the areas that overlap its cell.
+    cells[0] = (*cells[0][:4], math.inf)
+    weights = [(k, ix, iy, float(rng.random() + 0.1)) for k in (1, 2, 3) for ix in range(k - 3, k + 6) for iy in (0, 9)]
+    weights.append((4, 50, 50, 1.0))  # no cell there
+    grid = spark.createDataFrame(cells, "variable string, day date, ix int, iy int, value double")
+    areas = spark.createDataFrame(weights, "area long, ix int, iy int, area_m2 double")
+    want = {}
+    for v, day, ix, iy, value in cells:
+        for k, x, y, m2 in weights:
+            if (ix, iy) == (x, y) and value is not None:
+                total, covered = want.get((k, v, day), (0.0, 0.0))
+                want[k, v, day] = total + value * m2, covered + m2
+    got = {tuple(r)[:3]: tuple(r)[3:] for r in area_sums(grid, areas, "area", 3).collect()}
+    assert got.keys() == want.keys() and sum(math.isinf(t) for t, _ in got.values()) == 1
+    for k in want:
+        assert got[k] == pytest.approx(want[k])
+
+
+def test_a_tile_gives_one_row_per_area_and_day():
+    side = range(8)
+    at = [(d, ix, iy) for d in range(5) for ix in side for iy in side]
+    cells = pa.table({"variable": ["RR"] * len(at), "day": pa.array([d for d, _, _ in at], pa.int32()).cast(pa.date32()),
+                      "ix": [ix for _, ix, _ in at], "iy": [iy for _, _, iy in at], "value": [2.0] * len(at)})
+    pairs = [(k, ix, iy) for k in (7, 9) for ix in side for iy in side]
+    weights = pa.table({"area": [k for k, _, _ in pairs], "ix": [ix for _, ix, _ in pairs], "iy": [iy for _, _, iy in pairs],
+                        "area_m2": [0.5] * len(pairs)})
+    got = _tile_sums("area", cells, weights).to_pylist()
+    assert len(got) == 2 * 5 and {(r["total"], r["covered"]) for r in got} == {(64.0, 32.0)}
