@@ -78,20 +78,21 @@ def next_outlets(flow: DataFrame, nearest: DataFrame) -> DataFrame:
 
 def outlet_closure(flow: DataFrame, nearest: DataFrame) -> DataFrame:
     """Pairs (outlet, downstream_outlet) of every outlet cell and each outlet
-    cell further down its path, itself included; iterated to a fixed point over
-    the small outlet graph."""
+    cell further down its path, itself included. An outlet has one next outlet, so
+    jumps that double their length each round reach the end of a chain in few rounds."""
     outs = nearest.filter(F.col("outlet") == F.col("cell_id")).select(F.col("cell_id").alias("o"))
-    nxt = materialize(next_outlets(flow, nearest), 1)
-    pairs = materialize(outs.select("o", F.col("o").alias("o2")).unionByName(nxt).distinct(), 1)
+    jump = cut_lineage(next_outlets(flow, nearest))
+    pairs = materialize(outs.select("o", F.col("o").alias("o2")).distinct(), 1)
     r = 1
     while True:
         r += 1
-        ext = (pairs.join(nxt.select(F.col("o").alias("o2"), F.col("o2").alias("o3")), "o2")
-               .select("o", F.col("o3").alias("o2")))
+        ahead = jump.select(F.col("o").alias("o2"), F.col("o2").alias("o3"))
+        ext = pairs.join(ahead, "o2").select("o", F.col("o3").alias("o2"))
         new = materialize(ext.join(pairs, ["o", "o2"], "left_anti").distinct(), r)
         if new.isEmpty():
             break
         pairs = materialize(pairs.unionByName(new), r, pairs)
+        jump = materialize(jump.join(ahead, "o2").select("o", F.col("o3").alias("o2")), r, jump)
     return pairs
 
 

@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from limnoframe.functions.geometry import lonlat_to_utm33, polygons_area, utm33_to_lonlat
+from limnoframe.operators import geo
 from limnoframe.operators.geo import (_tile_sums, area_sums, assemble_polygons, cell_edges, polygon_cell_overlap,
                                       upstream_membership)
 
@@ -36,6 +37,18 @@ def test_upstream_membership_with_nesting_loops_and_dangling(spark):
     assert got == _brute_upstream(links, outlets)
 
 
+def test_a_long_chain_of_outlets_takes_few_rounds(spark, monkeypatch):
+    n, rounds = 20, []
+    materialize = geo.materialize
+    monkeypatch.setattr(geo, "materialize", lambda df, r, *a: rounds.append(r) or materialize(df, r, *a))
+    links = {c: c - 1 or None for c in range(1, n + 1)}
+    outlets = [(100 + c, c) for c in links]
+    flow = spark.createDataFrame(list(links.items()), "cell_id long, downstream_id long")
+    out = spark.createDataFrame(outlets, "station_id long, cell_id long")
+    got = {(r[0], r[1]) for r in upstream_membership(flow, out).collect()}
+    assert got == _brute_upstream(links, outlets) and max(rounds) <= 8
+
+
 def _clipped_area(ring, xmin, ymin, xmax, ymax):
     """Area of a ring within a rectangle, cut off side by side."""
     for axis, bound, side in ((0, xmin, 1), (0, xmax, -1), (1, ymin, 1), (1, ymax, -1)):
@@ -52,7 +65,8 @@ def _clipped_area(ring, xmin, ymin, xmax, ymax):
 
 
 def test_overlap_equals_clipping_square_by_square(spark, monkeypatch):
-        monkeypatch.setattr(geo, "RING_BLOCK", 7)
+    from limnoframe.operators import geo
+    monkeypatch.setattr(geo, "RING_BLOCK", 7)
     rng = np.random.default_rng(4)
     shapes, want = [], {}
     for k in range(40):
