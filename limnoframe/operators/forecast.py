@@ -9,7 +9,9 @@ series, one series never exceeds a few hundred monthly rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 
@@ -77,75 +79,120 @@ def _design(t, days, cps, spec):
     return trend, _seasons(days, spec)
 
 
+class History(NamedTuple):
+    """Rows that a model is fitted to: dates, values, columns of regressors and the cap."""
+
+    ds: np.ndarray
+    y: np.ndarray
+    regressors: np.ndarray | None = None
+    cap: float | None = None
+
+
 def fit_trend_model(ds: np.ndarray, y: np.ndarray, spec: TrendSpec,
                     regressors: np.ndarray | None = None, cap: float | None = None) -> TrendFit:
     """MAP fit of trend + yearly Fourier terms (+ standardised regressors)."""
-    days = ds.astype("datetime64[D]").astype(float)
-    t0, t_scale = days.min(), max(days.max() - days.min(), 1.0)
-    t = (days - t0) / t_scale
-    y_scale = float(np.max(np.abs(y))) or 1.0
-    ys = y / y_scale
-    regs = np.zeros((len(y), 0)) if regressors is None else np.asarray(regressors, float).reshape(len(y), -1)
-    mu = regs.mean(axis=0) if regs.shape[1] else np.zeros(0)
-    sd = regs.std(axis=0) if regs.shape[1] else np.zeros(0)
-    sd = np.where(sd > 0, sd, 1.0)
-    zr = (regs - mu) / sd if regs.shape[1] else regs
-    if regs.shape[1]:
-        # A constant column can have a deviation just above 0.
-        zr[:, regs.max(axis=0) == regs.min(axis=0)] = 0.0
-    cps = changepoints(t, spec.n_changepoints, spec.changepoint_range)
-    trend, seas = _design(t, days, cps, spec)
-    n_tr, n_se, n_rg = trend.shape[1], seas.shape[1], zr.shape[1]
-    sigma = max(np.std(ys), 1e-3)
+    return fit_trend_models([History(ds, y, regressors, cap)], spec)[0]
+
+
+def fit_trend_models(histories: Sequence[History], spec: TrendSpec) -> list[TrendFit]:
+    """:func:`fit_trend_model` of several histories, each by itself.
+
+    Their matrices are small, so they are stacked and every step of the solvers is taken
+    for all at once. Shorter histories and those with fewer changepoints are filled up with
+    zeros, which add nothing to the sums and get coefficients of 0."""
+    fits, parts = [], []
+    for ds, y, regressors, cap in histories:
+        days = ds.astype("datetime64[D]").astype(float)
+        t0, t_scale = days.min(), max(days.max() - days.min(), 1.0)
+        t = (days - t0) / t_scale
+        y_scale = float(np.max(np.abs(y))) or 1.0
+        regs = np.zeros((len(y), 0)) if regressors is None else np.asarray(regressors, float).reshape(len(y), -1)
+        mu = regs.mean(axis=0) if regs.shape[1] else np.zeros(0)
+        sd = regs.std(axis=0) if regs.shape[1] else np.zeros(0)
+        sd = np.where(sd > 0, sd, 1.0)
+        zr = (regs - mu) / sd if regs.shape[1] else regs
+        if regs.shape[1]:
+            # A constant column can have a deviation just above 0.
+            zr[:, regs.max(axis=0) == regs.min(axis=0)] = 0.0
+        cps = changepoints(t, spec.n_changepoints, spec.changepoint_range)
+        trend, seas = _design(t, days, cps, spec)
+        parts.append((trend, np.hstack([seas, zr]), y / y_scale))
+        fits.append(TrendFit(spec, t0, t_scale, y_scale, cps, np.zeros(0), mu, sd, cap))
+    n, n_tr = (max(part[0].shape[i] for part in parts) for i in (0, 1))
+    trend, S, y = np.zeros((len(fits), n, n_tr)), np.zeros((len(fits), n, parts[0][1].shape[1])), np.zeros((len(fits), n))
+    for i, (one_trend, one_s, one_y) in enumerate(parts):
+        trend[i, :len(one_y), :one_trend.shape[1]], S[i, :len(one_y)], y[i, :len(one_y)] = one_trend, one_s, one_y
+    sigma = np.array([[max(np.std(part[2]), 1e-3)] for part in parts])
     if spec.growth == "logistic":
-        beta = _fit_logistic(t, ys, (cap or y_scale) / y_scale, trend, seas, zr, spec, sigma)
+        caps = np.array([[(fit.cap or fit.y_scale) / fit.y_scale] for fit in fits])
+        beta = _fit_logistic(y, caps, trend, S, spec, sigma, [len(part[2]) for part in parts])
     elif spec.mode == "multiplicative":
-        beta = _fit_multiplicative(ys, trend, seas, zr, spec, sigma)
+        beta = _fit_multiplicative(y, trend, S, spec, sigma)
     else:
-        X = np.hstack([trend, seas, zr])
+        X = np.concatenate([trend, S], axis=2)
         pen = np.concatenate([[1 / 25, 1 / 25], np.zeros(n_tr - 2),
-                              np.full(n_se + n_rg, 1 / spec.seasonality_prior ** 2)]) * sigma ** 2
-        l1 = np.zeros(X.shape[1], bool)
+                              np.full(S.shape[2], 1 / spec.seasonality_prior ** 2)]) * sigma ** 2
+        l1 = np.zeros(X.shape[2], bool)
         l1[2:n_tr] = True
-        beta = _irls(X, ys, pen, l1, sigma ** 2 / spec.changepoint_prior)
-    return TrendFit(spec, t0, t_scale, y_scale, cps, beta, mu, sd, cap)
+        beta = _irls(X, y, pen, l1, sigma ** 2 / spec.changepoint_prior)
+    for fit, b in zip(fits, beta):
+        fit.beta = np.concatenate([b[:2 + len(fit.cps)], b[n_tr:]])
+    return fits
 
 
-def _irls(X, y, ridge, l1_mask, l1_strength, iters=100):
-    XtX, Xty = X.T @ X, X.T @ y
-    b = np.linalg.solve(XtX + np.diag(ridge + 1e-8), Xty)
-    for _ in range(iters):
-        w = ridge + np.where(l1_mask, l1_strength / (np.abs(b) + 1e-4), 0.0)
-        nb = np.linalg.solve(XtX + np.diag(w + 1e-8), Xty)
-        if np.max(np.abs(nb - b)) < 1e-10:
-            return nb
-        b = nb
-    return b
+# Below, the first axis of every array is the history.
 
+def _times(X: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return (X @ b[:, :, None])[:, :, 0]
 
-def _fit_multiplicative(y, trend, seas, zr, spec, sigma):
-    n_tr = trend.shape[1]
+
+def _solve(XtX: np.ndarray, weight: np.ndarray, Xty: np.ndarray) -> np.ndarray:
+    """Coefficients of least squares with a ``weight`` on the square of each."""
+    A, i = XtX.copy(), np.arange(XtX.shape[1])
+    A[:, i, i] += weight
+    return np.linalg.solve(A, Xty[:, :, None])[:, :, 0]
+
+
+def _irls(X, y, ridge, l1_mask, l1_strength, start=None, iters=100):
+    """Least squares with squared and absolute penalties, from ``start`` if given."""
+    Xt = X.transpose(0, 2, 1)
+    XtX, Xty = Xt @ X, _times(Xt, y)
+    found = _solve(XtX, ridge + 1e-8, Xty) if start is None else start.copy()
+    left, b = np.arange(len(y)), found
+    for _ in range(iters):
+        w = ridge + np.where(l1_mask, l1_strength / (np.abs(b) + 1e-4), 0.0)
+        nb = _solve(XtX, w + 1e-8, Xty)
+        moves = np.max(np.abs(nb - b), axis=1) >= 1e-10
+        found[left], b = nb, nb
+        if not moves.all():
+            left, b, XtX, Xty, ridge, l1_strength = (a[moves] for a in (left, b, XtX, Xty, ridge, l1_strength))
+            if not len(left):
+                break
+    return found
+
+
+def _fit_multiplicative(y, trend, S, spec, sigma):
+    n_tr = trend.shape[2]
     l1 = np.zeros(n_tr, bool)
     l1[2:] = True
     pen_t = np.concatenate([[1 / 25, 1 / 25], np.zeros(n_tr - 2)]) * sigma ** 2
     bt = _irls(trend, y, pen_t, l1, sigma ** 2 / spec.changepoint_prior)
-    S = np.hstack([seas, zr])
-    bs = np.zeros(S.shape[1])
+    found = np.hstack([bt, np.zeros((len(y), S.shape[2]))])
+    left = np.arange(len(y))
     for _ in range(50):
-        tr = trend @ bt
-        safe = np.where(np.abs(tr) > 1e-6, tr, 1e-6)
-        if S.shape[1]:
-            Xs = S * safe[:, None]
-            bs = np.linalg.solve(Xs.T @ Xs + np.eye(S.shape[1]) * sigma ** 2 / spec.seasonality_prior ** 2,
-                                 Xs.T @ (y - tr))
-        mult = 1 + (S @ bs if S.shape[1] else 0.0)
-        Xt = trend * np.asarray(mult).reshape(-1, 1)
-        nbt = _irls(Xt, y, pen_t, l1, sigma ** 2 / spec.changepoint_prior)
-        if np.max(np.abs(nbt - bt)) < 1e-9:
-            bt = nbt
-            break
-        bt = nbt
-    return np.concatenate([bt, bs])
+        tr = _times(trend, bt)
+        Xs = S * np.where(np.abs(tr) > 1e-6, tr, 1e-6)[:, :, None]
+        Xst = Xs.transpose(0, 2, 1)
+        bs = _solve(Xst @ Xs, sigma ** 2 / spec.seasonality_prior ** 2, _times(Xst, y - tr))
+        # The trend changes little from one pass to the next, so its fit goes on from the last.
+        nbt = _irls(trend * (1 + _times(S, bs))[:, :, None], y, pen_t, l1, sigma ** 2 / spec.changepoint_prior, bt)
+        moves = np.max(np.abs(nbt - bt), axis=1) >= 1e-9
+        found[left], bt = np.hstack([nbt, bs]), nbt
+        if not moves.all():
+            left, bt, y, trend, S, sigma, pen_t = (a[moves] for a in (left, bt, y, trend, S, sigma, pen_t))
+            if not len(left):
+                break
+    return found
 
 
 def _logistic_trend(t, cps, p, cap):
@@ -155,35 +202,35 @@ def _logistic_trend(t, cps, p, cap):
     return cap / (1 + np.exp(-np.clip(g, -50, 50)))
 
 
-def _fit_logistic(t, y, cap, trend, seas, zr, spec, sigma):
-    cps = trend[:, 2:]
-    n_cp = cps.shape[1]
-    cp_locs = changepoints(t, spec.n_changepoints, spec.changepoint_range)
-    S = np.hstack([seas, zr])
+def _fit_logistic(y, cap, trend, S, spec, sigma, sizes):
+    # Growth rate, offset, then changes of the rate.
+    P = trend[:, :, [1, 0, *range(2, trend.shape[2])]]
     frac = np.clip(y / cap, 0.05, 0.95)
     z = np.log(frac / (1 - frac))
-    X0 = np.column_stack([t, np.ones_like(t)])
-    km = np.linalg.lstsq(X0, z, rcond=None)[0]
-    p = np.concatenate([km, np.zeros(n_cp)])
-    bs = np.zeros(S.shape[1])
-    lam = sigma ** 2 / spec.changepoint_prior
+    p = np.zeros((len(y), P.shape[2]))
+    for i, n in enumerate(sizes):
+        p[i, :2] = np.linalg.lstsq(P[i, :n, :2], z[i, :n], rcond=None)[0]
+    curve = lambda: cap / (1 + np.exp(-np.clip(_times(P, p), -50, 50)))
+    St = S.transpose(0, 2, 1)
+    StS, lam = St @ S, sigma ** 2 / spec.changepoint_prior
+    found, left, bs, tr = np.hstack([p, np.zeros((len(y), S.shape[2]))]), np.arange(len(y)), np.zeros((len(y), S.shape[2])), curve()
     for _ in range(60):
-        tr = _logistic_trend(t, cp_locs, p, cap)
-        r = y - tr - (S @ bs if S.shape[1] else 0.0)
         s = tr / cap
-        dg = cap * s * (1 - s)
-        A = (t[:, None] > cp_locs[None, :]) * (t[:, None] - cp_locs[None, :]) if n_cp else np.zeros((len(t), 0))
-        J = np.column_stack([t * dg, dg, A * dg[:, None]])
-        w = np.concatenate([[1 / 25, 1 / 25], lam / (np.abs(p[2:]) + 1e-4)])
-        step = np.linalg.solve(J.T @ J + np.diag(w + 1e-6), J.T @ r - w * p)
+        J = P * (cap * s * (1 - s))[:, :, None]
+        Jt = J.transpose(0, 2, 1)
+        w = np.hstack([np.full((len(y), 2), 1 / 25), lam / (np.abs(p[:, 2:]) + 1e-4)])
+        step = _solve(Jt @ J, w + 1e-6, _times(Jt, y - tr - _times(S, bs)) - w * p)
         p = p + step
-        tr = _logistic_trend(t, cp_locs, p, cap)
-        if S.shape[1]:
-            bs = np.linalg.solve(S.T @ S + np.eye(S.shape[1]) * sigma ** 2 / spec.seasonality_prior ** 2,
-                                 S.T @ (y - tr))
-        if np.max(np.abs(step)) < 1e-8:
-            break
-    return np.concatenate([p, bs])
+        tr = curve()
+        bs = _solve(StS, sigma ** 2 / spec.seasonality_prior ** 2, _times(St, y - tr))
+        found[left] = np.hstack([p, bs])
+        moves = np.max(np.abs(step), axis=1) >= 1e-8
+        if not moves.all():
+            left, p, bs, tr, y, cap, P, S, St, StS, sigma, lam = (
+                a[moves] for a in (left, p, bs, tr, y, cap, P, S, St, StS, sigma, lam))
+            if not len(left):
+                break
+    return found
 
 
 def predict_components(fit: TrendFit, ds: np.ndarray, regressors: np.ndarray | None = None

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.expressions import clamp_floor
-from ..operators.forecast import (TrendSpec, active_changepoints, fit_trend_model, lowess,
+from ..operators.forecast import (History, TrendSpec, active_changepoints, fit_trend_model, fit_trend_models, lowess,
                                   month_ends_after, predict_components)
 from ..session import cut_lineage, ship_package, spread_groups
 from . import common
@@ -406,34 +406,59 @@ def forecast_components(spark: SparkSession, data_dir: str) -> DataFrame:
     return s.groupBy("lake_id").applyInPandas(_components_group, COMPONENT_SCHEMA)
 
 
+# Years of cutoffs whose models are fitted together.
+FOLD_YEARS = 8
+
+
+def _by_folds(rows: DataFrame):
+    """``rows`` grouped by lake and span of years of the cutoff. Folds are fitted together,
+    since a model takes far less time than a group of its own."""
+    spans = rows.withColumn("span", F.floor(F.year("cutoff") / FOLD_YEARS))
+    return spread_groups(spans, "lake_id", "span").groupBy("lake_id", "span")
+
+
+def _folds(pdf: pd.DataFrame) -> list[pd.DataFrame]:
+    """The rows of each cutoff by date."""
+    pdf = pdf.assign(ds=pdf["ds"].to_numpy().astype("datetime64[D]").astype("datetime64[s]"),
+                     cutoff=pdf["cutoff"].to_numpy().astype("datetime64[D]").astype("datetime64[s]"))
+    return [fold for _, fold in pdf.sort_values(["cutoff", "ds"]).groupby("cutoff")]
+
+
+def _history(rows: pd.DataFrame, regressor: str | None = None) -> History:
+    y = rows["y"].to_numpy(float)
+    x = None if regressor is None else _regressor(rows["temp"].to_numpy(float), regressor)[:, None]
+    return History(rows["ds"].to_numpy(), y, x, float(y.max()))
+
+
+def _fold_predictions(folds: list[tuple[pd.DataFrame, pd.DataFrame]], spec: TrendSpec,
+                      regressor: str | None = None) -> np.ndarray:
+    """Predictions for the second rows of each fold by a model of the first ones."""
+    fits = fit_trend_models([_history(train, regressor) for train, _ in folds], spec)
+    tests = [_history(test, regressor) for _, test in folds]
+    return np.concatenate([predict_components(fit, t.ds, t.regressors)["yhat"] for fit, t in zip(fits, tests)])
+
+
 def _backtest_group(models: dict[str, TrendSpec]):
     def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        cutoff = np.datetime64(pdf["cutoff"].iloc[0], "D")
-        pdf = pdf.sort_values("ds")
-        ds = pdf["ds"].to_numpy().astype("datetime64[D]")
-        y = pdf["y"].to_numpy(float)
-        train, test = ds <= cutoff, ds > cutoff
         cols = ["lake_id", "model", "cutoff", "ds", "y", "yhat"]
-        if train.sum() < 2 or test.sum() == 0:
+        folds = [(fold[fold["ds"] <= fold["cutoff"]], fold[fold["ds"] > fold["cutoff"]]) for fold in _folds(pdf)]
+        folds = [(train, test) for train, test in folds if len(train) >= 2 and len(test)]
+        if not folds:
             return pd.DataFrame(columns=cols)
-        out = []
-        for model, spec in models.items():
-            fit = fit_trend_model(ds[train], y[train], spec, cap=float(y[train].max()))
-            out.append(pd.DataFrame({"lake_id": int(pdf["lake_id"].iloc[0]), "model": model,
-                                     "cutoff": pd.Timestamp(cutoff).date(), "ds": pd.to_datetime(ds[test]).date,
-                                     "y": y[test], "yhat": predict_components(fit, ds[test])["yhat"]}))
-        return pd.concat(out)[cols]
+        tests = pd.concat(test for _, test in folds)
+        tests = tests.assign(ds=tests["ds"].dt.date, cutoff=tests["cutoff"].dt.date)
+        return pd.concat(tests.assign(model=model, yhat=_fold_predictions(folds, spec)) for model, spec in models.items())[cols]
     return run
 
 
 def fold_forecasts(spark: SparkSession, data_dir: str, monthly: DataFrame, models: dict[str, TrendSpec]) -> DataFrame:
     """``models`` refitted at every cutoff on its training rows and scored on the
-    following 180 days; one group per (lake, cutoff)."""
+    following 180 days."""
     ship_package(spark)
     s = chla_series(spark, data_dir, monthly).select("lake_id", "ds", "y")
     cuts = rolling_origin_cutoffs(spark, data_dir, monthly).select("lake_id", "cutoff")
     rows = s.join(cuts, "lake_id").filter(F.col("ds") <= F.date_add("cutoff", HORIZON_DAYS))
-    return spread_groups(rows, "lake_id", "cutoff").groupBy("lake_id", "cutoff").applyInPandas(
+    return _by_folds(rows).applyInPandas(
         _backtest_group(models), "lake_id long, model string, cutoff date, ds date, y double, yhat double")
 
 

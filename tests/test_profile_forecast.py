@@ -2,10 +2,13 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
-from limnoframe.operators.forecast import TrendSpec, fit_trend_model, lowess, predict_components
+from limnoframe.operators.forecast import (History, TrendSpec, fit_trend_model, fit_trend_models, lowess,
+                                            predict_components)
 from limnoframe.operators.profile import quantiles_long
+from limnoframe.plans import forecast
 from limnoframe.plans.forecast import _horizon_windows
 
 
@@ -54,3 +57,32 @@ def test_trend_season_fit_recovers_planted_cycle():
 def test_lowess_is_exact_on_a_line():
     x = np.arange(12.0)
     assert np.allclose(lowess(x, 3 * x + 1), 3 * x + 1)
+
+
+@pytest.mark.parametrize("spec", [TrendSpec(), TrendSpec(mode="multiplicative"), TrendSpec(yearly=False),
+                                  TrendSpec(growth="logistic", changepoint_prior=0.5)])
+def test_histories_fitted_together_are_fitted_as_alone(spec):
+    rng = np.random.default_rng(3)
+    ds = np.datetime64("2000-01-31") + 30 * np.arange(120)
+    y = 5 + np.sin(np.arange(120) * np.pi / 6) + rng.random(120)
+    x = rng.random((120, 1))
+    histories = [History(ds[:n], y[:n], x[:n], y[:n].max()) for n in (120, 2, 60, 9)]
+    for history, fit in zip(histories, fit_trend_models(histories, spec)):
+        alone = fit_trend_model(history.ds, history.y, spec, history.regressors, history.cap)
+        assert len(fit.beta) == len(alone.beta)
+        got, want = (predict_components(f, ds[:130], x)["yhat"] for f in (fit, alone))
+        assert np.allclose(got, want, rtol=1e-6, atol=1e-6)
+
+
+def test_a_group_of_cutoffs_gives_the_forecasts_of_each():
+    days = pd.date_range("1990-01-31", periods=150, freq="ME")
+    y = 4 + np.cos(np.arange(150) * np.pi / 6)
+    fold = lambda cutoff: pd.DataFrame({"lake_id": 1, "ds": days.date, "y": y, "cutoff": pd.Timestamp(cutoff).date()}).query(
+        "ds <= @end", local_dict={"end": (pd.Timestamp(cutoff) + pd.Timedelta(days=180)).date()})
+    run = forecast._backtest_group(forecast.SERIES_MODELS)
+    first, second = fold("2000-02-10"), fold("2000-05-10")
+    together = run(pd.concat([second, first])).sort_values(["model", "cutoff", "ds"])
+    apart = pd.concat([run(first), run(second)]).sort_values(["model", "cutoff", "ds"])
+    assert len(together) == 2 * 3 * 6 and together["cutoff"].nunique() == 2
+    assert (together[["model", "cutoff", "ds"]].to_numpy() == apart[["model", "cutoff", "ds"]].to_numpy()).all()
+    assert np.allclose(together["yhat"], apart["yhat"], rtol=1e-6)
