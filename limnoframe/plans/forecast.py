@@ -534,22 +534,17 @@ def best_model_outlook(monthly: DataFrame, errors: DataFrame) -> DataFrame:
 
 
 def _fold_models(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Every trend model fitted to the training rows of one cutoff, on its test rows."""
-    pdf = pdf.sort_values("ds")
-    train, test = pdf[~pdf["is_test"]], pdf[pdf["is_test"]]
-    if test.empty:
+    """Every trend model fitted to the training rows of each cutoff, on its test rows."""
+    folds = [(fold[~fold["is_test"]], fold[fold["is_test"]]) for fold in _folds(pdf)]
+    folds = [(train, test) for train, test in folds if len(test)]
+    if not folds:
         return pd.DataFrame(columns=["lake_id", "model", "ds", "y", "yhat"])
-    dates = lambda part: part["ds"].to_numpy().astype("datetime64[D]")
-    found = {}
-    for model, spec in SERIES_MODELS.items():
-        fit = fit_trend_model(dates(train), train["y"].to_numpy(float), spec, cap=float(train["y"].max()))
-        found[model] = predict_components(fit, dates(test))["yhat"]
-    known = train[train["temp"].notna()]
-    for model, (spec, regressor) in REG_VARIANTS.items():
-        x = lambda part: _regressor(part["temp"].to_numpy(float), regressor)[:, None]
-        fit = fit_trend_model(dates(known), known["y"].to_numpy(float), spec, regressors=x(known))
-        found[model] = predict_components(fit, dates(test), x(test))["yhat"]
-    return pd.concat(test[["lake_id", "ds", "y"]].assign(model=model, yhat=yhat) for model, yhat in found.items())[
+    found = {model: _fold_predictions(folds, spec) for model, spec in SERIES_MODELS.items()}
+    known = [(train[train["temp"].notna()], test) for train, test in folds]
+    found |= {model: _fold_predictions(known, spec, regressor) for model, (spec, regressor) in REG_VARIANTS.items()}
+    tests = pd.concat(test for _, test in folds)
+    tests = tests.assign(ds=tests["ds"].dt.date)
+    return pd.concat(tests.assign(model=model, yhat=yhat) for model, yhat in found.items())[
         ["lake_id", "model", "ds", "y", "yhat"]]
 
 
@@ -564,8 +559,8 @@ def compare_chlorophyll_forecasts(spark: SparkSession, data_dir: str) -> DataFra
              .withColumn("is_test", F.lit(True)))
     cuts = log_linear.select("lake_id", "cutoff").distinct()
     trains = series.join(cuts, "lake_id").where("ds <= cutoff").withColumn("is_test", F.lit(False))
-    others = (spread_groups(trains.unionByName(tests), "lake_id", "cutoff").groupBy("lake_id", "cutoff")
-              .applyInPandas(_fold_models, "lake_id long, model string, ds date, y double, yhat double"))
+    others = _by_folds(trains.unionByName(tests)).applyInPandas(
+        _fold_models, "lake_id long, model string, ds date, y double, yhat double")
     rows = others.unionByName(log_linear.select("lake_id", F.lit("log_linear").alias("model"), "ds", "y", "yhat"))
     ape = 100.0 * F.abs(F.col("yhat") - F.col("y")) / F.col("y")
     return (rows.groupBy("lake_id", "model", F.month("ds").alias("month"))
