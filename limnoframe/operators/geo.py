@@ -404,4 +404,6 @@ def area_sums(cells: DataFrame, weights: DataFrame, key: str, tasks: int) -> Dat
     overlaps = weights.select(*group, shares, key, "ix", "iy", "area_m2")
     sums = (values.repartition(tasks, *by).groupBy(*by).cogroup(overlaps.repartition(tasks, *by).groupBy(*by))
             .applyInArrow(lambda c, w: _tile_sums(key, c, w), f"{key} long, variable string, day date, total double, covered double"))
-    return sums.groupBy(key, "variable", "day").agg(F.sum("total").alias("total"), F.sum("covered").alias("covered"))
+    # Dealt into as many tasks again, so that their memory does not grow with the rows.
+    return sums.repartition(tasks, key, "variable", "day").groupBy(key, "variable", "day").agg(
+        F.sum("total").alias("total"), F.sum("covered").alias("covered"))

@@ -216,6 +216,13 @@ def test_area_sums_match_a_join_of_cells_and_areas(spark):
         assert got[k] == pytest.approx(want[k])
 
 
+def test_area_sums_are_added_up_in_the_given_number_of_tasks(spark):
+    grid = spark.createDataFrame([("RR", dt.date(2000, 1, 1), 0, 0, 2.0)], "variable string, day date, ix int, iy int, value double")
+    areas = spark.createDataFrame([(1, 0, 0, 3.0)], "area long, ix int, iy int, area_m2 double")
+    sums = area_sums(grid, areas, "area", 13)
+    assert sums.rdd.getNumPartitions() == 13 and tuple(sums.first())[3:] == (6.0, 3.0)
+
+
 def test_a_tile_gives_one_row_per_area_and_day():
     side = range(8)
     at = [(d, ix, iy) for d in range(5) for ix in side for iy in side]
