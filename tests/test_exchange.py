@@ -6,6 +6,7 @@ import math
 import os
 import random
 import tempfile
+from collections import Counter
 
 import numpy as np
 import pytest
@@ -132,6 +133,25 @@ def test_station_and_grid_at_one_place(spark):
     assert r["bias"] == pytest.approx(1) and r["mae"] == pytest.approx(1) and r["r"] == pytest.approx(1)
 
 
+def test_cut_grid_is_shared_among_tasks(spark, monkeypatch):
+    days = [dt.date(2000, 1, 1) + dt.timedelta(d) for d in range(500)]
+    cells = [(0, 250500.0), (1, 251500.0), (2, 252500.0)]
+    rows = [("TG", d, ix, 0, x, 6550500.0, math.nan if d == days[0] else 270.0 + ix) for d in days for ix, x in cells]
+    folder = stored(spark, grid_values=spark.createDataFrame(
+        rows + rows[:30], "variable string, day date, ix int, iy int, x double, y double, value double"))
+    # Edges on cell centres, beyond the grid, between two centres, outside.
+    boxes = [(1, 250500.0, 6550500.0, 251500.0, 6551000.0), (2, 0.0, 0.0, 9e6, 9e6),
+             (3, 250501.0, 6550000.0, 251499.0, 6551000.0), (4, 260000.0, 6550000.0, 270000.0, 6560000.0)]
+    monkeypatch.setattr(geo, "station_extent_boxes", lambda *_: spark.createDataFrame(
+        boxes, "station_id long, xmin double, ymin double, xmax double, ymax double"))
+    got = geo.grid_subset_boxes(spark, folder).withColumn("task", F.spark_partition_id()).collect()
+    want = {(s, "TG", d, ix, 0, None if d == days[0] else 270.0 + ix)
+            for s, held in ((1, (0, 1)), (2, (0, 1, 2))) for d in days for ix in held}
+    assert len(got) == len(want) and {tuple(r)[:6] for r in got} == want
+    # The result can be hundreds of times the grid's size: no task may make most of it.
+    assert max(Counter(r["task"] for r in got).values()) < 0.7 * len(got)
+
+
 def test_a_target_matrix_hides_what_follows_from_the_target(spark, small_dir):
     matrix = features.monthly_feature_matrix(spark, small_dir)
     tp = features.target_matrix(matrix, "tp").columns
